@@ -1,0 +1,20 @@
+import pytest
+
+from cohortwise import jobs
+from cohortwise.oracles import oracle_sql
+from tests.compare import assert_matches_sql
+from tests.conftest import data_dir
+
+SQL = oracle_sql()
+
+RETENTION = [
+    ("cohort_retention", 3),
+]
+
+
+@pytest.mark.parametrize("name,key_len", RETENTION)
+@pytest.mark.parametrize("dataset", ["sf0.01", "odd"])
+def test_matches_oracle(spark, name, key_len, dataset):
+    base = data_dir(dataset)
+    df = getattr(jobs, name)(spark, base)
+    assert_matches_sql(df, SQL[name], base, key_len=key_len)
