@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.operators import retention
+from cohortwise.operators import attribution, economics, journeys, retention
 from cohortwise.sources import read_table
 
 
@@ -56,3 +56,142 @@ def retention_by_first_channel(spark: SparkSession, base: str) -> DataFrame:
 
 def tier_slice_retention(spark: SparkSession, base: str) -> DataFrame:
     return retention.tier_slice_retention(_customers(spark, base))
+
+
+# ---------------------------------------------------------------- economics
+
+
+def _revenue(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "revenue_events")
+
+
+def _subscriptions(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "subscriptions")
+
+
+def _prices(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "plan_prices")
+
+
+def cac_by_month(spark: SparkSession, base: str) -> DataFrame:
+    return economics.cac_by_month(_touches(spark, base), _customers(spark, base))
+
+
+def approx_cac_by_month(spark: SparkSession, base: str) -> DataFrame:
+    return economics.approx_cac_by_month(_touches(spark, base), _customers(spark, base))
+
+
+def customer_ltv(spark: SparkSession, base: str) -> DataFrame:
+    return economics.customer_ltv(_customers(spark, base), _revenue(spark, base))
+
+
+def ltv_by_tier(spark: SparkSession, base: str) -> DataFrame:
+    return economics.ltv_by_tier(_customers(spark, base), _revenue(spark, base))
+
+
+def channel_cac(spark: SparkSession, base: str) -> DataFrame:
+    return economics.channel_cac(_touches(spark, base))
+
+
+def channel_cac_by_tier(spark: SparkSession, base: str) -> DataFrame:
+    return economics.channel_cac(_touches(spark, base), _customers(spark, base), by=["plan_tier"])
+
+
+def channel_ltv(spark: SparkSession, base: str) -> DataFrame:
+    return economics.channel_ltv(
+        _touches(spark, base), _customers(spark, base), _revenue(spark, base)
+    )
+
+
+def unit_economics(spark: SparkSession, base: str) -> DataFrame:
+    return economics.unit_economics(
+        _touches(spark, base), _customers(spark, base), _revenue(spark, base)
+    )
+
+
+def unit_economics_by_channel(spark: SparkSession, base: str) -> DataFrame:
+    return economics.unit_economics(
+        _touches(spark, base), _customers(spark, base), _revenue(spark, base), by=()
+    )
+
+
+def channel_profitability(spark: SparkSession, base: str) -> DataFrame:
+    return economics.channel_profitability(
+        _touches(spark, base), _customers(spark, base), _revenue(spark, base)
+    )
+
+
+def payback_by_channel(spark: SparkSession, base: str) -> DataFrame:
+    return economics.payback_by_channel(
+        _touches(spark, base), _customers(spark, base), _revenue(spark, base)
+    )
+
+
+# ---------------------------------------------------------------- attribution
+
+
+def single_touch_attribution(spark: SparkSession, base: str) -> DataFrame:
+    return attribution.single_touch_attribution(
+        _touches(spark, base), _customers(spark, base), _revenue(spark, base)
+    )
+
+
+def linear_attribution(spark: SparkSession, base: str) -> DataFrame:
+    return attribution.linear_attribution(_touches(spark, base), _revenue(spark, base))
+
+
+def time_decay_attribution(spark: SparkSession, base: str) -> DataFrame:
+    return attribution.time_decay_attribution(
+        _touches(spark, base), _customers(spark, base), _revenue(spark, base)
+    )
+
+
+def time_decay_attribution_rounded(spark: SparkSession, base: str) -> DataFrame:
+    return attribution.time_decay_attribution(
+        _touches(spark, base), _customers(spark, base), _revenue(spark, base), weight_scale=1
+    )
+
+
+def attribution_comparison(spark: SparkSession, base: str) -> DataFrame:
+    return attribution.attribution_comparison(
+        _touches(spark, base), _customers(spark, base), _revenue(spark, base)
+    )
+
+
+def attribution_comparison_by_channel(spark: SparkSession, base: str) -> DataFrame:
+    return attribution.attribution_comparison(
+        _touches(spark, base), _customers(spark, base), _revenue(spark, base), by=()
+    )
+
+
+def attribution_comparison_rounded(spark: SparkSession, base: str) -> DataFrame:
+    return attribution.attribution_comparison(
+        _touches(spark, base), _customers(spark, base), _revenue(spark, base), weight_scale=1
+    )
+
+
+def attribution_matrix(spark: SparkSession, base: str) -> DataFrame:
+    return attribution.attribution_matrix(attribution_comparison_by_channel(spark, base))
+
+
+# ---------------------------------------------------------------- journeys
+
+
+def flag_conversion_touch(spark: SparkSession, base: str) -> DataFrame:
+    return journeys.flag_conversion_touch(_touches(spark, base))
+
+
+def conversion_lag_by_first_channel(spark: SparkSession, base: str) -> DataFrame:
+    return journeys.conversion_lag_by_first_channel(_touches(spark, base), _customers(spark, base))
+
+
+def daily_channel_spend(spark: SparkSession, base: str) -> DataFrame:
+    return journeys.daily_channel_spend(_touches(spark, base))
+
+
+def approx_channel_reach(spark: SparkSession, base: str) -> DataFrame:
+    return journeys.approx_channel_reach(_touches(spark, base))
+
+
+def top_touch_accounts(spark: SparkSession, base: str) -> DataFrame:
+    return journeys.top_touch_accounts(_touches(spark, base))
