@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.operators import attribution, economics, journeys, retention
+from cohortwise.operators import attribution, billing, economics, journeys, retention, revenue
 from cohortwise.sources import read_table
 
 
@@ -195,3 +195,54 @@ def approx_channel_reach(spark: SparkSession, base: str) -> DataFrame:
 
 def top_touch_accounts(spark: SparkSession, base: str) -> DataFrame:
     return journeys.top_touch_accounts(_touches(spark, base))
+
+
+# ---------------------------------------------------------------- revenue and MRR
+
+
+def monthly_mrr_by_tier(spark: SparkSession, base: str) -> DataFrame:
+    return revenue.monthly_mrr_by_tier(_subscriptions(spark, base))
+
+
+def mrr_movements(spark: SparkSession, base: str) -> DataFrame:
+    return revenue.mrr_movements(_subscriptions(spark, base))
+
+
+def monthly_revenue_by_tier(spark: SparkSession, base: str) -> DataFrame:
+    return revenue.monthly_revenue_by_tier(_revenue(spark, base), _customers(spark, base))
+
+
+def cohort_revenue(spark: SparkSession, base: str) -> DataFrame:
+    return revenue.cohort_revenue(_revenue(spark, base), _customers(spark, base))
+
+
+def cohort_ltv_curve(spark: SparkSession, base: str) -> DataFrame:
+    return revenue.cohort_ltv_curve(_revenue(spark, base), _customers(spark, base))
+
+
+def customer_360(spark: SparkSession, base: str) -> DataFrame:
+    return revenue.customer_360(
+        _customers(spark, base),
+        _subscriptions(spark, base),
+        _touches(spark, base),
+        _revenue(spark, base),
+    )
+
+
+# ---------------------------------------------------------------- billing
+
+
+def billing_schedule(spark: SparkSession, base: str) -> DataFrame:
+    return billing.billing_schedule(_customers(spark, base), _prices(spark, base))
+
+
+def subscription_ledger(spark: SparkSession, base: str) -> DataFrame:
+    return billing.subscription_ledger(
+        _customers(spark, base), _subscriptions(spark, base), _prices(spark, base)
+    )
+
+
+def billing_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    return billing.billing_reconciliation(
+        _customers(spark, base), _prices(spark, base), _revenue(spark, base)
+    )

@@ -81,13 +81,12 @@ def account_current_mrr(subscriptions: DataFrame) -> DataFrame:
     return (
         subscriptions.where(F.col("mrr_amount").isNotNull())
         .groupBy("customer_id")
-        .agg(latest.alias("latest"), F.count_distinct("subscription_id").alias("changes"))
+        .agg(latest.alias("latest"))
         .select(
             "customer_id",
             F.col("latest.mrr_amount").alias("current_mrr"),
             F.col("latest.event_date").alias("mrr_event_date"),
             F.col("latest.event_type").alias("mrr_event_type"),
-            "changes",
         )
     )
 
@@ -102,3 +101,21 @@ def account_subscription_summary(subscriptions: DataFrame) -> DataFrame:
             (F.sum("mrr_amount").cast("double") / F.count("mrr_amount")).alias("avg_mrr"),
         )
     )
+
+
+def account_months(revenue: DataFrame) -> DataFrame:
+    """Per (customer_id, month of event_date): revenue, events, payments and refunds.
+
+    ``revenue`` sums non-null amounts (null when all are null).  Payments and
+    refunds count events whose type is exactly 'payment' or 'refund'.
+    """
+    return (
+        unique_payments(revenue)
+        .groupBy("customer_id", F.trunc("event_date", "month").alias("month"))
+        .agg(
+            F.sum("amount").cast("decimal(28,2)").alias("revenue"),
+            F.count(F.lit(1)).alias("events"),
+            F.count_if(F.col("event_type") == "payment").alias("payments"),
+            F.count_if(F.col("event_type") == "refund").alias("refunds"),
+        )
+    )

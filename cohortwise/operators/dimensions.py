@@ -1,0 +1,21 @@
+"""Small dimension tables joined by broadcast only after their size is checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+#: Largest dimension broadcast without a shuffle join.
+MAX_BROADCAST_ROWS = 100_000
+
+
+def small_dimension(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it holds at most ``max_rows`` rows.
+
+    The check counts at most ``max_rows + 1`` rows.  A larger table is returned
+    unmarked, so the join falls back to a shuffle join that adaptive execution
+    may still turn into a broadcast once it has measured the sizes.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -41,6 +41,15 @@ KEY_COLUMNS = {
     "conversion_lag_by_first_channel": 1,
     "daily_channel_spend": 2,
     "top_touch_accounts": 1,
+    "monthly_mrr_by_tier": 2,
+    "mrr_movements": 1,
+    "monthly_revenue_by_tier": 2,
+    "cohort_revenue": 3,
+    "cohort_ltv_curve": 3,
+    "customer_360": 1,
+    "billing_schedule": 2,
+    "subscription_ledger": 2,
+    "billing_reconciliation": 1,
 }
 
 
