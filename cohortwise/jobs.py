@@ -11,7 +11,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortwise.operators import attribution, billing, economics, journeys, retention, revenue
+from cohortwise.operators import (
+    attribution,
+    billing,
+    churn_model,
+    economics,
+    journeys,
+    retention,
+    revenue,
+)
 from cohortwise.sources import read_table
 
 
@@ -246,3 +254,64 @@ def billing_reconciliation(spark: SparkSession, base: str) -> DataFrame:
     return billing.billing_reconciliation(
         _customers(spark, base), _prices(spark, base), _revenue(spark, base)
     )
+
+
+# ---------------------------------------------------------------- churn model
+
+
+def churn_features(spark: SparkSession, base: str) -> DataFrame:
+    return churn_model.churn_features(
+        _customers(spark, base), _subscriptions(spark, base), _revenue(spark, base)
+    )
+
+
+def split_customers(spark: SparkSession, base: str) -> DataFrame:
+    return churn_model.split_customers(_customers(spark, base))
+
+
+def _scaled(spark: SparkSession, base: str):
+    features = churn_features(spark, base)
+    split = split_customers(spark, base)
+    scaler = churn_model.fit_scaler(features, split)
+    return churn_model.standardize(features, split, scaler), scaler
+
+
+def standardize_features(spark: SparkSession, base: str) -> DataFrame:
+    return _scaled(spark, base)[0]
+
+
+def _fitted(spark: SparkSession, base: str):
+    standardized, scaler = _scaled(spark, base)
+    return standardized, churn_model.fit_churn_model(standardized, scaler)
+
+
+def churn_model_coefficients(spark: SparkSession, base: str) -> DataFrame:
+    return churn_model.model_coefficients(spark, _fitted(spark, base)[1])
+
+
+def churn_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    standardized, model = _fitted(spark, base)
+    return churn_model.churn_accuracy(model, standardized)
+
+
+def churn_scores(spark: SparkSession, base: str) -> DataFrame:
+    standardized, model = _fitted(spark, base)
+    return churn_model.churn_scores(model, standardized)
+
+
+def risk_bands(spark: SparkSession, base: str) -> DataFrame:
+    return churn_model.risk_bands(churn_scores(spark, base))
+
+
+def risk_band_counts(spark: SparkSession, base: str) -> DataFrame:
+    return churn_model.risk_band_counts(risk_bands(spark, base))
+
+
+def value_at_risk(spark: SparkSession, base: str) -> DataFrame:
+    return churn_model.value_at_risk(
+        _customers(spark, base), _revenue(spark, base), risk_bands(spark, base)
+    )
+
+
+def churn_risk_by_segment(spark: SparkSession, base: str) -> DataFrame:
+    return churn_model.churn_risk_by_segment(_customers(spark, base), risk_bands(spark, base))

@@ -50,6 +50,7 @@ KEY_COLUMNS = {
     "billing_schedule": 2,
     "subscription_ledger": 2,
     "billing_reconciliation": 1,
+    "churn_features": 1,
 }
 
 
