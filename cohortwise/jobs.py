@@ -17,10 +17,16 @@ from cohortwise.operators import (
     churn_model,
     economics,
     journeys,
+    quality,
     retention,
     revenue,
 )
-from cohortwise.sources import read_table
+from cohortwise.plans import churn_scoring, dashboard, loading
+from cohortwise.plans.storage import run_id
+from cohortwise.session import shared_dir
+from cohortwise.sources import Tables, read_table, read_tables
+from cohortwise.sources.tables import table_path
+from cohortwise.streaming import jobs as streams
 
 
 def _customers(spark: SparkSession, base: str) -> DataFrame:
@@ -315,3 +321,108 @@ def value_at_risk(spark: SparkSession, base: str) -> DataFrame:
 
 def churn_risk_by_segment(spark: SparkSession, base: str) -> DataFrame:
     return churn_model.churn_risk_by_segment(_customers(spark, base), risk_bands(spark, base))
+
+
+# ---------------------------------------------------------------- load checks
+
+
+def table_counts(spark: SparkSession, base: str) -> DataFrame:
+    return quality.table_counts(
+        _customers(spark, base), _subscriptions(spark, base), _touches(spark, base), _revenue(spark, base)
+    )
+
+
+def input_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    return quality.input_quality_report(
+        _customers(spark, base), _subscriptions(spark, base), _touches(spark, base), _revenue(spark, base)
+    )
+
+
+# ---------------------------------------------------------------- batch jobs with outputs
+
+
+def _work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of a job, below the session's shared checkpoint folder."""
+    return f"{shared_dir(spark)}/cohortwise/{name}/{run_id()}"
+
+
+def _tables(spark: SparkSession, base: str) -> Tables:
+    return read_tables(spark, base)
+
+
+def load_input_tables(spark: SparkSession, base: str) -> DataFrame:
+    return loading.load_input_tables(spark, base, _work_dir(spark, "load_input_tables"))
+
+
+def churn_risk_scoring(spark: SparkSession, base: str) -> DataFrame:
+    target = f"{_work_dir(spark, 'churn_risk_scoring')}/churn_risk_scores"
+    scores, _report = churn_scoring.churn_risk_scoring(
+        spark, _customers(spark, base), _subscriptions(spark, base), _revenue(spark, base), target
+    )
+    return scores
+
+
+def refresh_dashboard_views(spark: SparkSession, base: str) -> DataFrame:
+    return dashboard.refresh_dashboard_views(
+        spark, _tables(spark, base), _work_dir(spark, "refresh_dashboard_views")
+    )
+
+
+def incremental_revenue_load(spark: SparkSession, base: str, runs: int = 4) -> DataFrame:
+    target = _work_dir(spark, "incremental_revenue_load")
+    source = _revenue(spark, base)
+    for cutoff in loading.arrival_cutoffs(source, runs):
+        loading.incremental_revenue_load(spark, source, target, cutoff)
+    return spark.read.parquet(f"{target}/revenue_events")
+
+
+def upsert_customer_ltv(spark: SparkSession, base: str, batches: int = 4) -> DataFrame:
+    target = _work_dir(spark, "upsert_customer_ltv")
+    source = _revenue(spark, base)
+    for number, cutoff in enumerate(loading.arrival_cutoffs(source, batches), start=1):
+        loading.upsert_customer_ltv(spark, source, target, number, cutoff)
+    return loading.current_customer_ltv(spark, target)
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream(spark, base, table, run, result, name) -> DataFrame:
+    work = _work_dir(spark, name)
+    run(spark, table_path(base, table), work)
+    return result(spark, work)
+
+
+def stream_touchpoint_ingest(spark: SparkSession, base: str) -> DataFrame:
+    return _stream(
+        spark, base, "marketing_touchpoints", streams.run_touchpoint_ingest,
+        streams.touchpoint_ingest_result, "stream_touchpoint_ingest",
+    )
+
+
+def stream_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
+    return _stream(
+        spark, base, "revenue_events", streams.run_daily_revenue,
+        streams.daily_revenue_result, "stream_daily_revenue",
+    )
+
+
+def stream_channel_spend_daily(spark: SparkSession, base: str) -> DataFrame:
+    return _stream(
+        spark, base, "marketing_touchpoints", streams.run_channel_spend_daily,
+        streams.channel_spend_daily_result, "stream_channel_spend_daily",
+    )
+
+
+def stream_first_last_touch(spark: SparkSession, base: str) -> DataFrame:
+    return _stream(
+        spark, base, "marketing_touchpoints", streams.run_first_last_touch,
+        streams.first_last_touch_result, "stream_first_last_touch",
+    )
+
+
+def stream_account_mrr(spark: SparkSession, base: str) -> DataFrame:
+    return _stream(
+        spark, base, "subscriptions", streams.run_account_mrr,
+        streams.account_mrr_result, "stream_account_mrr",
+    )

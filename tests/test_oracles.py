@@ -51,6 +51,16 @@ KEY_COLUMNS = {
     "subscription_ledger": 2,
     "billing_reconciliation": 1,
     "churn_features": 1,
+    "table_counts": 0,
+    "input_quality_report": 2,
+    "stream_touchpoint_ingest": 1,
+    "stream_daily_revenue": 2,
+    "stream_channel_spend_daily": 2,
+    "stream_first_last_touch": 1,
+    "stream_account_mrr": 1,
+    "incremental_revenue_load": 1,
+    "upsert_customer_ltv": 1,
+    "load_input_tables": 1,
 }
 
 
@@ -63,4 +73,4 @@ def test_every_oracle_has_a_key_entry():
 def test_matches_oracle(spark, name, dataset):
     base = data_dir(dataset)
     df = getattr(jobs, name)(spark, base)
-    assert_matches_sql(df, SQL[name], base, key_len=KEY_COLUMNS[name])
+    assert_matches_sql(df, SQL[name], base, key_len=KEY_COLUMNS[name] or None)
