@@ -426,3 +426,7 @@ def stream_account_mrr(spark: SparkSession, base: str) -> DataFrame:
         spark, base, "subscriptions", streams.run_account_mrr,
         streams.account_mrr_result, "stream_account_mrr",
     )
+
+
+def ltv_quantiles_by_tier(spark: SparkSession, base: str) -> DataFrame:
+    return economics.ltv_quantiles_by_tier(_customers(spark, base), _revenue(spark, base))

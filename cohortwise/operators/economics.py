@@ -258,3 +258,31 @@ def payback_by_channel(
         "avg_monthly_value",
         payback.alias("payback_months"),
     )
+
+
+def ltv_quantiles_by_tier(
+    customers: DataFrame,
+    revenue: DataFrame,
+    quantiles: Sequence[float] = (0.5, 0.9, 0.99),
+    accuracy: int = 10_000,
+) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of lifetime revenue among paying accounts per tier.
+
+    ``percentile_approx`` keeps a mergeable quantile summary per tier, so a
+    tier with billions of accounts is never sorted in one task; each returned
+    value is an actual account total whose rank is within ``1 / accuracy`` of
+    the requested one.
+    """
+    paying = (
+        account_revenue(revenue)
+        .where(F.col("total_revenue").isNotNull())
+        .select("customer_id", "total_revenue")
+        .join(customers.select("customer_id", "plan_tier"), "customer_id")
+    )
+    q = F.percentile_approx(F.col("total_revenue").cast("double"), list(quantiles), accuracy)
+    names = [f"p{round(x * 100)}_revenue" for x in quantiles]
+    return (
+        paying.groupBy("plan_tier")
+        .agg(F.count(F.lit(1)).alias("accounts"), q.alias("q"))
+        .select("plan_tier", "accounts", *[F.col("q")[i].alias(n) for i, n in enumerate(names)])
+    )
