@@ -22,7 +22,7 @@ def account_revenue(revenue: DataFrame) -> DataFrame:
     is null when all its amounts are null.
     """
     return (
-        unique_payments(revenue)
+        unique_payments(revenue, "customer_id", "amount", "event_date")
         .groupBy("customer_id")
         .agg(
             F.sum("amount").cast("decimal(28,2)").alias("total_revenue"),
@@ -40,7 +40,7 @@ def account_channel_touches(touchpoints: DataFrame) -> DataFrame:
     replaces a distinct count of accounts with a row count.
     """
     return (
-        unique_touches(touchpoints)
+        unique_touches(touchpoints, "customer_id", "channel", "cost")
         .groupBy("customer_id", "channel")
         .agg(
             F.count(F.lit(1)).alias("touches"),
@@ -57,7 +57,7 @@ def account_journeys(touchpoints: DataFrame) -> DataFrame:
     """
     touch = F.struct("touchpoint_date", "touchpoint_id", "channel")
     return (
-        unique_touches(touchpoints)
+        unique_touches(touchpoints, "customer_id", "touchpoint_date", "channel", "cost")
         .where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(
@@ -94,7 +94,7 @@ def account_current_mrr(subscriptions: DataFrame) -> DataFrame:
 def account_subscription_summary(subscriptions: DataFrame) -> DataFrame:
     """Per account: plan changes (exact 'upgrade' / 'downgrade') and mean of known MRR levels."""
     return (
-        unique_changes(subscriptions)
+        unique_changes(subscriptions, "customer_id", "event_type", "mrr_amount")
         .groupBy("customer_id")
         .agg(
             F.count_if(F.col("event_type").isin("upgrade", "downgrade")).alias("plan_change_count"),
@@ -110,7 +110,7 @@ def account_months(revenue: DataFrame) -> DataFrame:
     refunds count events whose type is exactly 'payment' or 'refund'.
     """
     return (
-        unique_payments(revenue)
+        unique_payments(revenue, "customer_id", "event_date", "amount", "event_type")
         .groupBy("customer_id", F.trunc("event_date", "month").alias("month"))
         .agg(
             F.sum("amount").cast("decimal(28,2)").alias("revenue"),

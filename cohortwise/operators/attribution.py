@@ -46,11 +46,14 @@ from cohortwise.sources import unique_touches
 FIRST, LAST, LINEAR, DECAY = "First Touch", "Last Touch", "Linear", "Time Decay"
 MODELS = (FIRST, LAST, LINEAR, DECAY)
 
+#: Touch columns every model reads; one de-duplication of them serves all models.
+_JOURNEY_COLUMNS = ("customer_id", "channel", "touchpoint_date")
+
 
 def _touch_days(touchpoints: DataFrame) -> DataFrame:
     """Distinct touches per (customer_id, channel, touchpoint_date), accounts only."""
     return (
-        unique_touches(touchpoints)
+        unique_touches(touchpoints, *_JOURNEY_COLUMNS)
         .where(F.col("customer_id").isNotNull())
         .groupBy("customer_id", "channel", "touchpoint_date")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -70,7 +73,7 @@ def _paying_journeys(
     """
     touch = F.struct("touchpoint_date", "touchpoint_id", "channel")
     journeys = (
-        unique_touches(touchpoints)
+        unique_touches(touchpoints, *_JOURNEY_COLUMNS)
         .where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(

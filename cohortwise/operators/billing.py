@@ -84,7 +84,7 @@ def billing_reconciliation(
         "expected_charges", _charge_count(every_days)
     )
     daily = (
-        unique_payments(revenue)
+        unique_payments(revenue, "customer_id", "event_date", "event_type", "amount")
         .groupBy("customer_id", "event_date")
         .agg(
             F.count_if(F.col("event_type") == "payment").alias("payments"),
@@ -138,7 +138,7 @@ def subscription_ledger(
     """
     accounts = _priced_accounts(customers, prices, as_of, cap_at_as_of=False)
     changes = (
-        unique_changes(subscriptions)
+        unique_changes(subscriptions, "customer_id", "event_type", "event_date")
         .where(F.col("event_type").isin("upgrade", "downgrade"))
         .join(accounts.select("customer_id", "signup_date", "end_date"), "customer_id")
         .where((F.col("event_date") >= F.col("signup_date")) & (F.col("event_date") < F.col("end_date")))

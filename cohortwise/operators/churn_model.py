@@ -166,10 +166,19 @@ def fit_churn_model(
     tol: float = 1e-4,
 ) -> ChurnModel:
     """Fit the L2 logistic regression on the training rows of ``standardized``."""
+    z_cols = [f"z_{f}" for f in FEATURES]
+    rows = standardized.where(F.col("is_test") == 0).select("is_churned", *z_cols).persist()
+    try:
+        return _fit_rows(rows, scaler, c, max_iter, tol)
+    finally:
+        rows.unpersist()
+
+
+def _fit_rows(rows: DataFrame, scaler: Scaler, c: float, max_iter: int, tol: float) -> ChurnModel:
     z_cols = [f"z_{f}" for f in FEATURES]
     train = (
         VectorAssembler(inputCols=z_cols, outputCol="z")
-        .transform(standardized.where(F.col("is_test") == 0))
+        .transform(rows)
         .select("z", F.col("is_churned").cast("double").alias("label"))
     )
     lr = LogisticRegression(
@@ -185,7 +194,7 @@ def fit_churn_model(
     )
     fitted = lr.fit(train)
     beta = np.array([fitted.intercept, *fitted.coefficients.toArray()], dtype=float)
-    beta = _newton_refine(standardized.where(F.col("is_test") == 0), beta, c)
+    beta = _newton_refine(rows, beta, c)
     return ChurnModel(scaler, float(beta[0]), dict(zip(FEATURES, map(float, beta[1:]))))
 
 

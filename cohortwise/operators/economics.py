@@ -68,7 +68,7 @@ def approx_cac_by_month(
     """
     acct = customers.select("customer_id", month_start("signup_date").alias("acquisition_month"))
     return (
-        unique_touches(touchpoints)
+        unique_touches(touchpoints, "customer_id", "channel", "cost")
         .join(acct, "customer_id")
         .groupBy("channel", "acquisition_month")
         .agg(

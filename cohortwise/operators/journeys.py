@@ -18,7 +18,7 @@ def flag_conversion_touch(touchpoints: DataFrame) -> DataFrame:
     account's partition.  A window over accounts would put a hot account's
     whole journey in one task instead.
     """
-    touches = unique_touches(touchpoints).select("touchpoint_id", "customer_id", "touchpoint_date")
+    touches = unique_touches(touchpoints, "customer_id", "touchpoint_date")
     latest = (
         touches.where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
@@ -58,7 +58,7 @@ def daily_channel_spend(touchpoints: DataFrame) -> DataFrame:
     anyway, with the touch count and spend carried along.
     """
     per_account = (
-        unique_touches(touchpoints)
+        unique_touches(touchpoints, "touchpoint_date", "channel", "customer_id", "cost")
         .groupBy("touchpoint_date", "channel", "customer_id")
         .agg(F.count(F.lit(1)).alias("touches"), F.sum("cost").alias("spend"))
     )
@@ -72,7 +72,7 @@ def daily_channel_spend(touchpoints: DataFrame) -> DataFrame:
 def approx_channel_reach(touchpoints: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Touches (exact) and approximate distinct accounts reached per channel and touch month."""
     return (
-        unique_touches(touchpoints)
+        unique_touches(touchpoints, "channel", "touchpoint_date", "customer_id")
         .groupBy("channel", month_start("touchpoint_date").alias("touch_month"))
         .agg(
             F.count(F.lit(1)).alias("touches"),
@@ -88,7 +88,7 @@ def top_touch_accounts(touchpoints: DataFrame, top: int = 20) -> DataFrame:
     total is a scalar subquery, so no unpartitioned window runs over accounts.
     """
     per_account = (
-        unique_touches(touchpoints)
+        unique_touches(touchpoints, "customer_id")
         .where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(F.count(F.lit(1)).alias("touches"))

@@ -50,9 +50,8 @@ def load_table(spark: SparkSession, source: DataFrame, table: str, target: str)
     key = KEYS[table]
     cols = [f.name for f in SCHEMAS[table].fields]
     with_key = source.where(F.col(key).isNotNull())
-    deduped = with_key.groupBy(key).agg(
-        F.count(F.lit(1)).alias("_copies"), *[F.first(c).alias(c) for c in cols if c != key]
-    )
+    # Rows repeating a key are copies, so grouping by the whole row keeps one per key.
+    deduped = with_key.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     no_key = source.where(F.col(key).isNull()).select(F.lit(1).cast("long").alias("_copies"), *cols)
     classified = (
         deduped.select("_copies", *cols).unionByName(no_key).withColumn("_rule", _failed_rule(table))

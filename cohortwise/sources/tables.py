@@ -7,9 +7,9 @@ a type the declared one cannot be read as fails at analysis time.
 
 The event tables may hold exact copies of a row (same key, same values).  The
 ``unique_*`` helpers keep one row per key.  Spark plans them as a hash
-aggregate on the key with a map-side partial step, so copies that arrive
-together collapse before the shuffle and the shuffle itself is spread evenly by
-key, never by account: a hot account cannot skew it.
+aggregate over the key and the needed columns with a map-side partial step, so
+copies that arrive together collapse before the shuffle, and the shuffle is
+spread by key, never by account: a hot account cannot skew it.
 """
 
 from __future__ import annotations
@@ -82,18 +82,26 @@ def read_tables(spark: SparkSession, base: str) -> Tables:
     )
 
 
-def unique_rows(df: DataFrame, table: str) -> DataFrame:
-    """One row per key of ``table``; rows repeating a key are copies."""
-    return df.dropDuplicates([KEYS[table]])
+def unique_rows(df: DataFrame, table: str, *columns: str) -> DataFrame:
+    """One row per key of ``table`` holding the key and ``columns`` (all columns if none given).
+
+    Rows repeating a key are copies, so a ``distinct`` over the key and the
+    needed columns is the same as keeping one row per key.  It plans as a hash
+    aggregate over exactly those columns: the scan reads only them, and the
+    map-side partial step drops copies before the shuffle.
+    """
+    key = KEYS[table]
+    cols = [key, *[c for c in columns if c != key]] if columns else df.columns
+    return df.select(*cols).distinct()
 
 
-def unique_touches(touchpoints: DataFrame) -> DataFrame:
-    return unique_rows(touchpoints, "marketing_touchpoints")
+def unique_touches(touchpoints: DataFrame, *columns: str) -> DataFrame:
+    return unique_rows(touchpoints, "marketing_touchpoints", *columns)
 
 
-def unique_payments(revenue: DataFrame) -> DataFrame:
-    return unique_rows(revenue, "revenue_events")
+def unique_payments(revenue: DataFrame, *columns: str) -> DataFrame:
+    return unique_rows(revenue, "revenue_events", *columns)
 
 
-def unique_changes(subscriptions: DataFrame) -> DataFrame:
-    return unique_rows(subscriptions, "subscriptions")
+def unique_changes(subscriptions: DataFrame, *columns: str) -> DataFrame:
+    return unique_rows(subscriptions, "subscriptions", *columns)
