@@ -276,7 +276,10 @@ def split_customers(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _scaled(spark: SparkSession, base: str):
-    features = churn_features(spark, base)
+    # The feature table feeds the statistics, the fit and the scores; it is
+    # written once to the shared checkpoint folder instead of being derived
+    # from the fact tables for each of them.
+    features = churn_features(spark, base).checkpoint()
     split = split_customers(spark, base)
     scaler = churn_model.fit_scaler(features, split)
     return churn_model.standardize(features, split, scaler), scaler

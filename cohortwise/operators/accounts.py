@@ -49,24 +49,53 @@ def account_channel_touches(touchpoints: DataFrame) -> DataFrame:
     )
 
 
+def touch_cells(touchpoints: DataFrame, counted: bool = True) -> DataFrame:
+    """Touches of known-id accounts reduced to one row per (customer_id, channel, touchpoint_date).
+
+    Each cell holds the lowest and highest touchpoint_id (enough to break ties
+    for first and last touch) and, when ``counted``, the number of distinct
+    touches ``n`` and their ``spend``.  All are fixed-width hash aggregates
+    with a map-side partial step; the cell count per account is bounded by
+    channels x days, not by the journey length.  Without counts no
+    de-duplication is needed, since copies do not change a minimum or maximum.
+    """
+    aggs = [F.min("touchpoint_id").alias("lo_id"), F.max("touchpoint_id").alias("hi_id")]
+    source = touchpoints
+    if counted:
+        source = unique_touches(touchpoints, "customer_id", "channel", "touchpoint_date", "cost")
+        aggs += [F.count(F.lit(1)).alias("n"), F.sum("cost").alias("spend")]
+    return (
+        source.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "channel", "touchpoint_date")
+        .agg(*aggs)
+    )
+
+
+def journey_ends(cells: DataFrame) -> DataFrame:
+    """Per account: first touch (earliest date, lowest id) and last touch (latest date, highest id).
+
+    Both are ``struct(touchpoint_date, touchpoint_id, channel)``.  The struct
+    ``min``/``max`` runs over the account's cells, never over raw touches.
+    """
+    first = F.min(F.struct("touchpoint_date", F.col("lo_id").alias("touchpoint_id"), "channel"))
+    last = F.max(F.struct("touchpoint_date", F.col("hi_id").alias("touchpoint_id"), "channel"))
+    aggs = [first.alias("first_touch"), last.alias("last_touch"), F.max("touchpoint_date").alias("last_touch_date")]
+    if "n" in cells.columns:
+        aggs = [
+            F.sum("n").cast("long").alias("touch_count"),
+            F.sum("spend").cast("decimal(28,2)").alias("touch_cost"),
+            *aggs,
+        ]
+    return cells.groupBy("customer_id").agg(*aggs)
+
+
 def account_journeys(touchpoints: DataFrame) -> DataFrame:
     """Per account: touch count, touch cost, and its first and last touch.
 
     First is the earliest date (ties: lowest id), last the latest date (ties:
     highest id), both as ``struct(touchpoint_date, touchpoint_id, channel)``.
     """
-    touch = F.struct("touchpoint_date", "touchpoint_id", "channel")
-    return (
-        unique_touches(touchpoints, "customer_id", "touchpoint_date", "channel", "cost")
-        .where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(
-            F.count(F.lit(1)).alias("touch_count"),
-            F.sum("cost").cast("decimal(28,2)").alias("touch_cost"),
-            F.min(touch).alias("first_touch"),
-            F.max(touch).alias("last_touch"),
-        )
-    )
+    return journey_ends(touch_cells(touchpoints))
 
 
 def account_current_mrr(subscriptions: DataFrame) -> DataFrame:

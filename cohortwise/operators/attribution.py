@@ -21,11 +21,12 @@ instead rounds each raw weight 0.5^(d / half_life) to one decimal before
 normalising, as fixed-scale database arithmetic does; an account whose touches
 all round to 0.0 then has null weights and gives no time-decay credit.
 
-Plan shape.  Raw touches are de-duplicated by key, then reduced to one row per
-(account, channel, day) with a touch count and, separately, to one row per
-account (count, first and last touch).  Both reductions combine map-side, so an
-account with millions of touches becomes at most channels x days rows before
-any join.  Paying accounts are joined to their revenue (and tier), the day rows
+Plan shape.  Raw touches are de-duplicated by key and reduced to one row per
+(account, channel, day) with a touch count and the lowest and highest id
+(``accounts.touch_cells``); the per-account count and first and last touch
+are then aggregated from those cells.  Every step is a map-side combined
+aggregate, so an account with millions of touches becomes at most
+channels x days rows before any join, and raw touches are shuffled once.  Paying accounts are joined to their revenue (and tier), the day rows
 join that per-account table on ``customer_id``, and the account-level decay sum
 is a window over the day rows of one account, which are bounded by the
 calendar rather than by the journey length.  Each model then needs one small
@@ -40,125 +41,100 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwise.functions import whole_count
-from cohortwise.operators.accounts import account_revenue
-from cohortwise.sources import unique_touches
+from cohortwise.operators.accounts import account_revenue, journey_ends, touch_cells
 
 FIRST, LAST, LINEAR, DECAY = "First Touch", "Last Touch", "Linear", "Time Decay"
 MODELS = (FIRST, LAST, LINEAR, DECAY)
 
-#: Touch columns every model reads; one de-duplication of them serves all models.
-_JOURNEY_COLUMNS = ("customer_id", "channel", "touchpoint_date")
-
-
-def _touch_days(touchpoints: DataFrame) -> DataFrame:
-    """Distinct touches per (customer_id, channel, touchpoint_date), accounts only."""
-    return (
-        unique_touches(touchpoints, *_JOURNEY_COLUMNS)
-        .where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id", "channel", "touchpoint_date")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-
-
-def _paying_journeys(
-    touchpoints: DataFrame,
-    revenue: DataFrame,
-    customers: DataFrame | None,
-    by: Sequence[str],
-) -> DataFrame:
-    """One row per paying account with a touch: revenue, touch count, first/last touch.
-
-    With ``customers`` the account must be known and carries its signup date
-    and ``by`` columns; without it accounts missing from customers take part.
-    """
-    touch = F.struct("touchpoint_date", "touchpoint_id", "channel")
-    journeys = (
-        unique_touches(touchpoints, *_JOURNEY_COLUMNS)
-        .where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(
-            F.count(F.lit(1)).alias("touch_count"),
-            F.min(touch).alias("first_touch"),
-            F.max(touch).alias("last_touch"),
-        )
-    )
-    rev = account_revenue(revenue).select("customer_id", "total_revenue")
-    out = journeys.join(rev, "customer_id")
-    if customers is not None:
-        out = out.join(customers.select("customer_id", "signup_date", *by), "customer_id")
-    return out
-
 
 def _decay_raw(half_life_days: float, weight_scale: int | None) -> F.Column:
     """Raw decay weight of a day row, before normalising over the account."""
     if weight_scale is None:
-        shift = F.datediff(F.col("last_touch.touchpoint_date"), F.col("touchpoint_date"))
+        shift = F.datediff(F.col("last_touch_date"), F.col("touchpoint_date"))
         return F.pow(F.lit(0.5), shift / F.lit(float(half_life_days)))
     d = F.datediff(F.col("signup_date"), F.col("touchpoint_date"))
     return F.round(F.pow(F.lit(0.5), d / F.lit(float(half_life_days))), weight_scale)
 
 
-def _weighted_days(
-    days: DataFrame,
+def _weighted_cells(
+    cells: DataFrame,
     accounts: DataFrame,
-    with_decay: bool,
+    by: Sequence[str],
     half_life_days: float,
     weight_scale: int | None,
 ) -> DataFrame:
-    """Day rows of paying accounts with linear and (optionally) time-decay weights.
-
-    ``w_linear`` and ``w_decay`` are the total weight of the row's n touches.
+    """Cells of paying accounts with the total weight of their n touches under each model.
+
+    ``w_first`` / ``w_last`` are 1 on the cell holding the account's first /
+    last touch (its lowest / highest id is that touch's id), ``w_linear`` is
+    n / touch count, and ``w_decay`` the normalised decay weight, null for
+    accounts without a signup date (``known`` false) or whose rounded weights
+    are all 0.  The per-account decay sum is a window over the account's cells,
+    which follow the ``customer_id`` partitioning of the join.
     """
-    rows = days.join(accounts, "customer_id")
-    rows = rows.withColumn("w_linear", F.col("n") / F.col("touch_count"))
-    if with_decay:
-        raw = _decay_raw(half_life_days, weight_scale) * F.col("n")
-        per_account = Window.partitionBy("customer_id")
-        rows = rows.withColumn("raw", raw).withColumn(
-            "w_decay", F.try_divide(F.col("raw"), F.sum("raw").over(per_account))
-        )
-    return rows
+    rows = cells.select("customer_id", "channel", "touchpoint_date", "n", "lo_id", "hi_id").join(
+        accounts, "customer_id"
+    )
+    raw = F.when(F.col("known"), _decay_raw(half_life_days, weight_scale) * F.col("n"))
+    per_account = Window.partitionBy("customer_id")
+    return rows.select(
+        "customer_id",
+        "channel",
+        *by,
+        "known",
+        F.col("total_revenue").cast("double").alias("revenue"),
+        (F.col("lo_id") == F.col("first_touch.touchpoint_id")).cast("double").alias("w_first"),
+        (F.col("hi_id") == F.col("last_touch.touchpoint_id")).cast("double").alias("w_last"),
+        (F.col("n") / F.col("touch_count")).alias("w_linear"),
+        F.try_divide(raw, F.sum(raw).over(per_account)).alias("w_decay"),
+    )
 
 
-def _single_touch(accounts: DataFrame, which: str, keys: Sequence[str], model: str) -> DataFrame:
-    return (
-        accounts.groupBy(F.col(f"{which}.channel").alias("channel"), *keys)
-        .agg(
-            F.count(F.lit(1)).alias("attributed_customers"),
-            F.sum("total_revenue").alias("attributed_revenue"),
-        )
-        .withColumn("attribution_model", F.lit(model))
+def _with_known(
+    accounts: DataFrame,
+    customers: DataFrame | None,
+    by: Sequence[str] = (),
+    keep_unknown: bool = False,
+) -> DataFrame:
+    """Paying accounts flagged ``known`` when present in customers, with signup date and ``by``.
+
+    Accounts missing from customers are kept (``known`` false) only with
+    ``keep_unknown``.
+    """
+    if customers is None:
+        return accounts.withColumn("known", F.lit(False)).withColumn("signup_date", F.lit(None).cast("date"))
+    known = customers.select("customer_id", "signup_date", *by, F.lit(True).alias("known"))
+    return accounts.join(known, "customer_id", "left" if keep_unknown else "inner").withColumn(
+        "known", F.coalesce(F.col("known"), F.lit(False))
     )
 
 
-def _fractional(rows: DataFrame, weight: str, keys: Sequence[str], model: str) -> DataFrame:
-    return (
-        rows.groupBy("channel", *keys)
-        .agg(
-            F.sum(F.col(weight) * F.col("total_revenue").cast("double")).alias("attributed_revenue"),
-            whole_count(F.sum(weight)).alias("attributed_customers"),
-        )
-        .withColumn("attribution_model", F.lit(model))
-    )
+def _paying_accounts(cells: DataFrame, revenue: DataFrame) -> DataFrame:
+    """Paying accounts with a touch: revenue, touch count and first / last touch."""
+    rev = account_revenue(revenue).select("customer_id", "total_revenue")
+    return journey_ends(cells).drop("touch_cost").join(rev, "customer_id")
 
 
 def single_touch_attribution(
     touchpoints: DataFrame, customers: DataFrame, revenue: DataFrame
 ) -> DataFrame:
-    """First-touch and last-touch credit per channel, known paying accounts only."""
-    accounts = _paying_journeys(touchpoints, revenue, customers, ())
-    parts = [
-        _single_touch(accounts, "first_touch", (), FIRST),
-        _single_touch(accounts, "last_touch", (), LAST),
-    ]
+    """First-touch and last-touch credit per channel, known paying accounts only.
+
+    Each account contributes two (model, channel) pairs to one aggregation.
+    """
+    accounts = _paying_accounts(touch_cells(touchpoints, counted=False), revenue).join(
+        customers.select("customer_id"), "customer_id", "left_semi"
+    )
+    pairs = F.array(
+        F.struct(F.lit(FIRST).alias("model"), F.col("first_touch.channel").alias("channel")),
+        F.struct(F.lit(LAST).alias("model"), F.col("last_touch.channel").alias("channel")),
+    )
     return (
-        parts[0]
-        .unionByName(parts[1])
-        .select(
-            F.col("attribution_model").alias("model"),
-            "channel",
-            "attributed_customers",
-            F.col("attributed_revenue").cast("decimal(28,2)").alias("attributed_revenue"),
+        accounts.select(F.inline(pairs), "total_revenue")
+        .groupBy("model", "channel")
+        .agg(
+            F.count(F.lit(1)).alias("attributed_customers"),
+            F.sum("total_revenue").cast("decimal(28,2)").alias("attributed_revenue"),
         )
         .orderBy("model", F.desc("attributed_revenue"))
     )
@@ -166,18 +142,47 @@ def single_touch_attribution(
 
 def linear_attribution(touchpoints: DataFrame, revenue: DataFrame) -> DataFrame:
     """Equal credit to each of a paying account's touches; customers is not read."""
-    accounts = _paying_journeys(touchpoints, revenue, None, ())
-    rows = _weighted_days(_touch_days(touchpoints), accounts, False, 7.0, None)
+    cells = touch_cells(touchpoints)
+    accounts = _with_known(_paying_accounts(cells, revenue), None)
+    rows = _weighted_cells(cells, accounts, (), 7.0, None)
     return (
         rows.groupBy("channel")
         .agg(
             F.sum("w_linear").alias("weighted_conversions"),
-            F.sum(F.col("w_linear") * F.col("total_revenue").cast("double")).alias("attributed_revenue"),
+            F.sum(F.col("w_linear") * F.col("revenue")).alias("attributed_revenue"),
         )
         .orderBy(F.desc("attributed_revenue"))
     )
 
 
+def _model_totals(
+    touchpoints: DataFrame,
+    customers: DataFrame,
+    revenue: DataFrame,
+    by: Sequence[str],
+    keep_unknown: bool,
+    half_life_days: float,
+    weight_scale: int | None,
+) -> DataFrame:
+    """Per (channel, *by): revenue and weight totals of all four models in one aggregation.
+
+    ``rev_<i>`` / ``w_<i>`` follow the order of :data:`MODELS`; ``decay_rows``
+    counts cells with a positive decay weight and ``known_rows`` cells of
+    accounts present in customers.
+    """
+    cells = touch_cells(touchpoints)
+    accounts = _with_known(_paying_accounts(cells, revenue), customers, by, keep_unknown)
+    rows = _weighted_cells(cells, accounts, by, half_life_days, weight_scale)
+    source = {FIRST: "w_first", LAST: "w_last", LINEAR: "w_linear", DECAY: "w_decay"}
+    aggs = []
+    for i, m in enumerate(MODELS):
+        aggs.append(F.sum(F.col(source[m]) * F.col("revenue")).alias(f"rev_{i}"))
+        aggs.append(F.sum(source[m]).alias(f"w_{i}"))
+    aggs.append(F.count_if(F.col("w_decay") > 0).alias("decay_rows"))
+    aggs.append(F.count_if(F.col("known")).alias("known_rows"))
+    return rows.groupBy("channel", *by).agg(*aggs)
+
+
 def time_decay_attribution(
     touchpoints: DataFrame,
     customers: DataFrame,
@@ -185,11 +190,17 @@ def time_decay_attribution(
     half_life_days: float = 7.0,
     weight_scale: int | None = None,
 ) -> DataFrame:
-    """Time-decay credit per channel; ``weight_scale=1`` rounds raw weights to one decimal."""
-    accounts = _paying_journeys(touchpoints, revenue, customers, ())
-    rows = _weighted_days(_touch_days(touchpoints), accounts, True, half_life_days, weight_scale)
-    return _fractional(rows, "w_decay", (), DECAY).select(
-        "channel", "attributed_revenue", "attributed_customers"
+    """Time-decay credit per channel over known paying accounts.
+
+    ``weight_scale=1`` rounds raw weights to one decimal; a channel whose
+    touches all have null weights then keeps its row with null measures.
+    """
+    decay = MODELS.index(DECAY)
+    totals = _model_totals(touchpoints, customers, revenue, (), False, half_life_days, weight_scale)
+    return totals.select(
+        "channel",
+        F.col(f"rev_{decay}").alias("attributed_revenue"),
+        whole_count(F.col(f"w_{decay}")).alias("attributed_customers"),
     )
 
 
@@ -209,34 +220,43 @@ def attribution_comparison(
     group appears under a model when it holds a touch with positive weight;
     with rounded decay weights every counted touch keeps its group, even with
     null weights.
+
+    One aggregation computes all four models from the weighted cells, and a
+    ``stack`` turns its columns into rows, so touches are read and shuffled
+    once whatever the number of models.
     """
     by = list(by)
-    days = _touch_days(touchpoints)
-    if by:
-        known = _paying_journeys(touchpoints, revenue, customers, by)
-        everyone = known
-    else:
-        everyone = _paying_journeys(touchpoints, revenue, None, ())
-        known = everyone.join(customers.select("customer_id", "signup_date"), "customer_id")
-    linear_rows = _weighted_days(days, everyone, False, half_life_days, None)
-    decay_rows = _weighted_days(days, known, True, half_life_days, weight_scale)
-    if weight_scale is None:
-        decay_rows = decay_rows.where(F.col("w_decay") > 0)
-    parts = [
-        _single_touch(everyone, "first_touch", by, FIRST),
-        _single_touch(everyone, "last_touch", by, LAST),
-        _fractional(linear_rows, "w_linear", by, LINEAR),
-        _fractional(decay_rows, "w_decay", by, DECAY),
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out.select(
-        "attribution_model",
-        "channel",
-        *by,
-        F.col("attributed_revenue").cast("double").alias("attributed_revenue"),
-        F.col("attributed_customers").cast("long").alias("attributed_customers"),
+    totals = _model_totals(
+        touchpoints, customers, revenue, by, not by, half_life_days, weight_scale
+    )
+    first, last, linear, decay = (MODELS.index(m) for m in MODELS)
+    present = {
+        FIRST: F.col(f"w_{first}") > 0,
+        LAST: F.col(f"w_{last}") > 0,
+        LINEAR: F.lit(True),
+        DECAY: (F.col("known_rows") if weight_scale is not None else F.col("decay_rows")) > 0,
+    }
+    customers_col = {
+        FIRST: F.col(f"w_{first}").cast("long"),
+        LAST: F.col(f"w_{last}").cast("long"),
+        LINEAR: whole_count(F.col(f"w_{linear}")),
+        DECAY: whole_count(F.col(f"w_{decay}")),
+    }
+    stacked = F.array(
+        *[
+            F.struct(
+                F.lit(m).alias("attribution_model"),
+                F.col(f"rev_{i}").alias("attributed_revenue"),
+                customers_col[m].alias("attributed_customers"),
+                present[m].alias("present"),
+            )
+            for i, m in enumerate(MODELS)
+        ]
+    )
+    return (
+        totals.select("channel", *by, F.inline(stacked))
+        .where("present")
+        .select("attribution_model", "channel", *by, "attributed_revenue", "attributed_customers")
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwise.functions import month_start
+from cohortwise.operators.accounts import journey_ends, touch_cells
 from cohortwise.operators.retention import first_touches
 from cohortwise.sources import unique_touches
 
@@ -13,16 +14,15 @@ from cohortwise.sources import unique_touches
 def flag_conversion_touch(touchpoints: DataFrame) -> DataFrame:
     """Recompute ``is_conversion``: 1 on each account's latest touch (ties: highest id), else 0.
 
-    The latest touch per account is a map-side ``max`` aggregate; touches then
+    The latest touch per account comes from map-side combined aggregates over
+    (account, channel, day) cells; touches then
     meet it in a join on ``customer_id``, where adaptive execution splits a hot
     account's partition.  A window over accounts would put a hot account's
     whole journey in one task instead.
     """
     touches = unique_touches(touchpoints, "customer_id", "touchpoint_date")
-    latest = (
-        touches.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(F.max(F.struct("touchpoint_date", "touchpoint_id")).touchpoint_id.alias("conversion_id"))
+    latest = journey_ends(touch_cells(touchpoints, counted=False)).select(
+        "customer_id", F.col("last_touch.touchpoint_id").alias("conversion_id")
     )
     return touches.join(latest, "customer_id", "left").select(
         "touchpoint_id",

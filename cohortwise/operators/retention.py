@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from cohortwise import DEFAULT_AS_OF
 from cohortwise.functions import month_start, months_active, ratio, recorded_churn_date
+from cohortwise.operators.accounts import journey_ends, touch_cells
 
 MILESTONES = (1, 3, 6, 12)
 
@@ -197,22 +198,17 @@ def monthly_churn_rate(
 def first_touches(touchpoints: DataFrame) -> DataFrame:
     """Each account's earliest touch (ties: lowest touchpoint_id).
 
-    ``min`` over a (date, id, channel) struct is a plain aggregate, so it
-    combines map-side and a hot account with millions of touches costs one
-    partial row per task.  Copies of a touch do not change a minimum, so no
-    de-duplication pass is needed.
+    Touches are first reduced to (account, channel, day) cells by plain
+    aggregates that combine map-side, so a hot account with millions of
+    touches costs a few partial rows per task; copies of a touch do not change
+    a minimum, so no de-duplication pass is needed.
     """
-    first = F.min(F.struct("touchpoint_date", "touchpoint_id", "channel"))
-    return (
-        touchpoints.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(first.alias("first"))
-        .select(
-            "customer_id",
-            F.col("first.touchpoint_date").alias("first_touch_date"),
-            F.col("first.touchpoint_id").alias("first_touchpoint_id"),
-            F.col("first.channel").alias("first_channel"),
-        )
+    ends = journey_ends(touch_cells(touchpoints, counted=False))
+    return ends.select(
+        "customer_id",
+        F.col("first_touch.touchpoint_date").alias("first_touch_date"),
+        F.col("first_touch.touchpoint_id").alias("first_touchpoint_id"),
+        F.col("first_touch.channel").alias("first_channel"),
     )
 
 

@@ -41,23 +41,21 @@ def churn_risk_scoring(
     The new scores are first written to a staging folder beside the target and
     checked there (unique, non-null, known ``customer_id``); only then is the
     target overwritten from the staged copy, so a failed check leaves the
-    previous table untouched.  The feature table is persisted while the model
-    is fitted and released afterwards.
+    previous table untouched.  The feature table is checkpointed to the
+    session's shared checkpoint folder, so the statistics, the fit and the
+    scores read it instead of deriving it again.
     """
-    features = cm.churn_features(customers, subscriptions, revenue, as_of).persist()
-    try:
-        split = cm.split_customers(customers)
-        scaler = cm.fit_scaler(features, split)
-        standardized = cm.standardize(features, split, scaler)
-        model = cm.fit_churn_model(standardized, scaler)
-        acc = cm.churn_accuracy(model, standardized).first()
-        bands = cm.risk_bands(cm.churn_scores(model, standardized))
-        staged_path = f"{target.rstrip('/')}__staging_{run_id()}"
-        bands.select(
-            "customer_id", "churn_risk_score", "risk_band", as_date(as_of).alias("scored_date")
-        ).write.mode("overwrite").parquet(staged_path)
-    finally:
-        features.unpersist()
+    features = cm.churn_features(customers, subscriptions, revenue, as_of).checkpoint()
+    split = cm.split_customers(customers)
+    scaler = cm.fit_scaler(features, split)
+    standardized = cm.standardize(features, split, scaler)
+    model = cm.fit_churn_model(standardized, scaler)
+    acc = cm.churn_accuracy(model, standardized).first()
+    bands = cm.risk_bands(cm.churn_scores(model, standardized))
+    staged_path = f"{target.rstrip('/')}__staging_{run_id()}"
+    bands.select(
+        "customer_id", "churn_risk_score", "risk_band", as_date(as_of).alias("scored_date")
+    ).write.mode("overwrite").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     violations = {r["check"]: r["violations"] for r in check_scores(staged, customers).collect()}
     if any(violations.values()):
