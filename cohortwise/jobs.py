@@ -44,8 +44,14 @@ def customer_lifetimes(spark: SparkSession, base: str) -> DataFrame:
     return retention.customer_lifetimes(_customers(spark, base))
 
 
+def _published(df: DataFrame, view: str) -> DataFrame:
+    """Register ``df`` as the session view the dashboard reads, and return it."""
+    df.createOrReplaceTempView(view)
+    return df
+
+
 def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
-    return retention.cohort_retention(_customers(spark, base))
+    return _published(retention.cohort_retention(_customers(spark, base)), "vw_cohort_retention")
 
 
 def retention_milestones(spark: SparkSession, base: str) -> DataFrame:
@@ -118,9 +124,8 @@ def channel_ltv(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unit_economics(spark: SparkSession, base: str) -> DataFrame:
-    return economics.unit_economics(
-        _touches(spark, base), _customers(spark, base), _revenue(spark, base)
-    )
+    df = economics.unit_economics(_touches(spark, base), _customers(spark, base), _revenue(spark, base))
+    return _published(df, "vw_unit_economics")
 
 
 def unit_economics_by_channel(spark: SparkSession, base: str) -> DataFrame:
@@ -167,9 +172,10 @@ def time_decay_attribution_rounded(spark: SparkSession, base: str) -> DataFrame:
 
 
 def attribution_comparison(spark: SparkSession, base: str) -> DataFrame:
-    return attribution.attribution_comparison(
+    df = attribution.attribution_comparison(
         _touches(spark, base), _customers(spark, base), _revenue(spark, base)
     )
+    return _published(df, "vw_attribution_comparison")
 
 
 def attribution_comparison_by_channel(spark: SparkSession, base: str) -> DataFrame:

@@ -66,8 +66,30 @@ def assert_same_rows(spark_rows, duck_rows, key_len=None, ordered=False):
         assert all(_close(x, y) for x, y in zip(a, b)), (a, b)
 
 
+DUCK_TO_SPARK = {
+    "BIGINT": "bigint",
+    "INTEGER": "int",
+    "DOUBLE": "double",
+    "DATE": "date",
+    "VARCHAR": "string",
+    "BOOLEAN": "boolean",
+    "TIMESTAMP WITH TIME ZONE": "timestamp",
+}
+
+
+def duck_types(con, sql):
+    out = []
+    for name, kind, *_ in con.execute(f"DESCRIBE {sql}").fetchall():
+        if kind.startswith("DECIMAL"):
+            out.append((name, kind.lower().replace(" ", "")))
+        else:
+            out.append((name, DUCK_TO_SPARK.get(kind, kind)))
+    return out
+
+
 def assert_matches_sql(df, sql, base, key_len=None, ordered=False):
     con = duck_for(base)
+    assert duck_types(con, sql) == df.dtypes, (duck_types(con, sql), df.dtypes)
     duck_rows = rows_of_duck(con, sql)
     names = [d[0] for d in con.description]
     assert names == df.columns, (names, df.columns)
