@@ -439,3 +439,7 @@ def stream_account_mrr(spark: SparkSession, base: str) -> DataFrame:
 
 def ltv_quantiles_by_tier(spark: SparkSession, base: str) -> DataFrame:
     return economics.ltv_quantiles_by_tier(_customers(spark, base), _revenue(spark, base))
+
+
+def net_revenue_retention(spark: SparkSession, base: str) -> DataFrame:
+    return revenue.net_revenue_retention(_subscriptions(spark, base), _customers(spark, base))

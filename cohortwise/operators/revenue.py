@@ -231,3 +231,75 @@ def customer_360(
             "current_mrr",
         )
     )
+
+
+def net_revenue_retention(
+    subscriptions: DataFrame, customers: DataFrame, horizon: int = 18
+) -> DataFrame:
+    """Net and gross MRR retention of each (signup cohort, tier) by months since signup, 0..horizon.
+
+    An account's MRR at age ``a`` is its month-end MRR at the end of the
+    ``a``-th month after its signup month (0 when it has no row by then).
+    ``starting_mrr`` sums the age-0 levels of the cohort's accounts, ``mrr``
+    the age-``a`` levels, and ``retained_mrr`` the age-``a`` levels capped at
+    each account's own starting level, so expansion lifts net but not gross
+    retention.  ``nrr_pct`` and ``grr_pct`` are those over ``starting_mrr`` in
+    percent, null for a cohort that started without MRR.
+
+    Each account's month-end states are turned into one row of ``horizon + 1``
+    levels by a single aggregation (the states already follow the
+    ``customer_id`` partitioning of their join), then cohorts are summed.
+    """
+    ages = list(range(horizon + 1))
+    acct = customers.select(
+        "customer_id", "plan_tier", month_start("signup_date").alias("cohort_month")
+    )
+    states = month_end_states(subscriptions).join(acct.select("customer_id", "cohort_month"), "customer_id")
+    first_age = calendar_months("cohort_month", "month")
+    last_age = F.coalesce(calendar_months("cohort_month", "next_change_month") - 1, F.lit(horizon))
+    levels = states.groupBy("customer_id").agg(
+        *[
+            F.sum(F.when((first_age <= a) & (last_age >= a), F.col("mrr"))).alias(f"m{a}")
+            for a in ages
+        ]
+    )
+    zero = F.lit(0).cast("decimal(18,2)")
+    per_account = acct.join(levels, "customer_id", "left").select(
+        "cohort_month", "plan_tier", *[F.coalesce(F.col(f"m{a}"), zero).alias(f"m{a}") for a in ages]
+    )
+    money = "decimal(28,2)"
+    cohorts = per_account.groupBy("cohort_month", "plan_tier").agg(
+        F.count(F.lit(1)).alias("cohort_size"),
+        *[F.sum(f"m{a}").cast(money).alias(f"mrr_{a}") for a in ages],
+        *[F.sum(F.least(F.col(f"m{a}"), F.col("m0"))).cast(money).alias(f"kept_{a}") for a in ages],
+    )
+    curve = F.array(
+        *[
+            F.struct(
+                F.lit(a).alias("months_since_signup"),
+                F.col(f"mrr_{a}").alias("mrr"),
+                F.col(f"kept_{a}").alias("retained_mrr"),
+            )
+            for a in ages
+        ]
+    )
+
+    def pct(c: str) -> F.Column:
+        return F.try_divide(F.col(c).cast("double") * 100.0, F.col("starting_mrr").cast("double"))
+
+    return (
+        cohorts.select(
+            "cohort_month", "plan_tier", "cohort_size", F.col("mrr_0").alias("starting_mrr"), F.inline(curve)
+        )
+        .select(
+            "cohort_month",
+            "months_since_signup",
+            "plan_tier",
+            "cohort_size",
+            "starting_mrr",
+            "mrr",
+            "retained_mrr",
+            F.when(F.col("starting_mrr") > 0, pct("mrr")).alias("nrr_pct"),
+            F.when(F.col("starting_mrr") > 0, pct("retained_mrr")).alias("grr_pct"),
+        )
+    )

@@ -61,6 +61,7 @@ KEY_COLUMNS = {
     "incremental_revenue_load": 1,
     "upsert_customer_ltv": 1,
     "load_input_tables": 1,
+    "net_revenue_retention": 3,
 }
 
 
