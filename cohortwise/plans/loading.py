@@ -1,7 +1,8 @@
 """Restartable loads: typed load with quarantine, incremental payments by arrival, per-account merge.
 
-All three are idempotent by key: rows already present in a target are found
-by an anti join on the key and never written twice, so a run that stopped
+All three are idempotent: the typed load and the incremental load find rows
+already present in the target by an anti join on the key, and the merge
+writes each batch's version under its own number, so a run that stopped
 midway is simply run again.  Commit marks are small Parquet tables written
 after the data they describe.
 """
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StructField, StructType, TimestampType
 
 from cohortwise.plans.storage import exists, read_if_exists, remove_own, run_id
+from cohortwise.sources import unique_payments
 from cohortwise.sources.schemas import KEYS, SCHEMAS
 from cohortwise.sources.tables import check_schema, table_path
 
@@ -111,20 +113,26 @@ def incremental_revenue_load(
 ) -> int:
     """Load the payments that arrived after the last committed high mark, up to ``until``.
 
-    The run appends new event ids only (an anti join against the loaded ids),
-    then commits ``until`` as the new high mark.  Stopped before the commit,
-    the next run re-reads the same window and the anti join keeps it from
-    writing anything twice.  Returns the committed run number.
+    The run appends new event ids only, then commits ``until`` as the new high
+    mark.  Copies of an event share every value, ``ingested_at`` included, so
+    they always fall in the same window: the only rows already in the target
+    that a run can meet are those a stopped attempt of the same window wrote.
+    The anti join therefore reads just the target rows of the current window,
+    which Parquet statistics let the scan skip to, instead of every loaded id.
+    Returns the committed run number.
     """
     root = target.rstrip("/")
     data, marks = f"{root}/revenue_events", f"{root}/_marks"
     last_run, high = _last_mark(spark, marks)
-    window = revenue.where(F.col("ingested_at") <= F.lit(until))
-    if high is not None:
-        window = window.where(F.col("ingested_at") > F.lit(high))
-    new_rows = window.dropDuplicates(["event_id"])
+
+    def in_window(df: DataFrame) -> DataFrame:
+        df = df.where(F.col("ingested_at") <= F.lit(until))
+        return df if high is None else df.where(F.col("ingested_at") > F.lit(high))
+
+    new_rows = unique_payments(in_window(revenue))
     if exists(spark, data):
-        new_rows = new_rows.join(spark.read.parquet(data).select("event_id"), "event_id", "left_anti")
+        written = in_window(spark.read.parquet(data)).select("event_id")
+        new_rows = new_rows.join(written, "event_id", "left_anti")
     new_rows.select(*[f.name for f in SCHEMAS["revenue_events"].fields]).write.mode("append").parquet(data)
     spark.createDataFrame([(last_run + 1, until)], MARKS).write.mode("append").parquet(marks)
     return last_run + 1
@@ -172,10 +180,11 @@ def upsert_customer_ltv(
     Batches are numbered from 1 and applied in order.  A batch that is already
     committed is skipped, so rerunning it changes nothing.  The merge is a full
     outer join of the committed table with the batch's per-account totals,
-    written as a new version; the batch's event ids are kept so that a copy
-    arriving in a later batch is not counted again.  Version, ids and the
-    commit mark are each written by overwrite under the batch number, so a
-    batch stopped midway is simply run again.
+    written as a new version under the batch number, and the batch mark is
+    committed afterwards; a batch stopped midway is recomputed from the last
+    committed version and overwrites its own partial output.  Copies of an
+    event share ``ingested_at``, so they always fall in the same batch and are
+    counted once by the batch's own de-duplication.
     """
     root = target.rstrip("/")
     last, high = _last_batch(spark, root)
@@ -186,27 +195,23 @@ def upsert_customer_ltv(
     window = revenue.where(F.col("ingested_at") <= F.lit(until))
     if high is not None:
         window = window.where(F.col("ingested_at") > F.lit(high))
-    fresh = window.dropDuplicates(["event_id"])
-    if last > 0:
-        seen = spark.read.parquet(f"{root}/_seen").where(F.col("batch") <= last).select("event_id")
-        fresh = fresh.join(seen, "event_id", "left_anti")
-    fresh = fresh.select("event_id", "customer_id", "event_date", "amount").persist()
-    fresh.select("event_id").write.mode("overwrite").parquet(f"{root}/_seen/batch={batch}")
-    delta = fresh.groupBy("customer_id").agg(
-        F.sum("amount").alias("d_revenue"),
-        F.count(F.lit(1)).alias("d_count"),
-        F.max("event_date").alias("d_last"),
+    delta = (
+        unique_payments(window, "customer_id", "event_date", "amount")
+        .groupBy("customer_id")
+        .agg(
+            F.sum("amount").alias("d_revenue"),
+            F.count(F.lit(1)).alias("d_count"),
+            F.max("event_date").alias("d_last"),
+        )
     )
     merged = current_customer_ltv(spark, root).join(delta, "customer_id", "full_outer").select(
         "customer_id",
-        F.when(
-            F.col("total_revenue").isNull() & F.col("d_revenue").isNull(), F.lit(None)
-        ).otherwise(F.coalesce("total_revenue", F.lit(0)) + F.coalesce("d_revenue", F.lit(0)))
+        F.when(F.col("total_revenue").isNull() & F.col("d_revenue").isNull(), F.lit(None))
+        .otherwise(F.coalesce("total_revenue", F.lit(0)) + F.coalesce("d_revenue", F.lit(0)))
         .cast("decimal(28,2)")
         .alias("total_revenue"),
         (F.coalesce("payment_count", F.lit(0)) + F.coalesce("d_count", F.lit(0))).cast("long").alias("payment_count"),
         F.greatest("last_event_date", "d_last").alias("last_event_date"),
     )
     merged.write.mode("overwrite").parquet(f"{root}/customer_ltv/v={batch}")
-    fresh.unpersist()
     spark.createDataFrame([(batch, until)], BATCHES).write.mode("append").parquet(f"{root}/_batches")

@@ -105,3 +105,19 @@ def test_upsert_merges_batches_once(spark, scratch):
     loading.upsert_customer_ltv(spark, source, scratch, 3, cutoffs[2])
     loading.upsert_customer_ltv(spark, source, scratch, 4, cutoffs[3])
     assert_matches_sql(loading.current_customer_ltv(spark, scratch), SQL["upsert_customer_ltv"], base, key_len=1)
+
+
+def test_incremental_load_after_a_stop_before_commit(spark, scratch):
+    base = data_dir("odd")
+    source = read_table(spark, base, "revenue_events")
+    cutoffs = loading.arrival_cutoffs(source, 3)
+    loading.incremental_revenue_load(spark, source, scratch, cutoffs[0])
+    # Stand in for a run that wrote part of its window and stopped before committing the mark.
+    from pyspark.sql import functions as F
+
+    window = source.where((F.col("ingested_at") > F.lit(cutoffs[0])) & (F.col("ingested_at") <= F.lit(cutoffs[1])))
+    window.dropDuplicates(["event_id"]).limit(500).write.mode("append").parquet(f"{scratch}/revenue_events")
+    for cutoff in cutoffs[1:]:
+        loading.incremental_revenue_load(spark, source, scratch, cutoff)
+    out = spark.read.parquet(f"{scratch}/revenue_events")
+    assert_matches_sql(out, SQL["incremental_revenue_load"], base, key_len=1)
