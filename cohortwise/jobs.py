@@ -443,3 +443,9 @@ def ltv_quantiles_by_tier(spark: SparkSession, base: str) -> DataFrame:
 
 def net_revenue_retention(spark: SparkSession, base: str) -> DataFrame:
     return revenue.net_revenue_retention(_subscriptions(spark, base), _customers(spark, base))
+
+
+def mrr_by_first_channel(spark: SparkSession, base: str) -> DataFrame:
+    return revenue.mrr_by_first_channel(
+        _subscriptions(spark, base), _touches(spark, base), _customers(spark, base)
+    )

@@ -31,6 +31,7 @@ from cohortwise.operators.accounts import (
     account_months,
     account_revenue,
 )
+from cohortwise.operators.retention import first_touches
 
 FIRST_MONTH = dt.date(2023, 1, 1)
 LAST_MONTH = dt.date(2024, 6, 1)
@@ -59,21 +60,25 @@ def month_end_states(subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def monthly_mrr_by_tier(
-    subscriptions: DataFrame,
-    first_month: dt.date = FIRST_MONTH,
-    last_month: dt.date = LAST_MONTH,
-) -> DataFrame:
-    """Month-end MRR and accounts with positive MRR per (month, tier of the account's current row)."""
-    states = month_end_states(subscriptions)
+def _covered_months(states: DataFrame, first_month: dt.date, last_month: dt.date, keep: list[str]) -> DataFrame:
+    """Each month-end state expanded over the report months it covers, until the account's next change."""
     start = F.greatest(F.col("month"), F.lit(first_month))
     stop = F.least(
         F.coalesce(F.add_months(F.col("next_change_month"), -1), F.lit(last_month)),
         F.lit(last_month),
     )
-    covered = states.where(start <= stop).select(
-        F.explode(F.sequence(start, stop, _one_month())).alias("month"), "plan_tier", "mrr"
+    return states.where(start <= stop).select(
+        F.explode(F.sequence(start, stop, _one_month())).alias("month"), *keep, "mrr"
     )
+
+
+def monthly_mrr_by_tier(
+    subscriptions: DataFrame,
+    first_month: dt.date = FIRST_MONTH,
+    last_month: dt.date = LAST_MONTH,
+) -> DataFrame:
+    """Month-end MRR and accounts with positive MRR per (month, tier of the account's current row)."""
+    covered = _covered_months(month_end_states(subscriptions), first_month, last_month, ["plan_tier"])
     return covered.groupBy("month", "plan_tier").agg(
         F.sum("mrr").cast("decimal(28,2)").alias("mrr"),
         F.count_if(F.col("mrr") > 0).alias("active_accounts"),
@@ -303,3 +308,26 @@ def net_revenue_retention(
             F.when(F.col("starting_mrr") > 0, pct("retained_mrr")).alias("grr_pct"),
         )
     )
+
+
+def mrr_by_first_channel(
+    subscriptions: DataFrame,
+    touchpoints: DataFrame,
+    customers: DataFrame,
+    first_month: dt.date = FIRST_MONTH,
+    last_month: dt.date = LAST_MONTH,
+) -> DataFrame:
+    """Month-end MRR and accounts with positive MRR per (month, first-touch channel).
+
+    Accounts count when they are present in customers and have a touch; their
+    first touch is the earliest (ties: lowest touchpoint_id).  The channel is
+    attached to the month-end states, which are few per account, before they
+    are expanded over the months they cover.
+    """
+    first = first_touches(touchpoints).join(customers.select("customer_id"), "customer_id", "left_semi")
+    states = month_end_states(subscriptions).join(first.select("customer_id", "first_channel"), "customer_id")
+    covered = _covered_months(states, first_month, last_month, ["first_channel"])
+    return covered.groupBy("month", "first_channel").agg(
+        F.sum("mrr").cast("decimal(28,2)").alias("mrr"),
+        F.count_if(F.col("mrr") > 0).alias("active_accounts"),
+    )

@@ -62,6 +62,7 @@ KEY_COLUMNS = {
     "upsert_customer_ltv": 1,
     "load_input_tables": 1,
     "net_revenue_retention": 3,
+    "mrr_by_first_channel": 2,
 }
 
 
