@@ -21,6 +21,7 @@ from cohortwise.operators import (
     retention,
     revenue,
 )
+from cohortwise.functions import month_start
 from cohortwise.plans import churn_scoring, dashboard, loading
 from cohortwise.plans.storage import run_id
 from cohortwise.session import shared_dir
@@ -449,3 +450,15 @@ def mrr_by_first_channel(spark: SparkSession, base: str) -> DataFrame:
     return revenue.mrr_by_first_channel(
         _subscriptions(spark, base), _touches(spark, base), _customers(spark, base)
     )
+
+
+def churn_risk_calibration(spark: SparkSession, base: str) -> DataFrame:
+    standardized, model = _fitted(spark, base)
+    return churn_model.churn_risk_calibration(model, standardized)
+
+
+def attribution_by_signup_month(spark: SparkSession, base: str) -> DataFrame:
+    customers = _customers(spark, base).withColumn("signup_month", month_start("signup_date"))
+    return attribution.attribution_comparison(
+        _touches(spark, base), customers, _revenue(spark, base), by=["signup_month"]
+    )

@@ -317,3 +317,34 @@ def churn_risk_by_segment(customers: DataFrame, bands: DataFrame) -> DataFrame:
             F.count_if(F.col("risk_band") == "High").alias("high_risk_accounts"),
         )
     )
+
+
+def churn_risk_calibration(model: ChurnModel, standardized: DataFrame, bins: int = 10) -> DataFrame:
+    """Observed churn share of holdout accounts per band of predicted probability.
+
+    Probabilities are cut into ``bins`` equal-width bands ([0, 0.1), [0.1, 0.2), ...,
+    the last band closed at 1).  A calibrated model shows an observed churn
+    share close to the mean probability in every band.  Only bands holding a
+    holdout account are listed.
+    """
+    p = model.probability()
+    band = F.least(F.floor(p * bins), F.lit(bins - 1)).cast("int")
+    return (
+        standardized.where(F.col("is_test") == 1)
+        .select(band.alias("probability_bin"), p.alias("p"), F.col("is_churned").cast("double").alias("y"))
+        .groupBy("probability_bin")
+        .agg(
+            F.count(F.lit(1)).alias("accounts"),
+            F.avg("p").alias("mean_probability"),
+            F.avg("y").alias("observed_churn_rate"),
+        )
+        .select(
+            "probability_bin",
+            (F.col("probability_bin") / F.lit(float(bins))).alias("lower"),
+            ((F.col("probability_bin") + 1) / F.lit(float(bins))).alias("upper"),
+            "accounts",
+            "mean_probability",
+            "observed_churn_rate",
+        )
+        .orderBy("probability_bin")
+    )

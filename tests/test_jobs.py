@@ -92,3 +92,17 @@ def test_dashboard_refresh_publishes_the_three_results(spark, scratch):
         assert f"{scratch}/{view}" in published._jdf.queryExecution().executedPlan().toString()
         assert summary[view] == df.count() == published.count()
         assert published.exceptAll(df.select(published.columns)).count() == 0
+
+
+def test_calibration_by_hand(fitted):
+    standardized, model, pdf = fitted
+    test = pdf[pdf["is_test"] == 1].copy()
+    test["bin"] = np.minimum(np.floor(test["p"] * 10), 9).astype(int)
+    got = {r["probability_bin"]: r for r in cm.churn_risk_calibration(model, standardized).collect()}
+    assert set(got) == set(test["bin"])
+    for b, g in test.groupby("bin"):
+        r = got[b]
+        assert r["accounts"] == len(g)
+        assert r["mean_probability"] == pytest.approx(g["p"].mean())
+        assert r["observed_churn_rate"] == pytest.approx(g["is_churned"].mean())
+        assert r["lower"] == pytest.approx(b / 10) and r["upper"] == pytest.approx((b + 1) / 10)

@@ -63,6 +63,7 @@ KEY_COLUMNS = {
     "load_input_tables": 1,
     "net_revenue_retention": 3,
     "mrr_by_first_channel": 2,
+    "attribution_by_signup_month": 3,
 }
 
 
