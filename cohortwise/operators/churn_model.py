@@ -285,11 +285,15 @@ def risk_band_counts(bands: DataFrame) -> DataFrame:
 
 
 def value_at_risk(
-    customers: DataFrame, revenue: DataFrame, bands: DataFrame, min_ltv: float = 5000.0
+    customers: DataFrame,
+    revenue: DataFrame,
+    bands: DataFrame,
+    min_ltv: float = 5000.0,
+    band: str = "High",
 ) -> DataFrame:
-    """Lifetime revenue against risk; ``needs_outreach`` flags High-band accounts worth at least ``min_ltv``."""
+    """Lifetime revenue against risk; ``needs_outreach`` flags ``band`` accounts worth at least ``min_ltv``."""
     rev = account_revenue(revenue).select("customer_id", "total_revenue")
-    outreach = (F.col("risk_band") == "High") & (F.col("total_revenue") >= F.lit(min_ltv))
+    outreach = (F.col("risk_band") == band) & (F.col("total_revenue") >= F.lit(min_ltv))
     return (
         customers.select("customer_id", "plan_tier")
         .join(rev, "customer_id", "left")

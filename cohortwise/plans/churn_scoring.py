@@ -28,6 +28,36 @@ class ScoringReport:
     coefficients: dict[str, float]
 
 
+def write_risk_scores(
+    spark: SparkSession,
+    bands: DataFrame,
+    customers: DataFrame,
+    target: str,
+    as_of: dt.date | str = DEFAULT_AS_OF,
+) -> dict[str, int]:
+    """Replace the score table at ``target`` with ``bands`` stamped with ``as_of``; return band counts.
+
+    The rows are staged beside the target and checked there (unique,
+    non-null, known ``customer_id``).  Only when every check passes is the
+    target overwritten from the staged copy, so a failed check leaves the
+    previous table untouched.  The table keeps no history.
+    """
+    staged_path = f"{target.rstrip('/')}__staging_{run_id()}"
+    bands.select(
+        "customer_id", "churn_risk_score", "risk_band", as_date(as_of).alias("scored_date")
+    ).write.mode("overwrite").parquet(staged_path)
+    staged = spark.read.parquet(staged_path)
+    violations = {r["check"]: r["violations"] for r in check_scores(staged, customers).collect()}
+    if any(violations.values()):
+        raise ScoreCheckFailed(f"score table constraints violated: {violations}")
+    counts = {r["risk_band"]: r["customers"] for r in cm.risk_band_counts(staged).collect()}
+    staged.select([F.col(f.name).cast(f.dataType) for f in SCORE_SCHEMA.fields]).write.mode(
+        "overwrite"
+    ).parquet(target)
+    remove_own(spark, staged_path)
+    return counts
+
+
 def churn_risk_scoring(
     spark: SparkSession,
     customers: DataFrame,
@@ -52,19 +82,7 @@ def churn_risk_scoring(
     model = cm.fit_churn_model(standardized, scaler)
     acc = cm.churn_accuracy(model, standardized).first()
     bands = cm.risk_bands(cm.churn_scores(model, standardized))
-    staged_path = f"{target.rstrip('/')}__staging_{run_id()}"
-    bands.select(
-        "customer_id", "churn_risk_score", "risk_band", as_date(as_of).alias("scored_date")
-    ).write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    violations = {r["check"]: r["violations"] for r in check_scores(staged, customers).collect()}
-    if any(violations.values()):
-        raise ScoreCheckFailed(f"score table constraints violated: {violations}")
-    counts = {r["risk_band"]: r["customers"] for r in cm.risk_band_counts(staged).collect()}
-    staged.select([F.col(f.name).cast(f.dataType) for f in SCORE_SCHEMA.fields]).write.mode(
-        "overwrite"
-    ).parquet(target)
-    remove_own(spark, staged_path)
+    counts = write_risk_scores(spark, bands, customers, target, as_of)
     report = ScoringReport(
         accuracy=float(acc["accuracy"] or 0.0),
         test_accounts=int(acc["test_accounts"]),

@@ -105,3 +105,39 @@ def unique_payments(revenue: DataFrame, *columns: str) -> DataFrame:
 
 def unique_changes(subscriptions: DataFrame, *columns: str) -> DataFrame:
     return unique_rows(subscriptions, "subscriptions", *columns)
+
+
+def _typed(df: DataFrame, name: str) -> DataFrame:
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])
+
+
+def read_catalog_tables(spark: SparkSession, database: str | None = None) -> Tables:
+    """The five inputs from catalog tables or views named after them, cast to the declared types.
+
+    ``database`` qualifies the names; without it the session's current
+    database and its temporary views are searched.
+    """
+
+    def table(name: str) -> DataFrame:
+        return _typed(spark.table(f"{database}.{name}" if database else name), name)
+
+    return Tables(
+        customers=table("customers"),
+        subscriptions=table("subscriptions"),
+        touchpoints=table("marketing_touchpoints"),
+        revenue=table("revenue_events"),
+        prices=table("plan_prices"),
+    )
+
+
+def write_tables(tables: Tables, target: str, mode: str = "append") -> None:
+    """Write the five inputs as Parquet tables under ``target`` with the declared column types."""
+    parts = {
+        "customers": tables.customers,
+        "subscriptions": tables.subscriptions,
+        "marketing_touchpoints": tables.touchpoints,
+        "revenue_events": tables.revenue,
+        "plan_prices": tables.prices,
+    }
+    for name, df in parts.items():
+        _typed(df, name).write.mode(mode).parquet(table_path(target, name))
