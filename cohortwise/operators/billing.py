@@ -116,6 +116,46 @@ def billing_reconciliation(
     )
 
 
+LEDGER_STEP = "customer_id long, step int, event_type string, event_date date, mrr_amount decimal(18,2), plan_tier string"
+
+
+def _fold_levels(up: float, down: float):
+    """Running MRR levels over changes sorted by (customer_id, event_date, subscription_id).
+
+    Rows arrive in that order within a partition, so one account's state is a
+    single running level carried from row to row (and across Arrow batches);
+    no account's history is held in memory.
+    """
+
+    def run(batches):
+        import decimal
+
+        import pandas as pd
+
+        account, level, step = None, 0.0, 0
+        for pdf in batches:
+            steps, levels = [], []
+            for cid, price, kind in zip(pdf["customer_id"], pdf["monthly_price"], pdf["event_type"]):
+                if cid != account:
+                    account, level, step = cid, float(price), 0
+                level = float(int(level * (up if kind == "upgrade" else down) // 1))
+                step += 1
+                steps.append(step)
+                levels.append(decimal.Decimal(int(level)))
+            yield pd.DataFrame(
+                {
+                    "customer_id": pdf["customer_id"],
+                    "step": steps,
+                    "event_type": pdf["event_type"],
+                    "event_date": pdf["event_date"],
+                    "mrr_amount": levels,
+                    "plan_tier": pdf["plan_tier"],
+                }
+            )
+
+    return run
+
+
 def subscription_ledger(
     customers: DataFrame,
     subscriptions: DataFrame,
@@ -131,73 +171,48 @@ def subscription_ledger(
     previous level times ``up`` or ``down`` in double precision, truncated.  A
     recorded churn adds a final 'cancellation' at 0.
 
-    Truncating at every step makes this an ordered fold, so each account's
-    changes are gathered into one sorted array (a plan-change history of a
-    few entries a year) and folded with ``aggregate``; the fold runs in the
-    JVM inside generated code.
+    Truncating at every step makes this an ordered fold.  Changes are
+    partitioned by account and sorted within partitions, and the fold runs as
+    a running level over that sorted stream, so memory stays constant however
+    long an account's history is.  Step 0 and the cancellation come straight
+    from the accounts and a per-account change count.
     """
     accounts = _priced_accounts(customers, prices, as_of, cap_at_as_of=False)
     changes = (
         unique_changes(subscriptions, "customer_id", "event_type", "event_date")
         .where(F.col("event_type").isin("upgrade", "downgrade"))
-        .join(accounts.select("customer_id", "signup_date", "end_date"), "customer_id")
-        .where((F.col("event_date") >= F.col("signup_date")) & (F.col("event_date") < F.col("end_date")))
-        .groupBy("customer_id")
-        .agg(
-            F.sort_array(
-                F.collect_list(F.struct("event_date", "subscription_id", "event_type"))
-            ).alias("changes")
+        .join(
+            accounts.select("customer_id", "signup_date", "end_date", "monthly_price", "plan_tier"),
+            "customer_id",
         )
+        .where((F.col("event_date") >= F.col("signup_date")) & (F.col("event_date") < F.col("end_date")))
     )
-    rows = accounts.join(changes, "customer_id", "left").withColumn(
-        "changes", F.coalesce(F.col("changes"), F.array().cast(changes.schema["changes"].dataType))
-    )
-
-    def factor(x):
-        return F.when(x["event_type"] == "upgrade", F.lit(up)).otherwise(F.lit(down))
-
-    levels = F.aggregate(
-        "changes",
-        F.array(F.col("monthly_price").cast("double")),
-        lambda acc, x: F.concat(
-            acc, F.array(F.floor(F.element_at(acc, -1) * factor(x)).cast("double"))
-        ),
+    ordered = changes.repartition("customer_id").sortWithinPartitions(
+        "customer_id", "event_date", "subscription_id"
     )
-    rows = rows.withColumn("levels", levels)
+    folded = ordered.select(
+        "customer_id", "monthly_price", "event_type", "event_date", "plan_tier"
+    ).mapInPandas(_fold_levels(up, down), LEDGER_STEP)
+    counts = changes.groupBy("customer_id").agg(F.count(F.lit(1)).alias("changes"))
     money = "decimal(18,2)"
-    start = F.array(
-        F.struct(
-            F.lit(0).alias("step"),
-            F.lit("new").alias("event_type"),
-            F.col("signup_date").alias("event_date"),
-            F.col("monthly_price").cast(money).alias("mrr_amount"),
-        )
-    )
-    steps = F.transform(
-        "changes",
-        lambda x, i: F.struct(
-            (i + 1).alias("step"),
-            x["event_type"].alias("event_type"),
-            x["event_date"].alias("event_date"),
-            F.element_at(F.col("levels"), i + 2).cast(money).alias("mrr_amount"),
-        ),
-    )
-    cancel = F.when(
-        recorded_churn_date().isNotNull(),
-        F.array(
-            F.struct(
-                (F.size("changes") + 1).alias("step"),
-                F.lit("cancellation").alias("event_type"),
-                F.col("churn_date").alias("event_date"),
-                F.lit(0).cast(money).alias("mrr_amount"),
-            )
-        ),
-    ).otherwise(F.array().cast("array<struct<step:int,event_type:string,event_date:date,mrr_amount:decimal(18,2)>>"))
-    return rows.select("customer_id", "plan_tier", F.inline(F.concat(start, steps, cancel))).select(
+    start = accounts.select(
         "customer_id",
-        F.col("step").cast("int").alias("step"),
-        "event_type",
-        "event_date",
-        "mrr_amount",
+        F.lit(0).alias("step"),
+        F.lit("new").alias("event_type"),
+        F.col("signup_date").alias("event_date"),
+        F.col("monthly_price").cast(money).alias("mrr_amount"),
         "plan_tier",
     )
+    cancel = (
+        accounts.where(recorded_churn_date().isNotNull())
+        .join(counts, "customer_id", "left")
+        .select(
+            "customer_id",
+            (F.coalesce("changes", F.lit(0)) + 1).cast("int").alias("step"),
+            F.lit("cancellation").alias("event_type"),
+            F.col("churn_date").alias("event_date"),
+            F.lit(0).cast(money).alias("mrr_amount"),
+            "plan_tier",
+        )
+    )
+    return start.unionByName(folded).unionByName(cancel)
