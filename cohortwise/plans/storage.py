@@ -26,6 +26,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def path_is_file(spark: SparkSession, path: str) -> bool:
+    fs, p = _fs(spark, path)
+    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created earlier in the same run."""
     fs, p = _fs(spark, path)

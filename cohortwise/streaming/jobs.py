@@ -20,11 +20,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pyspark.sql.types import DateType, DecimalType, LongType, StringType, StructField, StructType
+
 from cohortwise.sources.schemas import MARKETING_TOUCHPOINTS, REVENUE_EVENTS, SUBSCRIPTIONS
 from cohortwise.streaming.runner import read_batches, read_stream, run_to_end, use_rocksdb_state, write_batch
 
 LATE_AFTER = "INTERVAL 30 DAYS"
 
+#: Per-batch partial rows of the daily revenue stream.
+REVENUE_PARTIAL = StructType(
+    [
+        StructField("event_date", DateType()),
+        StructField("event_type", StringType()),
+        StructField("customer_id", LongType()),
+        StructField("amount", DecimalType(28, 2)),
+        StructField("events", LongType()),
+    ]
+)
+
+#: Per-batch partial rows of the daily channel spend stream.
+SPEND_PARTIAL = StructType(
+    [
+        StructField("touchpoint_date", DateType()),
+        StructField("channel", StringType()),
+        StructField("touches", LongType()),
+        StructField("spend", DecimalType(28, 2)),
+    ]
+)
+
 
 def _late(day_col: str) -> F.Column:
     return F.col("ingested_at") > F.to_timestamp(F.col(day_col)) + F.expr(LATE_AFTER)
@@ -97,10 +120,7 @@ def run_daily_revenue(
 
 
 def daily_revenue_result(spark: SparkSession, work_dir: str) -> DataFrame:
-    schema = "event_date date, event_type string, customer_id long, amount decimal(28,2), events long"
-    from pyspark.sql.types import _parse_datatype_string
-
-    partials = read_batches(spark, f"{work_dir.rstrip('/')}/partials", _parse_datatype_string(schema))
+    partials = read_batches(spark, f"{work_dir.rstrip('/')}/partials", REVENUE_PARTIAL)
     return partials.groupBy("event_date", "event_type").agg(
         F.sum("amount").cast("decimal(28,2)").alias("amount"),
         F.sum("events").cast("long").alias("events"),
@@ -136,10 +156,7 @@ def run_channel_spend_daily(
 
 
 def channel_spend_daily_result(spark: SparkSession, work_dir: str) -> DataFrame:
-    from pyspark.sql.types import _parse_datatype_string
-
-    schema = _parse_datatype_string("touchpoint_date date, channel string, touches long, spend decimal(28,2)")
-    partials = read_batches(spark, f"{work_dir.rstrip('/')}/partials", schema)
+    partials = read_batches(spark, f"{work_dir.rstrip('/')}/partials", SPEND_PARTIAL)
     return partials.groupBy("touchpoint_date", "channel").agg(
         F.sum("touches").cast("long").alias("touches"),
         F.sum("spend").cast("decimal(28,2)").alias("spend"),

@@ -15,7 +15,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
+
+from cohortwise.plans.storage import exists, path_is_file
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -28,10 +30,7 @@ def use_rocksdb_state(spark: SparkSession) -> None:
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
+    return path_is_file(spark, path)
 
 
 def read_stream(
@@ -77,8 +76,6 @@ def run_to_end(
 
 def read_batches(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """All batch outputs under ``path`` (with their ``batch_id``), empty before the first batch."""
-    from cohortwise.plans.storage import exists
-
     if not exists(spark, path):
-        return spark.createDataFrame([], schema.add("batch_id", "long"))
+        return spark.createDataFrame([], StructType([*schema.fields, StructField("batch_id", LongType())]))
     return spark.read.parquet(path)

@@ -7,7 +7,6 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
-from pyspark.sql import functions as F
 
 from cohortwise.operators import attribution, billing, churn_model, economics, retention
 from cohortwise.sources.schemas import CUSTOMERS, MARKETING_TOUCHPOINTS, PLAN_PRICES, REVENUE_EVENTS, SUBSCRIPTIONS
