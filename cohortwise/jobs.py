@@ -23,7 +23,7 @@ from cohortwise.operators import (
 )
 from cohortwise.functions import month_start
 from cohortwise.plans import churn_scoring, dashboard, loading
-from cohortwise.plans.storage import run_id
+from cohortwise.plans.storage import fingerprint, run_id
 from cohortwise.session import shared_dir
 from cohortwise.sources import Tables, read_table, read_tables
 from cohortwise.sources.tables import table_path
@@ -282,6 +282,14 @@ def split_customers(spark: SparkSession, base: str) -> DataFrame:
     return churn_model.split_customers(_customers(spark, base))
 
 
+_FITS: dict[tuple, tuple] = {}
+
+
+def _inputs_stamp(spark: SparkSession, base: str) -> tuple:
+    tables = ("customers", "subscriptions", "revenue_events")
+    return (spark.sparkContext.applicationId, base, *[fingerprint(spark, table_path(base, t)) for t in tables])
+
+
 def _scaled(spark: SparkSession, base: str):
     # The feature table feeds the statistics, the fit and the scores; it is
     # written once to the shared checkpoint folder instead of being derived
@@ -297,8 +305,18 @@ def standardize_features(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _fitted(spark: SparkSession, base: str):
-    standardized, scaler = _scaled(spark, base)
-    return standardized, churn_model.fit_churn_model(standardized, scaler)
+    """Standardised features and the fitted model, fitted once per session and input files.
+
+    The fit is a deterministic function of the three input tables, so results
+    that need it within one session share it; any change to the files (or a
+    new session) fits again.
+    """
+    stamp = _inputs_stamp(spark, base)
+    if stamp not in _FITS:
+        standardized, scaler = _scaled(spark, base)
+        _FITS.clear()
+        _FITS[stamp] = (standardized, churn_model.fit_churn_model(standardized, scaler))
+    return _FITS[stamp]
 
 
 def churn_model_coefficients(spark: SparkSession, base: str) -> DataFrame:

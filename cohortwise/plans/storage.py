@@ -31,6 +31,19 @@ def path_is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
+def fingerprint(spark: SparkSession, path: str) -> tuple:
+    """(path, length, modification time) of every file below ``path``: changes when the data does."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return (path,)
+    files = fs.listFiles(p, True)
+    out = []
+    while files.hasNext():
+        status = files.next()
+        out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
+    return tuple(sorted(out))
+
+
 def remove_own(spark: SparkSession, path: str) -> None:
     """Delete a folder this job created earlier in the same run."""
     fs, p = _fs(spark, path)
