@@ -10,7 +10,7 @@ from cohortwise.oracles import oracle_sql
 from cohortwise.plans import loading
 from cohortwise.sources import read_table
 from cohortwise.streaming import jobs as streams
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, duck_for
 from tests.conftest import data_dir
 
 SQL = oracle_sql()
@@ -120,3 +120,36 @@ def test_incremental_load_after_a_stop_before_commit(spark, scratch):
         loading.incremental_revenue_load(spark, source, scratch, cutoff)
     out = spark.read.parquet(f"{scratch}/revenue_events")
     assert_matches_sql(out, SQL["incremental_revenue_load"], base, key_len=1)
+
+
+def test_set_aside_rows_are_exactly_the_late_and_unusable_ones(spark, scratch):
+    base = data_dir("odd")
+    con = duck_for(base)
+    work = os.path.join(scratch, "revenue")
+    streams.run_daily_revenue(spark, f"{base}/revenue_events.parquet", work)
+    late = spark.read.parquet(f"{work}/late_rows").select("event_id")
+    expected_late = {
+        r[0]
+        for r in con.execute(
+            "SELECT DISTINCT event_id FROM revenue_events "
+            "WHERE ingested_at > CAST(event_date AS TIMESTAMP) + INTERVAL 30 DAY"
+        ).fetchall()
+    }
+    got_late = [r[0] for r in late.collect()]
+    assert len(got_late) == len(set(got_late)) and set(got_late) == expected_late
+
+    work = os.path.join(scratch, "touches")
+    streams.run_touchpoint_ingest(spark, f"{base}/marketing_touchpoints.parquet", work)
+    quarantine = {(r["touchpoint_id"], r["failed_rule"]) for r in spark.read.parquet(f"{work}/quarantine").collect()}
+    expected = set(
+        con.execute(
+            """
+            SELECT DISTINCT touchpoint_id,
+                   CASE WHEN customer_id IS NULL THEN 'null_customer_id'
+                        WHEN channel IS NULL THEN 'null_channel' ELSE 'null_cost' END
+            FROM marketing_touchpoints
+            WHERE customer_id IS NULL OR channel IS NULL OR cost IS NULL
+            """
+        ).fetchall()
+    )
+    assert quarantine == expected
