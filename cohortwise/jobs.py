@@ -480,3 +480,7 @@ def attribution_by_signup_month(spark: SparkSession, base: str) -> DataFrame:
     return attribution.attribution_comparison(
         _touches(spark, base), customers, _revenue(spark, base), by=["signup_month"]
     )
+
+
+def dunning_candidates(spark: SparkSession, base: str) -> DataFrame:
+    return billing.dunning_candidates(_customers(spark, base), _prices(spark, base), _revenue(spark, base))

@@ -216,3 +216,54 @@ def subscription_ledger(
         )
     )
     return start.unionByName(folded).unionByName(cancel)
+
+
+def dunning_candidates(
+    customers: DataFrame,
+    prices: DataFrame,
+    revenue: DataFrame,
+    as_of: dt.date | str = DEFAULT_AS_OF,
+    lookback_days: int = 60,
+    grace_days: int = 3,
+    every_days: int = 30,
+) -> DataFrame:
+    """Billed accounts with expected charges in the last ``lookback_days`` that no payment settled.
+
+    Expected charges are those of ``billing_schedule`` dated on or after
+    ``as_of - lookback_days``.  A charge is settled by a 'payment' event of the
+    account dated from the charge day to ``grace_days`` later.  One row per
+    account with at least one unsettled charge: how many, their list-price
+    total, and the account's latest payment date (any date).
+
+    The match is an equi-join on the account with a date-range condition, run
+    as a left anti join; both sides are first cut to the look-back window, so
+    each account meets only a handful of charges and payments.
+    """
+    start = F.date_sub(as_date(as_of), lookback_days)
+    charges = billing_schedule(customers, prices, as_of, every_days).where(F.col("event_date") >= start)
+    payments = unique_payments(revenue, "customer_id", "event_date", "event_type").where(
+        F.col("event_type") == "payment"
+    )
+    recent = payments.where(F.col("event_date") >= start).select(
+        "customer_id", F.col("event_date").alias("paid_on")
+    )
+    c, p = charges.alias("c"), recent.alias("p")
+    settled = (
+        (F.col("c.customer_id") == F.col("p.customer_id"))
+        & (F.col("p.paid_on") >= F.col("c.event_date"))
+        & (F.col("p.paid_on") <= F.date_add(F.col("c.event_date"), grace_days))
+    )
+    missed = (
+        c.join(p, settled, "left_anti")
+        .groupBy("customer_id")
+        .agg(
+            F.count(F.lit(1)).alias("missed_charges"),
+            F.sum("amount").cast("decimal(28,2)").alias("missed_amount"),
+        )
+    )
+    last_paid = payments.groupBy("customer_id").agg(F.max("event_date").alias("last_payment_date"))
+    return (
+        missed.join(customers.select("customer_id", "plan_tier"), "customer_id")
+        .join(last_paid, "customer_id", "left")
+        .select("customer_id", "plan_tier", "missed_charges", "missed_amount", "last_payment_date")
+    )

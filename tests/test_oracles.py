@@ -64,6 +64,7 @@ KEY_COLUMNS = {
     "net_revenue_retention": 3,
     "mrr_by_first_channel": 2,
     "attribution_by_signup_month": 3,
+    "dunning_candidates": 1,
 }
 
 
