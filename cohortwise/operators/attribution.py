@@ -23,14 +23,16 @@ all round to 0.0 then has null weights and gives no time-decay credit.
 
 Plan shape.  Raw touches are de-duplicated by key and reduced to one row per
 (account, channel, day) with a touch count and the lowest and highest id
-(``accounts.touch_cells``); the per-account count and first and last touch
-are then aggregated from those cells.  Every step is a map-side combined
+(``accounts.touch_cells``); each account's touch count and first and last
+touch are aggregated from those cells.  Every step is a map-side combined
 aggregate, so an account with millions of touches becomes at most
-channels x days rows before any join, and raw touches are shuffled once.  Paying accounts are joined to their revenue (and tier), the day rows
-join that per-account table on ``customer_id``, and the account-level decay sum
-is a window over the day rows of one account, which are bounded by the
-calendar rather than by the journey length.  Each model then needs one small
-aggregation by channel (and tier).
+channels x days rows before any join, and raw touches are shuffled once.
+Paying accounts are joined to their revenue (and tier), the cells join that
+per-account table on ``customer_id``, and each cell gets its weight under all
+four models at once; the account-level decay sum is a window over the
+account's cells, bounded by the calendar rather than by the journey length.
+One aggregation by channel (and tier) then yields every model, and a
+``stack`` turns it into long form.
 """
 
 from __future__ import annotations
