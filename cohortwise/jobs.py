@@ -5,12 +5,18 @@
 ``revenue_events.parquet``, ``plan_prices.parquet``).  Each function reads what
 it needs with the declared schemas and returns a lazy DataFrame; nothing runs
 until the caller acts on it.  The evaluation date is 2024-06-30 throughout.
+
+Jobs that write (the loads, the scoring run, the dashboard refresh and the
+streams) run when called, each in a fresh folder below the session's
+``spark.checkpoint.dir``, and return a DataFrame over what they wrote.  The
+churn results of one session share one model fit.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cohortwise.functions import month_start
 from cohortwise.operators import (
     attribution,
     billing,
@@ -21,7 +27,6 @@ from cohortwise.operators import (
     retention,
     revenue,
 )
-from cohortwise.functions import month_start
 from cohortwise.plans import churn_scoring, dashboard, loading
 from cohortwise.plans.storage import fingerprint, run_id
 from cohortwise.session import shared_dir
@@ -38,6 +43,18 @@ def _touches(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "marketing_touchpoints")
 
 
+def _revenue(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "revenue_events")
+
+
+def _subscriptions(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "subscriptions")
+
+
+def _prices(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "plan_prices")
+
+
 # ---------------------------------------------------------------- retention
 
 
@@ -82,18 +99,6 @@ def tier_slice_retention(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- economics
 
 
-def _revenue(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "revenue_events")
-
-
-def _subscriptions(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "subscriptions")
-
-
-def _prices(spark: SparkSession, base: str) -> DataFrame:
-    return read_table(spark, base, "plan_prices")
-
-
 def cac_by_month(spark: SparkSession, base: str) -> DataFrame:
     return economics.cac_by_month(_touches(spark, base), _customers(spark, base))
 
