@@ -40,7 +40,7 @@ def test_ratio_is_null_on_zero_or_null_denominators(spark):
 
 
 def test_whole_count_survives_sums_just_below_one(spark):
-    df = spark.createDataFrame([(1.0 / 7,)] * 7 + [(0.1,)] * 0, "w double")
+    df = spark.createDataFrame([(1.0 / 7,)] * 7, "w double")
     total = df.agg(F.sum("w").alias("s"))
     assert total.select(whole_count(F.col("s"))).first()[0] == 1
     assert spark.range(1).select(whole_count(F.lit(0.9999))).first()[0] == 0
