@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,12 +34,17 @@ def refresh_dashboard_views(
             tables.touchpoints, tables.customers, tables.revenue
         ),
     }
-    summary = None
-    for name, df in results.items():
+    def publish(name: str) -> DataFrame:
         path = f"{target.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        published = spark.read.parquet(path)
-        published.createOrReplaceTempView(name)
-        part = published.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("view_name"), "rows")
+        results[name].write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    # The three writes are independent jobs; separate threads let them run side by side.
+    with ThreadPoolExecutor(max_workers=len(results)) as pool:
+        published = dict(zip(results, pool.map(publish, results)))
+    summary = None
+    for name, df in published.items():
+        df.createOrReplaceTempView(name)
+        part = df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("view_name"), "rows")
         summary = part if summary is None else summary.unionByName(part)
     return summary

@@ -10,6 +10,7 @@ after the data they describe.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -93,7 +94,10 @@ def load_input_tables(spark: SparkSession, source_dir: str, target: str) -> Data
         df = spark.read.parquet(table_path(source_dir, table))
         check_schema(df, table)
         sources[table] = df.select(*[f.name for f in SCHEMAS[table].fields])
-    rows = [load_table(spark, df, table, target) for table, df in sources.items()]
+    # The five loads are independent jobs; submitting them from separate threads
+    # lets the scheduler run them side by side.
+    with ThreadPoolExecutor(max_workers=len(sources)) as pool:
+        rows = list(pool.map(lambda item: load_table(spark, item[1], item[0], target), sources.items()))
     return spark.createDataFrame(
         [(r.table_name, r.rows_read, r.repeats_dropped, r.rows_quarantined, r.rows_loaded) for r in rows],
         "table_name string, rows_read long, repeats_dropped long, rows_quarantined long, rows_loaded long",
