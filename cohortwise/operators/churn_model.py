@@ -268,13 +268,23 @@ def churn_scores(model: ChurnModel, standardized: DataFrame) -> DataFrame:
     )
 
 
-def risk_band(score: Column, edges: tuple[int, int] = BAND_EDGES) -> Column:
-    """'Low' up to edges[0] (0 included), 'Medium' up to edges[1], else 'High'."""
-    return F.when(score <= edges[0], BANDS[0]).when(score <= edges[1], BANDS[1]).otherwise(BANDS[2])
+def risk_band(score: Column, edges: tuple[int, int] = BAND_EDGES, include_lowest: bool = True) -> Column:
+    """'Low' up to edges[0], 'Medium' up to edges[1], else 'High'; bins are closed on the right.
 
+    With ``include_lowest`` a score of 0 is 'Low'; without it the lowest bin is
+    open at 0 as well, so a score of 0 gets no band (null).
+    """
+    low = score <= edges[0] if include_lowest else (score > 0) & (score <= edges[0])
+    return F.when(low, BANDS[0]).when((score > edges[0]) & (score <= edges[1]), BANDS[1]).when(
+        score > edges[1], BANDS[2]
+    )
 
-def risk_bands(scores: DataFrame, edges: tuple[int, int] = BAND_EDGES) -> DataFrame:
-    return scores.select("customer_id", "churn_risk_score", risk_band(F.col("churn_risk_score"), edges).alias("risk_band"))
+
+def risk_bands(
+    scores: DataFrame, edges: tuple[int, int] = BAND_EDGES, include_lowest: bool = True
+) -> DataFrame:
+    band = risk_band(F.col("churn_risk_score"), edges, include_lowest)
+    return scores.select("customer_id", "churn_risk_score", band.alias("risk_band"))
 
 
 def risk_band_counts(bands: DataFrame) -> DataFrame:

@@ -147,15 +147,17 @@ def _touch_weighted_ltv() -> F.Column:
     )
 
 
-def channel_ltv(touchpoints: DataFrame, customers: DataFrame, revenue: DataFrame) -> DataFrame:
-    """Touch-weighted mean lifetime revenue of paying, known accounts per channel."""
+def channel_ltv(
+    touchpoints: DataFrame, customers: DataFrame, revenue: DataFrame, by: Sequence[str] = ()
+) -> DataFrame:
+    """Touch-weighted mean lifetime revenue of paying, known accounts per channel (and ``by``)."""
     paying = account_revenue(revenue).select("customer_id", "total_revenue").join(
-        customers.select("customer_id"), "customer_id", "left_semi"
+        customers.select("customer_id", *by), "customer_id"
     )
     return (
         account_channel_touches(touchpoints)
         .join(paying, "customer_id")
-        .groupBy("channel")
+        .groupBy("channel", *by)
         .agg(_touch_weighted_ltv().alias("avg_ltv"))
     )
 

@@ -126,3 +126,9 @@ def test_value_at_risk_flags(spark):
     )
     out = {r["customer_id"]: r["needs_outreach"] for r in cm.value_at_risk(customers, revenue, bands).collect()}
     assert out == {1: True, 2: False, 3: False}
+
+
+def test_open_lowest_bin_leaves_zero_without_band(spark):
+    scores = spark.createDataFrame([(1, 0), (2, 1), (3, 61)], "customer_id long, churn_risk_score int")
+    got = {r["customer_id"]: r["risk_band"] for r in cm.risk_bands(scores, include_lowest=False).collect()}
+    assert got == {1: None, 2: "Low", 3: "High"}

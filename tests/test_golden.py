@@ -230,3 +230,11 @@ def test_ledger_downgrade_truncates_in_double(spark):
     subs = frame(spark, SUBSCRIPTIONS, [(7, 1, "downgrade", D(2024, 2, 1), None, "Starter")])
     rows = billing.subscription_ledger(customers, subs, prices).orderBy("step").collect()
     assert [(r["step"], r["event_type"], float(r["mrr_amount"])) for r in rows] == [(0, "new", 90.0), (1, "downgrade", 62.0)]
+
+
+def test_channel_ltv_by_tier_is_touch_weighted(six):
+    customers, touches, revenue, _, _ = six
+    got = {(r["channel"], r["plan_tier"]): r["avg_ltv"] for r in economics.channel_ltv(touches, customers, revenue, by=["plan_tier"]).collect()}
+    assert got[("Search", "Starter")] == pytest.approx(95)
+    assert got[("Social", "Starter")] == pytest.approx(70)
+    assert ("Social", "Enterprise") not in got
