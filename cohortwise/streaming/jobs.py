@@ -50,7 +50,9 @@ SPEND_PARTIAL = StructType(
 
 
 def _late(day_col: str) -> F.Column:
-    return F.col("ingested_at") > F.to_timestamp(F.col(day_col)) + F.expr(LATE_AFTER)
+    """Arrived more than 30 days after midnight UTC of the row's day, whatever the session time zone."""
+    midnight_utc = F.timestamp_seconds(F.unix_date(F.col(day_col)).cast("long") * 86400)
+    return F.col("ingested_at") > midnight_utc + F.expr(LATE_AFTER)
 
 
 def _dirs(work_dir: str) -> tuple[str, str]:

@@ -132,7 +132,7 @@ def test_set_aside_rows_are_exactly_the_late_and_unusable_ones(spark, scratch):
         r[0]
         for r in con.execute(
             "SELECT DISTINCT event_id FROM revenue_events "
-            "WHERE ingested_at > CAST(event_date AS TIMESTAMP) + INTERVAL 30 DAY"
+            "WHERE ingested_at > timezone('UTC', CAST(event_date AS TIMESTAMP)) + INTERVAL 30 DAY"
         ).fetchall()
     }
     got_late = [r[0] for r in late.collect()]
