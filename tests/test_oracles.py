@@ -65,6 +65,7 @@ KEY_COLUMNS = {
     "mrr_by_first_channel": 2,
     "attribution_by_signup_month": 3,
     "dunning_candidates": 1,
+    "refresh_dashboard_views": 1,
 }
 
 
