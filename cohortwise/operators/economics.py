@@ -114,9 +114,17 @@ def ltv_by_tier(
         .agg(
             F.count(F.lit(1)).alias("customer_count"),
             ratio(F.sum("total_revenue"), F.count("total_revenue")).alias("avg_ltv"),
-            (F.sum("months_active").cast("long") / F.count(F.lit(1))).cast("long").alias("avg_lifetime_months"),
+            F.sum("months_active").cast("long").alias("months_sum"),
             F.avg(monthly).alias("avg_monthly_value"),
         )
+        .select(
+            "plan_tier",
+            "customer_count",
+            "avg_ltv",
+            # Integral division of the exact sum truncates toward zero.
+            F.expr("months_sum div customer_count").alias("avg_lifetime_months"),
+            "avg_monthly_value",
+        )
         .orderBy(F.desc("avg_ltv"))
     )
 
