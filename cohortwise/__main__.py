@@ -41,7 +41,8 @@ def main(argv: list[str] | None = None) -> int:
     results = published()
     if args.command == "list":
         for name in sorted(results):
-            print(name)
+            doc = (results[name].__doc__ or "").strip().splitlines()
+            print(f"{name:36s} {doc[0] if doc else ''}")
         return 0
     if args.name not in results:
         parser.error(f"unknown result {args.name!r}; see 'list'")

@@ -59,6 +59,7 @@ def _prices(spark: SparkSession, base: str) -> DataFrame:
 
 
 def customer_lifetimes(spark: SparkSession, base: str) -> DataFrame:
+    """Signup cohort month and calendar months active of every account."""
     return retention.customer_lifetimes(_customers(spark, base))
 
 
@@ -69,30 +70,37 @@ def _published(df: DataFrame, view: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Retention curve, ages 0-18, per signup cohort and tier; published as vw_cohort_retention."""
     return _published(retention.cohort_retention(_customers(spark, base)), "vw_cohort_retention")
 
 
 def retention_milestones(spark: SparkSession, base: str) -> DataFrame:
+    """Percent of each cohort and tier still active after 1, 3, 6 and 12 months."""
     return retention.retention_milestones(_customers(spark, base))
 
 
 def churn_acceleration(spark: SparkSession, base: str) -> DataFrame:
+    """Churned accounts per month and tier, and the change from the tier's previous churn month."""
     return retention.churn_acceleration(_customers(spark, base))
 
 
 def retention_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Retention heatmap over all tiers: one row per cohort, one column per age."""
     return retention.retention_matrix(_customers(spark, base))
 
 
 def monthly_churn_rate(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts lost in each month over accounts active at its start, per tier."""
     return retention.monthly_churn_rate(_customers(spark, base))
 
 
 def retention_by_first_channel(spark: SparkSession, base: str) -> DataFrame:
+    """Retention milestones grouped by the channel of the first touch."""
     return retention.retention_by_first_channel(_customers(spark, base), _touches(spark, base))
 
 
 def tier_slice_retention(spark: SparkSession, base: str) -> DataFrame:
+    """The first ten Enterprise cohort-retention rows, as the dashboard slicer shows them."""
     return retention.tier_slice_retention(_customers(spark, base))
 
 
@@ -100,53 +108,64 @@ def tier_slice_retention(spark: SparkSession, base: str) -> DataFrame:
 
 
 def cac_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Acquisition cost per channel and signup month of the touched accounts."""
     return economics.cac_by_month(_touches(spark, base), _customers(spark, base))
 
 
 def approx_cac_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """Acquisition cost per channel and signup month with a sketch count of accounts."""
     return economics.approx_cac_by_month(_touches(spark, base), _customers(spark, base))
 
 
 def customer_ltv(spark: SparkSession, base: str) -> DataFrame:
+    """Realised revenue, payment count and months active per account."""
     return economics.customer_ltv(_customers(spark, base), _revenue(spark, base))
 
 
 def ltv_by_tier(spark: SparkSession, base: str) -> DataFrame:
+    """Average lifetime value, lifetime months and monthly value per tier."""
     return economics.ltv_by_tier(_customers(spark, base), _revenue(spark, base))
 
 
 def channel_cac(spark: SparkSession, base: str) -> DataFrame:
+    """All-time acquisition cost per channel over every touch."""
     return economics.channel_cac(_touches(spark, base))
 
 
 def channel_cac_by_tier(spark: SparkSession, base: str) -> DataFrame:
+    """All-time acquisition cost per channel and tier of known accounts."""
     return economics.channel_cac(_touches(spark, base), _customers(spark, base), by=["plan_tier"])
 
 
 def channel_ltv(spark: SparkSession, base: str) -> DataFrame:
+    """Touch-weighted mean lifetime revenue of paying accounts per channel."""
     return economics.channel_ltv(
         _touches(spark, base), _customers(spark, base), _revenue(spark, base)
     )
 
 
 def unit_economics(spark: SparkSession, base: str) -> DataFrame:
+    """Spend, CAC, LTV, ratio and health per channel and tier; published as vw_unit_economics."""
     df = economics.unit_economics(_touches(spark, base), _customers(spark, base), _revenue(spark, base))
     return _published(df, "vw_unit_economics")
 
 
 def unit_economics_by_channel(spark: SparkSession, base: str) -> DataFrame:
+    """Spend, CAC, LTV, ratio and health per channel over all tiers."""
     return economics.unit_economics(
         _touches(spark, base), _customers(spark, base), _revenue(spark, base), by=()
     )
 
 
 def channel_profitability(spark: SparkSession, base: str) -> DataFrame:
+    """CAC beside LTV per channel, best ratio first."""
     return economics.channel_profitability(
         _touches(spark, base), _customers(spark, base), _revenue(spark, base)
     )
 
 
 def payback_by_channel(spark: SparkSession, base: str) -> DataFrame:
+    """Months of average monthly revenue needed to repay each channel's CAC."""
     return economics.payback_by_channel(
         _touches(spark, base), _customers(spark, base), _revenue(spark, base)
     )
@@ -156,28 +175,33 @@ def payback_by_channel(spark: SparkSession, base: str) -> DataFrame:
 
 
 def single_touch_attribution(spark: SparkSession, base: str) -> DataFrame:
+    """First-touch and last-touch revenue credit per channel."""
     return attribution.single_touch_attribution(
         _touches(spark, base), _customers(spark, base), _revenue(spark, base)
     )
 
 
 def linear_attribution(spark: SparkSession, base: str) -> DataFrame:
+    """Equal credit to every touch of a paying account, per channel."""
     return attribution.linear_attribution(_touches(spark, base), _revenue(spark, base))
 
 
 def time_decay_attribution(spark: SparkSession, base: str) -> DataFrame:
+    """Seven-day half-life decay credit per channel."""
     return attribution.time_decay_attribution(
         _touches(spark, base), _customers(spark, base), _revenue(spark, base)
     )
 
 
 def time_decay_attribution_rounded(spark: SparkSession, base: str) -> DataFrame:
+    """Decay credit with raw weights rounded to one decimal first."""
     return attribution.time_decay_attribution(
         _touches(spark, base), _customers(spark, base), _revenue(spark, base), weight_scale=1
     )
 
 
 def attribution_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """Four models per channel and tier; published as vw_attribution_comparison."""
     df = attribution.attribution_comparison(
         _touches(spark, base), _customers(spark, base), _revenue(spark, base)
     )
@@ -185,18 +209,21 @@ def attribution_comparison(spark: SparkSession, base: str) -> DataFrame:
 
 
 def attribution_comparison_by_channel(spark: SparkSession, base: str) -> DataFrame:
+    """Four models per channel over all tiers."""
     return attribution.attribution_comparison(
         _touches(spark, base), _customers(spark, base), _revenue(spark, base), by=()
     )
 
 
 def attribution_comparison_rounded(spark: SparkSession, base: str) -> DataFrame:
+    """Four models per channel and tier with rounded decay weights."""
     return attribution.attribution_comparison(
         _touches(spark, base), _customers(spark, base), _revenue(spark, base), weight_scale=1
     )
 
 
 def attribution_matrix(spark: SparkSession, base: str) -> DataFrame:
+    """Attributed revenue per channel, one column per model."""
     return attribution.attribution_matrix(attribution_comparison_by_channel(spark, base))
 
 
@@ -204,22 +231,27 @@ def attribution_matrix(spark: SparkSession, base: str) -> DataFrame:
 
 
 def flag_conversion_touch(spark: SparkSession, base: str) -> DataFrame:
+    """Recomputed conversion flag: each account's latest touch."""
     return journeys.flag_conversion_touch(_touches(spark, base))
 
 
 def conversion_lag_by_first_channel(spark: SparkSession, base: str) -> DataFrame:
+    """Days from first touch to signup, by first-touch channel."""
     return journeys.conversion_lag_by_first_channel(_touches(spark, base), _customers(spark, base))
 
 
 def daily_channel_spend(spark: SparkSession, base: str) -> DataFrame:
+    """Daily spend, touches and accounts reached per channel."""
     return journeys.daily_channel_spend(_touches(spark, base))
 
 
 def approx_channel_reach(spark: SparkSession, base: str) -> DataFrame:
+    """Touches and approximate accounts reached per channel and month."""
     return journeys.approx_channel_reach(_touches(spark, base))
 
 
 def top_touch_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """The twenty accounts with the most touches and their share."""
     return journeys.top_touch_accounts(_touches(spark, base))
 
 
@@ -227,26 +259,32 @@ def top_touch_accounts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def monthly_mrr_by_tier(spark: SparkSession, base: str) -> DataFrame:
+    """Month-end MRR and active accounts per tier."""
     return revenue.monthly_mrr_by_tier(_subscriptions(spark, base))
 
 
 def mrr_movements(spark: SparkSession, base: str) -> DataFrame:
+    """Monthly MRR bridge: new, expansion, contraction, churned and net change."""
     return revenue.mrr_movements(_subscriptions(spark, base))
 
 
 def monthly_revenue_by_tier(spark: SparkSession, base: str) -> DataFrame:
+    """Collected revenue, payments and refunds per month and tier."""
     return revenue.monthly_revenue_by_tier(_revenue(spark, base), _customers(spark, base))
 
 
 def cohort_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue per signup cohort, tier and months since signup."""
     return revenue.cohort_revenue(_revenue(spark, base), _customers(spark, base))
 
 
 def cohort_ltv_curve(spark: SparkSession, base: str) -> DataFrame:
+    """Average cumulative revenue per account by age, per cohort and tier."""
     return revenue.cohort_ltv_curve(_revenue(spark, base), _customers(spark, base))
 
 
 def customer_360(spark: SparkSession, base: str) -> DataFrame:
+    """One profile row per account: lifetime, revenue, journey and current MRR."""
     return revenue.customer_360(
         _customers(spark, base),
         _subscriptions(spark, base),
@@ -259,16 +297,19 @@ def customer_360(spark: SparkSession, base: str) -> DataFrame:
 
 
 def billing_schedule(spark: SparkSession, base: str) -> DataFrame:
+    """Expected list-price charges every 30 days until churn or the evaluation date."""
     return billing.billing_schedule(_customers(spark, base), _prices(spark, base))
 
 
 def subscription_ledger(spark: SparkSession, base: str) -> DataFrame:
+    """MRR ledger rebuilt from list price, recorded plan changes and churn."""
     return billing.subscription_ledger(
         _customers(spark, base), _subscriptions(spark, base), _prices(spark, base)
     )
 
 
 def billing_reconciliation(spark: SparkSession, base: str) -> DataFrame:
+    """Expected charges against recorded payments per account."""
     return billing.billing_reconciliation(
         _customers(spark, base), _prices(spark, base), _revenue(spark, base)
     )
@@ -278,12 +319,14 @@ def billing_reconciliation(spark: SparkSession, base: str) -> DataFrame:
 
 
 def churn_features(spark: SparkSession, base: str) -> DataFrame:
+    """The six churn-model features of every account."""
     return churn_model.churn_features(
         _customers(spark, base), _subscriptions(spark, base), _revenue(spark, base)
     )
 
 
 def split_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Seeded, order-independent 80/20 holdout split of accounts."""
     return churn_model.split_customers(_customers(spark, base))
 
 
@@ -306,6 +349,7 @@ def _scaled(spark: SparkSession, base: str):
 
 
 def standardize_features(spark: SparkSession, base: str) -> DataFrame:
+    """Features z-scored with training-account statistics."""
     return _scaled(spark, base)[0]
 
 
@@ -325,34 +369,41 @@ def _fitted(spark: SparkSession, base: str):
 
 
 def churn_model_coefficients(spark: SparkSession, base: str) -> DataFrame:
+    """Intercept and coefficients of the fitted churn model."""
     return churn_model.model_coefficients(spark, _fitted(spark, base)[1])
 
 
 def churn_accuracy(spark: SparkSession, base: str) -> DataFrame:
+    """Share of holdout accounts the model classifies correctly."""
     standardized, model = _fitted(spark, base)
     return churn_model.churn_accuracy(model, standardized)
 
 
 def churn_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Churn risk score 0-100 of every account."""
     standardized, model = _fitted(spark, base)
     return churn_model.churn_scores(model, standardized)
 
 
 def risk_bands(spark: SparkSession, base: str) -> DataFrame:
+    """Low, Medium or High band of every account's score."""
     return churn_model.risk_bands(churn_scores(spark, base))
 
 
 def risk_band_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts per risk band, empty bands as zero."""
     return churn_model.risk_band_counts(risk_bands(spark, base))
 
 
 def value_at_risk(spark: SparkSession, base: str) -> DataFrame:
+    """Lifetime revenue against risk, flagging valuable high-risk accounts."""
     return churn_model.value_at_risk(
         _customers(spark, base), _revenue(spark, base), risk_bands(spark, base)
     )
 
 
 def churn_risk_by_segment(spark: SparkSession, base: str) -> DataFrame:
+    """Mean score and high-risk accounts per tier and industry."""
     return churn_model.churn_risk_by_segment(_customers(spark, base), risk_bands(spark, base))
 
 
@@ -360,12 +411,14 @@ def churn_risk_by_segment(spark: SparkSession, base: str) -> DataFrame:
 
 
 def table_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Stored rows of each input table."""
     return quality.table_counts(
         _customers(spark, base), _subscriptions(spark, base), _touches(spark, base), _revenue(spark, base)
     )
 
 
 def input_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    """Violations per table and data-quality check."""
     return quality.input_quality_report(
         _customers(spark, base), _subscriptions(spark, base), _touches(spark, base), _revenue(spark, base)
     )
@@ -384,10 +437,12 @@ def _tables(spark: SparkSession, base: str) -> Tables:
 
 
 def load_input_tables(spark: SparkSession, base: str) -> DataFrame:
+    """Typed, idempotent load with quarantine; counts per table."""
     return loading.load_input_tables(spark, base, _work_dir(spark, "load_input_tables"))
 
 
 def churn_risk_scoring(spark: SparkSession, base: str) -> DataFrame:
+    """End-to-end scoring run replacing the checked score table."""
     target = f"{_work_dir(spark, 'churn_risk_scoring')}/churn_risk_scores"
     scores, _report = churn_scoring.churn_risk_scoring(
         spark, _customers(spark, base), _subscriptions(spark, base), _revenue(spark, base), target
@@ -396,12 +451,14 @@ def churn_risk_scoring(spark: SparkSession, base: str) -> DataFrame:
 
 
 def refresh_dashboard_views(spark: SparkSession, base: str) -> DataFrame:
+    """Writes and publishes the three dashboard tables."""
     return dashboard.refresh_dashboard_views(
         spark, _tables(spark, base), _work_dir(spark, "refresh_dashboard_views")
     )
 
 
 def incremental_revenue_load(spark: SparkSession, base: str, runs: int = 4) -> DataFrame:
+    """Payments loaded in arrival-time runs, each event once."""
     target = _work_dir(spark, "incremental_revenue_load")
     source = _revenue(spark, base)
     for cutoff in loading.arrival_cutoffs(source, runs):
@@ -410,6 +467,7 @@ def incremental_revenue_load(spark: SparkSession, base: str, runs: int = 4) -> D
 
 
 def upsert_customer_ltv(spark: SparkSession, base: str, batches: int = 4) -> DataFrame:
+    """Per-account revenue table merged batch by batch."""
     target = _work_dir(spark, "upsert_customer_ltv")
     source = _revenue(spark, base)
     for number, cutoff in enumerate(loading.arrival_cutoffs(source, batches), start=1):
@@ -427,6 +485,7 @@ def _stream(spark, base, table, run, result, name) -> DataFrame:
 
 
 def stream_touchpoint_ingest(spark: SparkSession, base: str) -> DataFrame:
+    """Streamed touches: clean table and quarantine."""
     return _stream(
         spark, base, "marketing_touchpoints", streams.run_touchpoint_ingest,
         streams.touchpoint_ingest_result, "stream_touchpoint_ingest",
@@ -434,6 +493,7 @@ def stream_touchpoint_ingest(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """Streamed daily revenue per event type, late rows set aside."""
     return _stream(
         spark, base, "revenue_events", streams.run_daily_revenue,
         streams.daily_revenue_result, "stream_daily_revenue",
@@ -441,6 +501,7 @@ def stream_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_channel_spend_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Streamed daily spend per channel, late rows set aside."""
     return _stream(
         spark, base, "marketing_touchpoints", streams.run_channel_spend_daily,
         streams.channel_spend_daily_result, "stream_channel_spend_daily",
@@ -448,6 +509,7 @@ def stream_channel_spend_daily(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_first_last_touch(spark: SparkSession, base: str) -> DataFrame:
+    """Streamed per-account first and last touch."""
     return _stream(
         spark, base, "marketing_touchpoints", streams.run_first_last_touch,
         streams.first_last_touch_result, "stream_first_last_touch",
@@ -455,6 +517,7 @@ def stream_first_last_touch(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stream_account_mrr(spark: SparkSession, base: str) -> DataFrame:
+    """Streamed current MRR per account."""
     return _stream(
         spark, base, "subscriptions", streams.run_account_mrr,
         streams.account_mrr_result, "stream_account_mrr",
@@ -462,25 +525,30 @@ def stream_account_mrr(spark: SparkSession, base: str) -> DataFrame:
 
 
 def ltv_quantiles_by_tier(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile lifetime revenue per tier."""
     return economics.ltv_quantiles_by_tier(_customers(spark, base), _revenue(spark, base))
 
 
 def net_revenue_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Net and gross MRR retention per cohort and tier by age."""
     return revenue.net_revenue_retention(_subscriptions(spark, base), _customers(spark, base))
 
 
 def mrr_by_first_channel(spark: SparkSession, base: str) -> DataFrame:
+    """Month-end MRR and active accounts per first-touch channel."""
     return revenue.mrr_by_first_channel(
         _subscriptions(spark, base), _touches(spark, base), _customers(spark, base)
     )
 
 
 def churn_risk_calibration(spark: SparkSession, base: str) -> DataFrame:
+    """Observed churn share per band of predicted probability, holdout accounts."""
     standardized, model = _fitted(spark, base)
     return churn_model.churn_risk_calibration(model, standardized)
 
 
 def attribution_by_signup_month(spark: SparkSession, base: str) -> DataFrame:
+    """Four models per channel and signup month."""
     customers = _customers(spark, base).withColumn("signup_month", month_start("signup_date"))
     return attribution.attribution_comparison(
         _touches(spark, base), customers, _revenue(spark, base), by=["signup_month"]
@@ -488,4 +556,5 @@ def attribution_by_signup_month(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dunning_candidates(spark: SparkSession, base: str) -> DataFrame:
+    """Recent expected charges that no payment settled, per account."""
     return billing.dunning_candidates(_customers(spark, base), _prices(spark, base), _revenue(spark, base))
