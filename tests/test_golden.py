@@ -238,3 +238,13 @@ def test_channel_ltv_by_tier_is_touch_weighted(six):
     assert got[("Search", "Starter")] == pytest.approx(95)
     assert got[("Social", "Starter")] == pytest.approx(70)
     assert ("Social", "Enterprise") not in got
+
+
+def test_slicer_filters_finished_rows(six):
+    customers, touches, revenue, _, _ = six
+    full = economics.unit_economics(touches, customers, revenue)
+    sliced = retention.slice_report(full, tiers=["Starter"], order_by=["channel"], limit=2).collect()
+    assert [r["channel"] for r in sliced] == ["Referral", "Search"]
+    # Slicing never recomputes: the Starter rows are the same as in the unsliced result.
+    starter = {r["channel"]: r for r in full.where("plan_tier = 'Starter'").collect()}
+    assert all(r == starter[r["channel"]] for r in sliced)
