@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.llm import byte_bpe, line_dedup, ngram_join, packing, substring_dedup, toxicity, vector_dedup, vector_search
+from cohortwise.llm import byte_bpe, html_text, line_dedup, ngram_join, packing, substring_dedup, toxicity, vector_dedup, vector_search, warc
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -40,6 +40,17 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("doc_id", toxicity.held_out("doc_id").alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
+def archived_page_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Web-archive records of all pages, each distinct payload stored once."""
+    return warc.archived_pages(_table(spark, tables_dir, "pages"), min_payload_bytes=0)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The article of every page."""
+    found = html_text.extract_main_text(_table(spark, tables_dir, "pages"))
+    return found.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "path")
+
+
 def similar_document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their five-word shingles."""
     linked = ngram_join.link_similar_documents(_table(spark, tables_dir, "documents"), size=5, percent=80)
