@@ -5,15 +5,17 @@ most the sum over groups of the smaller count, so a pair whose sum is too small
 The same holds for the nodes of an R-tree over the points, whose corner is the largest count of any
 member in each group.
 
-Pairs to try come from an exact rule: with a similarity of ``percent`` or more, two sets have a common
-element among the first few of each, in any fixed order.  Rare shingles come first in that order, so a
+Pairs to try come from an exact rule: with a similarity of ``percent`` or more, two sets have common
+elements among the first few of each, in any fixed order.  Several are asked for, since unrelated texts
+often share one.  Rare shingles come first in that order, so a
 passage that half of all documents quote doesn't bring them together.  The order needs the frequency of
 shingles only roughly and uses a table of fixed size.
 
-Links are found in two rounds.  First every set is compared with two others per common shingle, which
-joins large groups of near copies without comparing all their pairs.  The groups are then the nodes of
-the tree: where two different ones still share a leading shingle and their corners allow a link, their
-members are compared.  No link between different groups is missed.
+Groups grow in steps, so that pairs within a group needn't all be compared.  First every set is tried
+against two others per common shingle.  Then sets that crowd around one shingle are joined leaf by leaf,
+where a pair already connected is skipped.  The groups found so far are the nodes of the tree: where two
+of them still share leading shingles and their corners allow a link, their members are compared.  No
+link between different groups is missed.
 """
 
 from __future__ import annotations
@@ -27,12 +29,23 @@ from pyspark.sql import functions as F
 
 from cohortwise.llm.components import connected_components
 from cohortwise.llm.tables import WorkTables, schema_of
+from cohortwise.llm.vectors import in_blocks
 from cohortwise.llm.words import WORD_BASE, mix, read_words, run_hashes, text_blocks
 
 #: Groups that shingles are hashed into: the dimensions of the tree.
 GROUPS = 64
 #: Cells of the table of rough shingle frequencies, and the rows it is summed in.
 CELLS, SLICES = 2**20, 64
+#: Sets around one shingle that are joined at a time.
+LEAF = 500
+
+
+def least_common(percent: int) -> int:
+    """Elements that two different sets of this similarity share among their leading ones: up to four.
+
+    Different sets that link have at least percent / (100 - percent) elements in common.
+    """
+    return 4 if percent >= 80 else -(-percent // (100 - percent))
 
 
 def shingle_hashes(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -81,6 +94,7 @@ def _frequencies(docs: DataFrame, size: int) -> np.ndarray:
 
 def _points(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """One row per text: set size, a key for the set, group counts and the leading shingles."""
+    common = least_common(percent)
     levels = docs.sparkSession.sparkContext.broadcast(_frequencies(docs, size))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,7 +111,7 @@ def _points(docs: DataFrame, size: int, percent: int) -> DataFrame:
                     sizes.append(n)
                     keys.append(int((mix(own).sum(dtype=np.uint64) + np.uint64(n)).view(np.int64)))
                     counts.append(np.bincount((own % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS).astype("<u4").tobytes())
-                    leading.append(own[: n - (percent * n + 99) // 100 + 1].view(np.int64) if n else own.view(np.int64))
+                    leading.append(own[: n - (percent * n + 99) // 100 + common].view(np.int64))
                 part = batch.slice(first, len(texts))
                 arrays = [pa.array(sizes, pa.int64()), pa.array(keys, pa.int64()), pa.array(counts, pa.binary()), pa.array(leading, pa.list_(pa.int64()))]
                 yield pa.RecordBatch.from_arrays([*part.columns[:2], *arrays], names=["id", "text_key", "n", "set_key", "counts", "leading"])
@@ -182,10 +196,47 @@ def _corners(members: DataFrame) -> DataFrame:
     return folded.repartition("node").sortWithinPartitions("node").mapInArrow(fold, schema)
 
 
+def _crowd_links(crowds: DataFrame, size: int, percent: int) -> DataFrame:
+    """(a, b): links that connect the sets of each leaf as far as they can be, from (token, set_key, text)."""
+    leaves = in_blocks(crowds, ["token"], "set_key", LEAF).groupBy("token", "chunk").agg(F.collect_list(F.struct("set_key", "text")).alias("m"))
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for keys, texts in zip(batch.column(0), batch.column(1)):
+                keys, sets, points = np.asarray(keys.values), [], []
+                for _, block in text_blocks(texts.values):
+                    hashes, starts = shingle_hashes(block, size)
+                    sets += [np.unique(hashes[a:b]) for a, b in zip(starts[:-1], starts[1:])]
+                points = np.stack([np.bincount((x % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for x in sets])
+                n, group, links = np.array([len(x) for x in sets]), np.arange(len(sets)), []
+                for i in range(1, len(sets)):
+                    near = (100 + percent) * np.minimum(points[:i], points[i]).sum(1) >= percent * (n[:i] + n[i])
+                    for j in np.flatnonzero(near).tolist():
+                        if group[i] == group[j]:
+                            continue
+                        common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                        if 100 * common >= percent * (n[i] + n[j] - common):
+                            links.append((keys[i], keys[j]))
+                            group[group == group[i]] = group[j]
+                if links:
+                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], names=["a", "b"])
+
+    return leaves.select("m.set_key", "m.text").mapInArrow(connect, schema_of([], "a long, b long"))
+
+
 def _ordered(a: str, b: str) -> F.Column:
     return F.struct(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
 
 
+def _apart(tokens: DataFrame, groups: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(set_key, node), the group of each set, and (token, node) of tokens that more than one group has."""
+    member = tokens.select("set_key").distinct().join(groups, F.col("set_key") == F.col("node"), "left")
+    member = member.select("set_key", F.coalesce("component", "set_key").alias("node"))
+    seen = tokens.join(member, "set_key").select("token", "node").distinct()
+    apart = seen.groupBy("token").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x <> y").select("token")
+    return member, seen.join(apart, "token")
+
+
 def link_similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Similarity groups of documents by shared word shingles.
 
@@ -201,12 +252,14 @@ def link_similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id
     work = WorkTables(docs.sparkSession, "ngram-join")
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).cast("string").alias("text"))
     points = work.save(_points(texts, size, percent), "points")
-    filled = points.where("n > 0")
-    sets = filled.select(F.col("set_key").alias("node"), "counts", F.col("n").alias("low")).dropDuplicates(["node"])
-
-    leading = filled.select(F.explode("leading").alias("token"), "set_key")
+    leading = points.where("n > 0").select(F.explode("leading").alias("token"), "set_key")
     hubs = leading.groupBy("token").agg(F.min("set_key").alias("low_key"), F.max("set_key").alias("high_key")).where("low_key <> high_key")
     shared = work.save(leading.join(hubs, "token").distinct(), "shared")
+    # The leading shingles are most of the table and have done their work.
+    points = work.save(points.drop("leading"), "sizes")
+    work.drop("points")
+    filled = points.where("n > 0")
+    sets = filled.select(F.col("set_key").alias("node"), "counts", F.col("n").alias("low")).dropDuplicates(["node"])
 
     # One text for each set that shares a leading shingle with another one.
     wanted = filled.join(shared.select("set_key").distinct(), "set_key").groupBy("set_key").agg(F.min(F.struct("text_key", "id")).alias("t"))
@@ -214,16 +267,22 @@ def link_similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id
     bodies = texts.join(wanted, "text_key").where("id <=> wanted_id").select("set_key", "text")
     bodies = work.save(bodies, "texts")
 
-    tried = shared.select(F.explode(F.array(_ordered("set_key", "low_key"), _ordered("set_key", "high_key"))).alias("p")).select("p.*").where("a <> b").distinct()
+    tried = shared.select(F.explode(F.array(_ordered("set_key", "low_key"), _ordered("set_key", "high_key"))).alias("p")).select("p.*").where("a <> b")
+    tried = tried.groupBy("a", "b").agg(F.count("*").alias("common")).where(F.col("common") >= least_common(percent)).select("a", "b")
     links = work.save(_verified(_bounded(_with_counts(tried, sets), percent), bodies, size, percent), "links")
 
     groups = connected_components(links, work, "groups")
-    member = shared.select("set_key").distinct().join(groups, F.col("set_key") == F.col("node"), "left")
-    member = work.save(member.select("set_key", F.coalesce("component", "set_key").alias("node")), "members")
-    seen = shared.select("token", "set_key").join(member, "set_key").select("token", "node").distinct()
-    apart = seen.groupBy("token").agg(F.min("node").alias("x"), F.max("node").alias("y")).where("x <> y").select("token")
-    seen = seen.join(apart, "token")
-    near = seen.select("token", F.col("node").alias("a")).join(seen.select("token", F.col("node").alias("b")), "token").where("a < b").select("a", "b").distinct()
+    tokens = shared.select("token", "set_key")
+    member, seen = _apart(tokens, groups)
+    crowded = seen.groupBy("token").agg(F.count("*").alias("nodes")).where("nodes > 2")
+    home = tokens.join(crowded, "token").groupBy("set_key").agg(F.max(F.struct("nodes", "token")).alias("t"))
+    crowds = home.select("set_key", F.col("t.token").alias("token")).join(bodies, "set_key")
+    links = work.save(links.union(_crowd_links(crowds, size, percent)), "crowd-links")
+
+    member, seen = _apart(tokens, connected_components(links, work, "crowd-groups"))
+    member, seen = work.save(member, "members"), work.save(seen, "seen")
+    near = seen.select("token", F.col("node").alias("a")).join(seen.select("token", F.col("node").alias("b")), "token").where("a < b")
+    near = near.groupBy("a", "b").agg(F.count("*").alias("common")).where(F.col("common") >= least_common(percent)).select("a", "b")
     own = member.join(sets.withColumnRenamed("node", "set_key"), "set_key")
     near = _bounded(_with_counts(near, _corners(own)), percent)
     for side in "ab":

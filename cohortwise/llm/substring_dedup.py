@@ -126,6 +126,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
     marks = marks.join(kept_by, "text_key", "left").where("owner IS NULL OR id = owner").select("id", "text_key", "anchors")
 
     blocks = work.save(_blocks(texts.join(marks, ["id", "text_key"]), window), "blocks")
+    work.drop("anchors")
     sources = blocks.groupBy("block").agg(F.min("id").alias("source"), F.max("id").alias("last")).where("source < last").drop("last")
     found = blocks.join(sources, "block").where("id > source")
     found = found.groupBy("id", "text_key").agg(F.collect_list(F.struct("word", "source")).alias("found"))
