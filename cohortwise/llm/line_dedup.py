@@ -45,18 +45,16 @@ def remove_spread_lines(docs: DataFrame, min_sites: int = 10, max_share: float =
     spread = spread_lines(docs, min_sites, site_col, text_col)
     text_key = F.xxhash64(text_col)
     lines = docs.select(text_key.alias("text_key"), F.explode(F.split(text_col, "\n")).alias("line")).select("text_key", _line_key(F.col("line")).alias("line_key"))
-    found = lines.join(spread, "line_key").groupBy("text_key").agg(F.collect_set("line_key").alias("_spread")).withColumnRenamed("text_key", "_found_key")
-
-    rest = [c for c in docs.columns if c not in ("n_lines", "n_removed")]
-    joined = docs.select(*rest, text_key.alias("_text_key")).join(found, F.col("_text_key") == F.col("_found_key"), "left")
-    split = F.split(text_col, "\n")
-    kept = F.when(F.col("_spread").isNull(), split).otherwise(F.filter(split, lambda line: ~F.array_contains("_spread", _line_key(line))))
-    cleaned = joined.withColumn("_kept", kept)
-    new_text = F.array_join("_kept", "\n")
-    whole = F.length(new_text) < (1 - max_share) * F.length(text_col)
-    cleaned = cleaned.withColumn("_whole", whole)
-    return cleaned.select(
-        *[F.when(F.col("_spread").isNull() | F.col("_whole"), F.col(c)).otherwise(new_text).alias(c) if c == text_col else F.col(c) for c in rest],
-        F.coalesce(F.size(split), F.lit(0)).cast("long").alias("n_lines"),
-        F.when(F.coalesce("_whole", F.lit(True)), 0).otherwise(F.size(split) - F.size("_kept")).cast("long").alias("n_removed"),
+    found = lines.join(spread, "line_key").groupBy("text_key").agg(F.collect_set("line_key").alias("spread")).withColumnRenamed("text_key", "found_key")
+
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"), text_key.alias("text_key")).join(found, F.col("text_key") == F.col("found_key"), "left")
+    split = F.split("text", "\n")
+    rows = rows.withColumn("kept", F.when(F.col("spread").isNotNull(), F.filter(split, lambda line: ~F.array_contains("spread", _line_key(line)))))
+    rows = rows.withColumn("new_text", F.array_join("kept", "\n"))
+    cleans = F.coalesce(F.length("new_text") >= (1 - max_share) * F.length("text"), F.lit(False))
+    rows = rows.withColumn("cleans", cleans)
+    return rows.select(
+        *[F.when(F.col("cleans"), F.col("new_text")).otherwise(F.col("text")).alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c not in ("n_lines", "n_removed")],
+        F.when(F.col("text").isNull(), 0).otherwise(F.size(split)).cast("long").alias("n_lines"),
+        F.when(F.col("cleans"), F.size(split) - F.size("kept")).otherwise(0).cast("long").alias("n_removed"),
     )

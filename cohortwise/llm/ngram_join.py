@@ -309,7 +309,7 @@ def keep_one_of_similar(docs: DataFrame, size: int = 5, percent: int = 80, id_co
 
     Repeated rows leave one row.  Documents without words all stay, each text once per id.
     """
-    kept = link_similar_documents(docs, size, percent, id_col, text_col).where("keeps").select(F.col(id_col).alias("_id"), F.col("text_key").alias("_text_key")).distinct()
-    keyed = docs.withColumn("_own_key", F.xxhash64(text_col))
-    joined = keyed.join(kept, F.col(id_col).eqNullSafe(F.col("_id")) & (F.col("_own_key") == F.col("_text_key")), "left_semi")
-    return joined.dropDuplicates([id_col, "_own_key"]).drop("_own_key")
+    kept = link_similar_documents(docs, size, percent, id_col, text_col).where("keeps").select(F.col(id_col).alias("kept_id"), F.col("text_key").alias("kept_key")).distinct()
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"))
+    rows = rows.join(kept, F.col("id").eqNullSafe(F.col("kept_id")) & (F.col("text_key") == F.col("kept_key")), "left_semi")
+    return rows.dropDuplicates(["id", "text_key"]).select("row.*")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortwise.llm.tables import WorkTables, schema_of
+from cohortwise.llm.tables import WorkTables, free_name, schema_of
 from cohortwise.llm.words import WordBatch, read_words, text_blocks
 
 #: Words in the groups whose hashes give a block's anchor.
@@ -131,12 +131,12 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50, id_col: str = "d
     found = blocks.join(sources, "block").where("id > source")
     found = found.groupBy("id", "text_key").agg(F.collect_list(F.struct("word", "source")).alias("found"))
 
-    key = F.xxhash64(F.col(text_col))
     rest = [c for c in docs.columns if c not in ("n_words", "n_removed", "factors")]
-    joined = docs.select(*rest, key.alias("_text_key"), F.hash(text_col).alias("_text_key2"))
-    joined = joined.join(found.select(F.col("id").alias("_id"), F.col("text_key").alias("_key"), "found"), (F.col(id_col) == F.col("_id")) & (F.col("_text_key") == F.col("_key")), "left").drop("_id", "_key")
-    joined = joined.join(kept_by.select(F.col("text_key").alias("_key"), F.col("text_key2").alias("_key2"), F.col("owner").alias("_owner")), (F.col("_text_key") == F.col("_key")) & (F.col("_text_key2") == F.col("_key2")) & (F.col(id_col) > F.col("_owner")), "left")
-    ready = joined.select(*rest, "_owner", F.col("found.word").alias("_words"), F.col("found.source").alias("_sources"))
+    rows = docs.select(F.struct(*rest).alias("row"), F.col(id_col).alias("row_id"), F.xxhash64(text_col).alias("row_key"), F.hash(text_col).alias("row_key2"))
+    rows = rows.join(found, (F.col("row_id") == F.col("id")) & (F.col("row_key") == F.col("text_key")), "left").drop("id", "text_key")
+    rows = rows.join(kept_by, (F.col("row_key") == F.col("text_key")) & (F.col("row_key2") == F.col("text_key2")) & (F.col("row_id") > F.col("owner")), "left")
+    added = [F.col(c).alias(free_name(docs, f"found_{i}")) for i, c in enumerate(("owner", "found.word", "found.source"))]
+    ready = rows.select(*[F.col("row")[c].alias(c) for c in rest], *added)
     schema = schema_of([docs.schema[c] for c in rest], f"n_words long, n_removed long, factors array<struct<start: int, `end`: int, source: {id_type.dataType.simpleString()}>>")
     at = rest.index(text_col)
 

@@ -122,7 +122,9 @@ class WarcReader(DataSourceReader):
         found = files.get_file_info(fs.FileSelector(root, recursive=True))
         return [ArchiveFile(x.path) for x in found if x.is_file and x.path.endswith((".warc", ".warc.gz"))]
 
-    def read(self, partition: ArchiveFile) -> Iterator[pa.RecordBatch]:
+    def read(self, partition: ArchiveFile | None) -> Iterator[pa.RecordBatch]:
+        if partition is None:  # an archive without files
+            return
         files, _ = fs.FileSystem.from_uri(self.path)
         schema = pa.schema([(name, pa.int64() if name == "payload_length" else pa.string()) for name in HEADERS] + [("payload", pa.binary())])
         with files.open_input_file(partition.path) as raw:
