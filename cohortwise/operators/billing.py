@@ -1,8 +1,7 @@
 """Deterministic billing rules: expected charges, the rebuilt MRR ledger, and reconciliation.
 
 Only accounts whose ``plan_tier`` equals a price-list tier exactly are billed.
-The price list is a small dimension and is broadcast after a size check
-(``dimensions.small_dimension``).
+The join with the price list is a plain one; Spark broadcasts the list when it is small.
 """
 
 from __future__ import annotations
@@ -14,7 +13,6 @@ from pyspark.sql import functions as F
 
 from cohortwise import DEFAULT_AS_OF
 from cohortwise.functions import as_date, recorded_churn_date
-from cohortwise.operators.dimensions import small_dimension
 from cohortwise.sources import unique_changes, unique_payments
 
 
@@ -23,7 +21,7 @@ def _priced_accounts(customers: DataFrame, prices: DataFrame, as_of, cap_at_as_o
     end = F.coalesce(recorded_churn_date(), as_date(as_of))
     if cap_at_as_of:
         end = F.least(end, as_date(as_of))
-    return customers.join(small_dimension(prices), "plan_tier").select(
+    return customers.join(prices, "plan_tier").select(
         "customer_id",
         "plan_tier",
         "signup_date",

@@ -169,6 +169,8 @@ def fit_churn_model(
     z_cols = [f"z_{f}" for f in FEATURES]
     rows = standardized.where(F.col("is_test") == 0).select("is_churned", *z_cols).persist()
     try:
+        if rows.select("is_churned").distinct().count() < 2:
+            raise ValueError("the churn model needs training accounts that churned and accounts that stayed")
         return _fit_rows(rows, scaler, c, max_iter, tol)
     finally:
         rows.unpersist()
@@ -242,6 +244,8 @@ def _newton_refine(train: DataFrame, beta: np.ndarray, c: float, max_steps: int
         beta = beta - step
         if np.max(np.abs(step)) < 1e-12:
             break
+    if not np.max(np.abs(step)) < 1e-9:
+        raise RuntimeError(f"the churn model has not converged after {max_steps} Newton steps")
     return beta
 
 

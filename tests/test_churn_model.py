@@ -132,3 +132,18 @@ def test_open_lowest_bin_leaves_zero_without_band(spark):
     scores = spark.createDataFrame([(1, 0), (2, 1), (3, 61)], "customer_id long, churn_risk_score int")
     got = {r["customer_id"]: r["risk_band"] for r in cm.risk_bands(scores, include_lowest=False).collect()}
     assert got == {1: None, 2: "Low", 3: "High"}
+
+
+@pytest.mark.parametrize("churned", [0, 1])
+def test_training_needs_both_outcomes(spark, churned):
+    z = [f"0.5D AS z_{f}" for f in cm.FEATURES]
+    rows = spark.range(20).selectExpr("id AS customer_id", "0 AS is_test", f"{churned} AS is_churned", *z)
+    with pytest.raises(ValueError, match="churned and accounts that stayed"):
+        cm.fit_churn_model(rows, None)
+
+
+def test_an_unfinished_fit_is_an_error(spark):
+    z = [f"rand({i}) AS z_{f}" for i, f in enumerate(cm.FEATURES)]
+    rows = spark.range(50).selectExpr("CAST(id % 2 AS INT) AS is_churned", *z)
+    with pytest.raises(RuntimeError, match="not converged after 1"):
+        cm._newton_refine(rows, np.ones(len(cm.FEATURES) + 1), 1.0, max_steps=1)
