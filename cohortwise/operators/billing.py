@@ -228,19 +228,21 @@ def dunning_candidates(
     """Billed accounts with expected charges in the last ``lookback_days`` that no payment settled.
 
     Expected charges are those of ``billing_schedule`` dated on or after
-    ``as_of - lookback_days``.  A charge is settled by a 'payment' event of the
+    ``as_of - lookback_days`` whose grace days have passed by ``as_of``; later
+    payments are not known yet.  A charge is settled by a 'payment' event of the
     account dated from the charge day to ``grace_days`` later.  One row per
     account with at least one unsettled charge: how many, their list-price
-    total, and the account's latest payment date (any date).
+    total, and the account's latest payment date up to ``as_of``.
 
     The match is an equi-join on the account with a date-range condition, run
     as a left anti join; both sides are first cut to the look-back window, so
     each account meets only a handful of charges and payments.
     """
     start = F.date_sub(as_date(as_of), lookback_days)
-    charges = billing_schedule(customers, prices, as_of, every_days).where(F.col("event_date") >= start)
+    due = F.col("event_date").between(start, F.date_sub(as_date(as_of), grace_days))
+    charges = billing_schedule(customers, prices, as_of, every_days).where(due)
     payments = unique_payments(revenue, "customer_id", "event_date", "event_type").where(
-        F.col("event_type") == "payment"
+        (F.col("event_type") == "payment") & (F.col("event_date") <= as_date(as_of))
     )
     recent = payments.where(F.col("event_date") >= start).select(
         "customer_id", F.col("event_date").alias("paid_on")

@@ -9,10 +9,11 @@ charges AS (
     FROM acct CROSS JOIN range(1, 1000) r(k)
     WHERE signup_date + CAST(30 * (k - 1) AS INTEGER) < end_date
 ),
-pay AS (SELECT DISTINCT event_id, customer_id, event_date FROM revenue_events WHERE event_type = 'payment'),
+pay AS (SELECT DISTINCT event_id, customer_id, event_date FROM revenue_events WHERE event_type = 'payment' AND event_date <= DATE '2024-06-30'),
 missed AS (
     SELECT ch.* FROM charges ch
     WHERE ch.charge_date >= DATE '2024-06-30' - INTERVAL 60 DAY
+      AND ch.charge_date <= DATE '2024-06-30' - INTERVAL 3 DAY
       AND NOT EXISTS (
           SELECT 1 FROM pay
           WHERE pay.customer_id = ch.customer_id
