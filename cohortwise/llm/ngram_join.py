@@ -12,10 +12,11 @@ passage that half of all documents quote doesn't bring them together.  The order
 shingles only roughly and uses a table of fixed size.
 
 Groups grow in steps, so that pairs within a group needn't all be compared.  First every set is tried
-against two others per common shingle.  Then sets that crowd around one shingle are joined leaf by leaf,
-where a pair already connected is skipped.  The groups found so far are the nodes of the tree: where two
-of them still share leading shingles and their corners allow a link, their members are compared.  No
-link between different groups is missed.
+against two others per common shingle.  Then sets that crowd around one shingle are put into leaves,
+and those of a leaf are joined in one task, where a pair already connected is skipped.  What still
+shares leading shingles across groups is compared by pairs of leaves, again in one task each: a set
+takes part if the other leaf's corner allows a link.  Pairs that just miss the threshold thus never
+become rows, and no link between different groups is missed.
 """
 
 from __future__ import annotations
@@ -196,32 +197,64 @@ def _corners(members: DataFrame) -> DataFrame:
     return folded.repartition("node").sortWithinPartitions("node").mapInArrow(fold, schema)
 
 
-def _crowd_links(crowds: DataFrame, size: int, percent: int) -> DataFrame:
-    """(a, b): links that connect the sets of each leaf as far as they can be, from (token, set_key, text)."""
-    leaves = in_blocks(crowds, ["token"], "set_key", LEAF).groupBy("token", "chunk").agg(F.collect_list(F.struct("set_key", "text")).alias("m"))
+def _joined(rows: DataFrame, leaf: list[str], size: int, percent: int) -> DataFrame:
+    """(a, b): links that connect the sets of each leaf as far as they can be.
+
+    ``rows`` holds the ``leaf`` columns, set_key, node (the set's group so far), side and text.  Sets of
+    one group aren't compared, nor those of one side where a leaf has two.
+    """
+
+    def connect(found: pa.Table) -> pa.Table:
+        keys, group, side = (found[c].to_numpy().copy() for c in ("set_key", "node", "side"))
+        sets = []
+        for _, block in text_blocks(found["text"]):
+            hashes, starts = shingle_hashes(block, size)
+            sets += [np.unique(hashes[a:b]) for a, b in zip(starts[:-1], starts[1:])]
+        points = np.stack([np.bincount((x % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for x in sets])
+        n = np.array([len(x) for x in sets])
+        places = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1], np.cumsum(n)[:-1])
+        held, sided, links = np.zeros(n.sum(), bool), len(np.unique(side)) > 1, []
+        for i in range(1, len(sets)):
+            near = (100 + percent) * np.minimum(points[:i], points[i]).sum(1) >= percent * (n[:i] + n[i])
+            near &= group[:i] != group[i]
+            if sided:
+                near &= side[:i] != side[i]
+            held[places[i]] = True
+            for j in np.flatnonzero(near).tolist():
+                if group[i] != group[j]:
+                    common = np.count_nonzero(held[places[j]])
+                    if 100 * common >= percent * (n[i] + n[j] - common):
+                        links.append((keys[i], keys[j]))
+                        group[group == group[i]] = group[j]
+            held[places[i]] = False
+        return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
+
+    return rows.select(*leaf, "set_key", "node", "side", "text").groupBy(*leaf).applyInArrow(connect, schema_of([], "a long, b long"))
+
+
+def _leaves(tokens: DataFrame, seen: DataFrame, least: int) -> DataFrame:
+    """(set_key, leaf): each set beside others that have the same token, the one that most groups share.
+
+    Sets whose tokens have fewer than ``least`` groups each are left out.
+    """
+    crowded = seen.groupBy("token").agg(F.count("*").alias("nodes")).where(F.col("nodes") >= least)
+    home = tokens.join(crowded, "token").groupBy("set_key").agg(F.max(F.struct("nodes", "token")).alias("t"))
+    home = in_blocks(home.select("set_key", F.col("t.token").alias("token")), ["token"], "set_key", LEAF)
+    return home.select("set_key", F.xxhash64("token", "chunk").alias("leaf"))
 
-    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for keys, texts in zip(batch.column(0), batch.column(1)):
-                keys, sets, points = np.asarray(keys.values), [], []
-                for _, block in text_blocks(texts.values):
-                    hashes, starts = shingle_hashes(block, size)
-                    sets += [np.unique(hashes[a:b]) for a, b in zip(starts[:-1], starts[1:])]
-                points = np.stack([np.bincount((x % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS) for x in sets])
-                n, group, links = np.array([len(x) for x in sets]), np.arange(len(sets)), []
-                for i in range(1, len(sets)):
-                    near = (100 + percent) * np.minimum(points[:i], points[i]).sum(1) >= percent * (n[:i] + n[i])
-                    for j in np.flatnonzero(near).tolist():
-                        if group[i] == group[j]:
-                            continue
-                        common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-                        if 100 * common >= percent * (n[i] + n[j] - common):
-                            links.append((keys[i], keys[j]))
-                            group[group == group[i]] = group[j]
-                if links:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], names=["a", "b"])
-
-    return leaves.select("m.set_key", "m.text").mapInArrow(connect, schema_of([], "a long, b long"))
+
+def _leaf_pairs(tokens: DataFrame, leaves: DataFrame, member: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """(x, y, set_key, node, side): for two leaves, or one and itself, the sets that may link across them.
+
+    A set is listed if it shares enough tokens with the other leaf and that leaf's corner allows a link.
+    """
+    placed = tokens.join(leaves, "set_key")
+    there = placed.select("token", F.col("leaf").alias("b")).distinct()
+    near = placed.select("token", F.col("set_key").alias("a")).join(there, "token").groupBy("a", "b").agg(F.count("*").alias("common"))
+    corners = _corners(leaves.join(sets.withColumnRenamed("node", "set_key"), "set_key").withColumnRenamed("leaf", "node"))
+    near = _bounded(_with_counts(near.where(F.col("common") >= least_common(percent)), sets.unionByName(corners)), percent)
+    near = near.withColumnRenamed("a", "set_key").join(leaves, "set_key").join(member, "set_key")
+    return near.select(F.least("leaf", "b").alias("x"), F.greatest("leaf", "b").alias("y"), "set_key", "node", F.col("leaf").alias("side"))
 
 
 def _ordered(a: str, b: str) -> F.Column:
@@ -274,21 +307,17 @@ def link_similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id
     groups = connected_components(links, work, "groups")
     tokens = shared.select("token", "set_key")
     member, seen = _apart(tokens, groups)
-    crowded = seen.groupBy("token").agg(F.count("*").alias("nodes")).where("nodes > 2")
-    home = tokens.join(crowded, "token").groupBy("set_key").agg(F.max(F.struct("nodes", "token")).alias("t"))
-    crowds = home.select("set_key", F.col("t.token").alias("token")).join(bodies, "set_key")
-    links = work.save(links.union(_crowd_links(crowds, size, percent)), "crowd-links")
+    crowds = _leaves(tokens, seen, 3).join(member, "set_key").join(bodies, "set_key").withColumn("side", F.lit(0))
+    links = work.save(links.union(_joined(crowds, ["leaf"], size, percent)), "crowd-links")
 
     member, seen = _apart(tokens, connected_components(links, work, "crowd-groups"))
     member, seen = work.save(member, "members"), work.save(seen, "seen")
-    near = seen.select("token", F.col("node").alias("a")).join(seen.select("token", F.col("node").alias("b")), "token").where("a < b")
-    near = near.groupBy("a", "b").agg(F.count("*").alias("common")).where(F.col("common") >= least_common(percent)).select("a", "b")
-    own = member.join(sets.withColumnRenamed("node", "set_key"), "set_key")
-    near = _bounded(_with_counts(near, _corners(own)), percent)
-    for side in "ab":
-        near = near.join(member.select(F.col("node").alias(side), F.col("set_key").alias(f"set_{side}")), side)
-    more = near.select(_ordered("set_a", "set_b").alias("p")).select("p.*").join(tried, ["a", "b"], "left_anti")
-    more = _verified(_bounded(_with_counts(more, sets), percent), bodies, size, percent)
+    tokens = tokens.join(seen.select("token").distinct(), "token")
+    leaves = work.save(_leaves(tokens, seen, 2), "leaves")
+    near = work.save(_leaf_pairs(tokens, leaves, member, sets, percent), "leaf-pairs")
+    open_pairs = near.groupBy("x", "y").agg(*[f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in ("node", "side")])
+    open_pairs = open_pairs.where("min_node <> max_node and (x = y or min_side <> max_side)").select("x", "y")
+    more = _joined(near.join(open_pairs, ["x", "y"], "left_semi").join(bodies, "set_key"), ["x", "y"], size, percent)
 
     groups = connected_components(links.union(more), work, "components")
     rows = points.join(groups, F.col("set_key") == F.col("node"), "left").select("id", "text_key", "n", F.when(F.col("n") > 0, F.coalesce("component", "set_key")).alias("group"))

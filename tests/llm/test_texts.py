@@ -122,7 +122,8 @@ def test_plan_is_best_fit_decreasing(seed):
     assert max(used.values()) <= 50
 
 
-def test_similar_documents_equal_a_direct_comparison(docs, rows, empty):
+def similar_groups(rows):
+    """(shingle sets, group of each row, smallest id of each group) by comparing all pairs."""
     lower = str.maketrans({chr(i): chr(i + 32) for i in range(65, 91)})
     sets = []
     for doc_id, text, *_ in rows:
@@ -133,7 +134,11 @@ def test_similar_documents_equal_a_direct_comparison(docs, rows, empty):
         for j, (_, b) in enumerate(sets[:i]):
             if a and b and 100 * len(a & b) >= 80 * len(a | b):
                 group = [group[j] if g == group[i] else g for g in group]
-    smallest = {g: min((d for (d, _), x in zip(sets, group) if x == g and d is not None), default=None) for g in group}
+    return sets, group, {g: min((d for (d, _), x in zip(sets, group) if x == g and d is not None), default=None) for g in group}
+
+
+def test_similar_documents_equal_a_direct_comparison(docs, rows, empty):
+    sets, group, smallest = similar_groups(rows)
     expected = Counter((d, len(s), smallest[g] if s else d) for (d, s), g in zip(sets, group))
     found = ngram_join.link_similar_documents(docs).collect()
     assert Counter((r.doc_id, r.n_shingles, r.component_id) for r in found) == expected
@@ -144,6 +149,22 @@ def test_similar_documents_equal_a_direct_comparison(docs, rows, empty):
     assert kept.count() == wordless + len({g for (_, s), g in zip(sets, group) if s})
 
 
+def test_crowds_around_the_threshold_are_compared_across_leaves(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "LEAF", 6)
+    rng = random.Random(3)
+    base = [f"w{i}" for i in range(120)]
+    rows = []
+    for doc_id in range(150):
+        near = base.copy()
+        for i in rng.sample(range(len(near)), rng.choice((1, 2, 2, 3, 3, 3, 4))):
+            near[i] = f"x{rng.randrange(10**6)}"
+        rows.append((doc_id, " ".join(near)))
+    sets, group, smallest = similar_groups(rows)
+    assert 20 < len(set(group)) < 149
+    found = ngram_join.link_similar_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {d: smallest[g] for (d, _), g in zip(sets, group)}
+
+
 def test_repeated_passages_equal_a_direct_search(docs, rows, empty):
     texts = [(d, WORDS.findall(t or "")) for d, t, *_ in rows]
     first: dict = {}
