@@ -3,6 +3,7 @@
     python -m cohortwise list
     python -m cohortwise run cohort_retention /data/tables --output /data/out/cohort_retention
     python -m cohortwise run unit_economics /data/tables --show 20 --checkpoint-dir /shared/ckpt
+    python -m cohortwise run stream_daily_revenue /data/tables --work-dir /shared/daily_revenue
 """
 
 from __future__ import annotations
@@ -36,6 +37,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--master", help="Spark master, e.g. local[8]; default: the cluster's")
     run.add_argument("--checkpoint-dir", help="shared folder for checkpoints and job outputs")
+    run.add_argument("--work-dir", help="folder where a load or stream keeps its progress, to go on from there next time")
     args = parser.parse_args(argv)
 
     results = published()
@@ -46,13 +48,16 @@ def main(argv: list[str] | None = None) -> int:
         return 0
     if args.name not in results:
         parser.error(f"unknown result {args.name!r}; see 'list'")
+    options = {"work_dir": args.work_dir} if args.work_dir else {}
+    if options and "work_dir" not in inspect.signature(results[args.name]).parameters:
+        parser.error(f"{args.name} keeps no progress, so it takes no --work-dir")
 
     from cohortwise.session import build_session
 
     spark = build_session(args.master, app_name=f"cohortwise-{args.name}")
     if args.checkpoint_dir:
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
-    df = results[args.name](spark, args.tables_dir)
+    df = results[args.name](spark, args.tables_dir, **options)
     if args.output:
         df.write.mode("overwrite").parquet(args.output)
     if args.show or not args.output:

@@ -427,50 +427,60 @@ def input_quality_report(spark: SparkSession, base: str) -> DataFrame:
 # ---------------------------------------------------------------- batch jobs with outputs
 
 
-def _work_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run of a job, below the session's shared checkpoint folder."""
-    return f"{shared_dir(spark)}/cohortwise/{name}/{run_id()}"
+#: Files a stream takes up per batch, so that a long backlog is worked off in steps.
+FILES_PER_BATCH = 1000
+
+
+def _work_dir(spark: SparkSession, name: str, work_dir: str | None) -> str:
+    """The folder a job keeps its tables and progress in.
+
+    A job given the same ``work_dir`` again goes on where it stopped.  Without one it starts afresh
+    below the session's shared checkpoint folder.
+    """
+    return work_dir.rstrip("/") if work_dir else f"{shared_dir(spark)}/cohortwise/{name}/{run_id()}"
 
 
 def _tables(spark: SparkSession, base: str) -> Tables:
     return read_tables(spark, base)
 
 
-def load_input_tables(spark: SparkSession, base: str) -> DataFrame:
+def load_input_tables(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """Typed, idempotent load with quarantine; counts per table."""
-    return loading.load_input_tables(spark, base, _work_dir(spark, "load_input_tables"))
+    return loading.load_input_tables(spark, base, _work_dir(spark, "load_input_tables", work_dir))
 
 
-def churn_risk_scoring(spark: SparkSession, base: str) -> DataFrame:
+def churn_risk_scoring(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """End-to-end scoring run replacing the checked score table."""
-    target = f"{_work_dir(spark, 'churn_risk_scoring')}/churn_risk_scores"
+    target = f"{_work_dir(spark, 'churn_risk_scoring', work_dir)}/churn_risk_scores"
     scores, _report = churn_scoring.churn_risk_scoring(
         spark, _customers(spark, base), _subscriptions(spark, base), _revenue(spark, base), target
     )
     return scores
 
 
-def refresh_dashboard_views(spark: SparkSession, base: str) -> DataFrame:
+def refresh_dashboard_views(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """Writes and publishes the three dashboard tables."""
     return dashboard.refresh_dashboard_views(
-        spark, _tables(spark, base), _work_dir(spark, "refresh_dashboard_views")
+        spark, _tables(spark, base), _work_dir(spark, "refresh_dashboard_views", work_dir)
     )
 
 
-def incremental_revenue_load(spark: SparkSession, base: str, runs: int = 4) -> DataFrame:
+def incremental_revenue_load(spark: SparkSession, base: str, runs: int = 4, work_dir: str | None = None) -> DataFrame:
     """Payments loaded in arrival-time runs, each event once."""
-    target = _work_dir(spark, "incremental_revenue_load")
+    target = _work_dir(spark, "incremental_revenue_load", work_dir)
     source = _revenue(spark, base)
-    for cutoff in loading.arrival_cutoffs(source, runs):
+    _, loaded = loading.last_load(spark, target)
+    for cutoff in loading.arrival_cutoffs(source, runs, loaded):
         loading.incremental_revenue_load(spark, source, target, cutoff)
     return spark.read.parquet(f"{target}/revenue_events")
 
 
-def upsert_customer_ltv(spark: SparkSession, base: str, batches: int = 4) -> DataFrame:
+def upsert_customer_ltv(spark: SparkSession, base: str, batches: int = 4, work_dir: str | None = None) -> DataFrame:
     """Per-account revenue table merged batch by batch."""
-    target = _work_dir(spark, "upsert_customer_ltv")
+    target = _work_dir(spark, "upsert_customer_ltv", work_dir)
     source = _revenue(spark, base)
-    for number, cutoff in enumerate(loading.arrival_cutoffs(source, batches), start=1):
+    last, merged = loading.last_batch(spark, target)
+    for number, cutoff in enumerate(loading.arrival_cutoffs(source, batches, merged), start=last + 1):
         loading.upsert_customer_ltv(spark, source, target, number, cutoff)
     return loading.current_customer_ltv(spark, target)
 
@@ -478,49 +488,49 @@ def upsert_customer_ltv(spark: SparkSession, base: str, batches: int = 4) -> Dat
 # ---------------------------------------------------------------- streaming
 
 
-def _stream(spark, base, table, run, result, name) -> DataFrame:
-    work = _work_dir(spark, name)
-    run(spark, table_path(base, table), work)
+def _stream(spark, base, table, run, result, name, work_dir) -> DataFrame:
+    work = _work_dir(spark, name, work_dir)
+    run(spark, table_path(base, table), work, max_files_per_trigger=FILES_PER_BATCH)
     return result(spark, work)
 
 
-def stream_touchpoint_ingest(spark: SparkSession, base: str) -> DataFrame:
+def stream_touchpoint_ingest(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """Streamed touches: clean table and quarantine."""
     return _stream(
         spark, base, "marketing_touchpoints", streams.run_touchpoint_ingest,
-        streams.touchpoint_ingest_result, "stream_touchpoint_ingest",
+        streams.touchpoint_ingest_result, "stream_touchpoint_ingest", work_dir,
     )
 
 
-def stream_daily_revenue(spark: SparkSession, base: str) -> DataFrame:
+def stream_daily_revenue(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """Streamed daily revenue per event type, late rows set aside."""
     return _stream(
         spark, base, "revenue_events", streams.run_daily_revenue,
-        streams.daily_revenue_result, "stream_daily_revenue",
+        streams.daily_revenue_result, "stream_daily_revenue", work_dir,
     )
 
 
-def stream_channel_spend_daily(spark: SparkSession, base: str) -> DataFrame:
+def stream_channel_spend_daily(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """Streamed daily spend per channel, late rows set aside."""
     return _stream(
         spark, base, "marketing_touchpoints", streams.run_channel_spend_daily,
-        streams.channel_spend_daily_result, "stream_channel_spend_daily",
+        streams.channel_spend_daily_result, "stream_channel_spend_daily", work_dir,
     )
 
 
-def stream_first_last_touch(spark: SparkSession, base: str) -> DataFrame:
+def stream_first_last_touch(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """Streamed per-account first and last touch."""
     return _stream(
         spark, base, "marketing_touchpoints", streams.run_first_last_touch,
-        streams.first_last_touch_result, "stream_first_last_touch",
+        streams.first_last_touch_result, "stream_first_last_touch", work_dir,
     )
 
 
-def stream_account_mrr(spark: SparkSession, base: str) -> DataFrame:
+def stream_account_mrr(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """Streamed current MRR per account."""
     return _stream(
         spark, base, "subscriptions", streams.run_account_mrr,
-        streams.account_mrr_result, "stream_account_mrr",
+        streams.account_mrr_result, "stream_account_mrr", work_dir,
     )
 
 

@@ -4,12 +4,12 @@ All three are idempotent: the typed load and the incremental load find rows
 already present in the target by an anti join on the key, and the merge
 writes each batch's version under its own number, so a run that stopped
 midway is simply run again.  Commit marks are small Parquet tables written
-after the data they describe.
+after the data they describe.  Arrival times are handed around as whole
+microseconds since 1970, which no time zone of the Python process can shift.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -107,13 +107,27 @@ def load_input_tables(spark: SparkSession, source_dir: str, target: str) -> Data
 MARKS = StructType([StructField("run", LongType()), StructField("high_mark", TimestampType())])
 
 
-def _last_mark(spark: SparkSession, marks_path: str):
-    row = read_if_exists(spark, marks_path, MARKS).agg(F.max("run"), F.max("high_mark")).first()
+def _arrived(df: DataFrame, after: int | None, until: int | None = None) -> DataFrame:
+    """Rows that arrived after one time and up to another, both in microseconds."""
+    if after is not None:
+        df = df.where(F.col("ingested_at") > F.timestamp_micros(F.lit(after)))
+    return df if until is None else df.where(F.col("ingested_at") <= F.timestamp_micros(F.lit(until)))
+
+
+def _commit(spark: SparkSession, path: str, schema: StructType, number: int, until: int) -> None:
+    mark = [F.lit(number).cast("long"), F.timestamp_micros(F.lit(until))]
+    spark.range(1).select(*[c.alias(name) for c, name in zip(mark, schema.names)]).write.mode("append").parquet(path)
+
+
+def last_load(spark: SparkSession, target: str) -> tuple[int, int | None]:
+    """Number and high mark of the last committed incremental load; 0 and None before the first."""
+    marks = read_if_exists(spark, f"{target.rstrip('/')}/_marks", MARKS)
+    row = marks.agg(F.max("run"), F.unix_micros(F.max("high_mark"))).first()
     return (row[0] or 0), row[1]
 
 
 def incremental_revenue_load(
-    spark: SparkSession, revenue: DataFrame, target: str, until: dt.datetime
+    spark: SparkSession, revenue: DataFrame, target: str, until: int
 ) -> int:
     """Load the payments that arrived after the last committed high mark, up to ``until``.
 
@@ -126,29 +140,22 @@ def incremental_revenue_load(
     Returns the committed run number.
     """
     root = target.rstrip("/")
-    data, marks = f"{root}/revenue_events", f"{root}/_marks"
-    last_run, high = _last_mark(spark, marks)
-
-    def in_window(df: DataFrame) -> DataFrame:
-        df = df.where(F.col("ingested_at") <= F.lit(until))
-        return df if high is None else df.where(F.col("ingested_at") > F.lit(high))
-
-    new_rows = unique_payments(in_window(revenue))
+    data = f"{root}/revenue_events"
+    last_run, high = last_load(spark, root)
+    new_rows = unique_payments(_arrived(revenue, high, until))
     if exists(spark, data):
-        written = in_window(spark.read.parquet(data)).select("event_id")
+        written = _arrived(spark.read.parquet(data), high, until).select("event_id")
         new_rows = new_rows.join(written, "event_id", "left_anti")
     new_rows.select(*[f.name for f in SCHEMAS["revenue_events"].fields]).write.mode("append").parquet(data)
-    spark.createDataFrame([(last_run + 1, until)], MARKS).write.mode("append").parquet(marks)
+    _commit(spark, f"{root}/_marks", MARKS, last_run + 1, until)
     return last_run + 1
 
 
-def arrival_cutoffs(revenue: DataFrame, runs: int) -> list[dt.datetime]:
-    """``runs`` high marks splitting the arrival-time range evenly; the last is the latest arrival."""
-    lo, hi = revenue.agg(F.min("ingested_at"), F.max("ingested_at")).first()
-    if lo is None:
-        return []
-    step = (hi - lo) / runs
-    return [lo + step * (i + 1) for i in range(runs - 1)] + [hi]
+def arrival_cutoffs(revenue: DataFrame, runs: int, after: int | None = None) -> list[int]:
+    """``runs`` high marks splitting the arrival times later than ``after`` evenly; the last is the latest arrival."""
+    times = [F.unix_micros(f("ingested_at")) for f in (F.min, F.max)]
+    lo, hi = _arrived(revenue, after).agg(*times).first()
+    return [] if lo is None else [lo + (hi - lo) * (i + 1) // runs for i in range(runs)]
 
 
 LTV_STATE = StructType(
@@ -165,19 +172,21 @@ BATCHES = StructType([StructField("batch", LongType()), StructField("high_mark",
 def current_customer_ltv(spark: SparkSession, target: str) -> DataFrame:
     """The per-account revenue table as of the last committed batch."""
     root = target.rstrip("/")
-    last, _ = _last_batch(spark, root)
+    last, _ = last_batch(spark, root)
     if last == 0:
         return spark.createDataFrame([], LTV_STATE)
     return spark.read.parquet(f"{root}/customer_ltv/v={last}")
 
 
-def _last_batch(spark: SparkSession, root: str):
-    row = read_if_exists(spark, f"{root}/_batches", BATCHES).agg(F.max("batch"), F.max("high_mark")).first()
+def last_batch(spark: SparkSession, target: str) -> tuple[int, int | None]:
+    """Number and high mark of the last committed merge batch; 0 and None before the first."""
+    batches = read_if_exists(spark, f"{target.rstrip('/')}/_batches", BATCHES)
+    row = batches.agg(F.max("batch"), F.unix_micros(F.max("high_mark"))).first()
     return (row[0] or 0), row[1]
 
 
 def upsert_customer_ltv(
-    spark: SparkSession, revenue: DataFrame, target: str, batch: int, until: dt.datetime
+    spark: SparkSession, revenue: DataFrame, target: str, batch: int, until: int
 ) -> None:
     """Merge the payments that arrived up to ``until`` into the per-account table as batch ``batch``.
 
@@ -191,14 +200,12 @@ def upsert_customer_ltv(
     counted once by the batch's own de-duplication.
     """
     root = target.rstrip("/")
-    last, high = _last_batch(spark, root)
+    last, high = last_batch(spark, root)
     if batch <= last:
         return
     if batch != last + 1:
         raise ValueError(f"batch {batch} follows uncommitted batch {last + 1}")
-    window = revenue.where(F.col("ingested_at") <= F.lit(until))
-    if high is not None:
-        window = window.where(F.col("ingested_at") > F.lit(high))
+    window = _arrived(revenue, high, until)
     delta = (
         unique_payments(window, "customer_id", "event_date", "amount")
         .groupBy("customer_id")
@@ -218,4 +225,4 @@ def upsert_customer_ltv(
         F.greatest("last_event_date", "d_last").alias("last_event_date"),
     )
     merged.write.mode("overwrite").parquet(f"{root}/customer_ltv/v={batch}")
-    spark.createDataFrame([(batch, until)], BATCHES).write.mode("append").parquet(f"{root}/_batches")
+    _commit(spark, f"{root}/_batches", BATCHES, batch, until)

@@ -1,11 +1,14 @@
 """Streams and loads survive stops and reruns: results equal one pass over the whole table."""
 
 import os
+import time
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from cohortwise import jobs
 from cohortwise.oracles import oracle_sql
 from cohortwise.plans import loading
 from cohortwise.sources import read_table
@@ -114,7 +117,7 @@ def test_incremental_load_after_a_stop_before_commit(spark, scratch):
     cutoffs = loading.arrival_cutoffs(source, 3)
     loading.incremental_revenue_load(spark, source, scratch, cutoffs[0])
     # Stand in for a run that wrote part of its window and stopped before committing the mark.
-    window = source.where((F.col("ingested_at") > F.lit(cutoffs[0])) & (F.col("ingested_at") <= F.lit(cutoffs[1])))
+    window = source.where(F.unix_micros("ingested_at").between(cutoffs[0] + 1, cutoffs[1]))
     window.dropDuplicates(["event_id"]).limit(500).write.mode("append").parquet(f"{scratch}/revenue_events")
     for cutoff in cutoffs[1:]:
         loading.incremental_revenue_load(spark, source, scratch, cutoff)
@@ -122,6 +125,42 @@ def test_incremental_load_after_a_stop_before_commit(spark, scratch):
     assert_matches_sql(out, SQL["incremental_revenue_load"], base, key_len=1)
 
 
+@pytest.mark.parametrize("name", ["incremental_revenue_load", "upsert_customer_ltv", "stream_daily_revenue"])
+def test_published_job_goes_on_in_its_work_dir(spark, scratch, name):
+    base, source, work = data_dir("odd"), os.path.join(scratch, "tables"), os.path.join(scratch, "work")
+    folder = f"{source}/revenue_events.parquet"
+    os.makedirs(folder)
+    table = pq.read_table(f"{base}/revenue_events.parquet")
+    arrived = table["ingested_at"].to_numpy()
+    early = arrived <= np.sort(arrived)[len(arrived) // 2]
+    pq.write_table(table.filter(early), f"{folder}/part-0.parquet")
+    getattr(jobs, name)(spark, source, work_dir=work)
+    before = {os.path.join(d, f) for d, _, files in os.walk(work) for f in files if f.startswith("part-")}
+    pq.write_table(table.filter(~early), f"{folder}/part-1.parquet")
+    result = getattr(jobs, name)(spark, source, work_dir=work)
+    assert all(os.path.exists(f) for f in before)
+    assert_matches_sql(result, SQL[name], base, key_len=0 if name.startswith("stream") else 1)
+
+
+def test_cutoffs_hold_in_the_hour_that_summer_time_repeats(spark, scratch, monkeypatch):
+    monkeypatch.setenv("TZ", "America/New_York")
+    time.tzset()
+    try:
+        # Made-up payments, one every ten minutes around the end of summer time on 2023-11-05.
+        rows = spark.range(16).selectExpr(
+            "id AS event_id", "id % 3 AS customer_id", "DATE'2023-11-05' AS event_date", "'payment' AS event_type",
+            "CAST(10 AS DECIMAL(18,2)) AS amount", "timestamp_seconds(1699160400 + id * 600) AS ingested_at",
+        )
+        for batch, cutoff in enumerate(loading.arrival_cutoffs(rows, 4), start=1):
+            loading.incremental_revenue_load(spark, rows, f"{scratch}/load", cutoff)
+            loading.upsert_customer_ltv(spark, rows, f"{scratch}/merge", batch, cutoff)
+        assert spark.read.parquet(f"{scratch}/load/revenue_events").count() == 16
+        assert loading.current_customer_ltv(spark, f"{scratch}/merge").agg(F.sum("payment_count")).first()[0] == 16
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
 def test_set_aside_rows_are_exactly_the_late_and_unusable_ones(spark, scratch):
     base = data_dir("odd")
     con = duck_for(base)
