@@ -174,6 +174,34 @@ def _latest_per_account(updates: DataFrame, cols: list[str]) -> DataFrame:
     return updates.groupBy("customer_id").agg(latest.alias("s")).select("customer_id", *[f"s.{c}" for c in cols])
 
 
+_TOUCH = StructType(
+    [
+        StructField("touchpoint_date", DateType()),
+        StructField("touchpoint_id", LongType()),
+        StructField("channel", StringType()),
+    ]
+)
+TOUCH_UPDATES = StructType(
+    [
+        StructField("customer_id", LongType()),
+        StructField("touches", LongType()),
+        StructField("first", _TOUCH),
+        StructField("last", _TOUCH),
+    ]
+)
+_MRR = StructType(
+    [
+        StructField("event_date", DateType()),
+        StructField("subscription_id", LongType()),
+        StructField("mrr_amount", DecimalType(18, 2)),
+        StructField("event_type", StringType()),
+    ]
+)
+MRR_UPDATES = StructType(
+    [StructField("customer_id", LongType()), StructField("current", _MRR), StructField("changes", LongType())]
+)
+
+
 def run_first_last_touch(
     spark: SparkSession, source: str, work_dir: str, max_files_per_trigger: int | None = None
 ) -> None:
@@ -196,7 +224,7 @@ def run_first_last_touch(
 
 
 def first_last_touch_result(spark: SparkSession, work_dir: str) -> DataFrame:
-    updates = spark.read.parquet(f"{work_dir.rstrip('/')}/updates")
+    updates = read_batches(spark, f"{work_dir.rstrip('/')}/updates", TOUCH_UPDATES)
     latest = _latest_per_account(updates, ["touches", "first", "last"])
     return latest.select(
         "customer_id",
@@ -232,7 +260,7 @@ def run_account_mrr(
 
 
 def account_mrr_result(spark: SparkSession, work_dir: str) -> DataFrame:
-    updates = spark.read.parquet(f"{work_dir.rstrip('/')}/updates")
+    updates = read_batches(spark, f"{work_dir.rstrip('/')}/updates", MRR_UPDATES)
     latest = _latest_per_account(updates, ["current", "changes"])
     return latest.select(
         "customer_id",

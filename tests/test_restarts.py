@@ -13,7 +13,7 @@ from cohortwise.oracles import oracle_sql
 from cohortwise.plans import loading
 from cohortwise.sources import read_table
 from cohortwise.streaming import jobs as streams
-from tests.compare import assert_matches_sql, duck_for
+from tests.compare import assert_matches_sql, duck_for, duck_types
 from tests.conftest import data_dir
 
 SQL = oracle_sql()
@@ -71,6 +71,16 @@ def test_stream_resumes_from_checkpoint(spark, scratch, name, table, run, result
     assert_matches_sql(result(spark, work), SQL[name], base)
 
 
+@pytest.mark.parametrize("name,table,run,result", STREAMS, ids=[s[0] for s in STREAMS])
+def test_stream_without_files_yet_gives_an_empty_result(spark, scratch, name, table, run, result):
+    source = os.path.join(scratch, "source")
+    os.makedirs(source)
+    run(spark, source, os.path.join(scratch, "work"))
+    found = result(spark, os.path.join(scratch, "work"))
+    assert found.count() == 0
+    assert found.dtypes == duck_types(duck_for(data_dir("odd")), SQL[name])
+
+
 def test_load_rerun_adds_nothing(spark, scratch):
     base = data_dir("odd")
     first = {r["table_name"]: r for r in loading.load_input_tables(spark, base, scratch).collect()}
