@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortwise.llm.tables import WorkTables
+
 
 def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
@@ -32,29 +34,34 @@ def spread_lines(docs: DataFrame, min_sites: int, site_col: str = "source", text
     return reach.where(F.col("sites") > min_sites + slack).select("line_key").union(exact.select("line_key"))
 
 
-def remove_spread_lines(docs: DataFrame, min_sites: int = 10, max_share: float = 0.5, site_col: str = "source", text_col: str = "text") -> DataFrame:
+def remove_spread_lines(docs: DataFrame, min_sites: int = 10, site_col: str = "source", text_col: str = "text") -> DataFrame:
     """``docs`` without boilerplate lines, plus ``n_lines`` and ``n_removed`` per document.
 
-    A text of which such lines make up more than ``max_share`` of the characters stays whole: it is a
-    copy of a widely published text and not a text with boilerplate, and choosing among copies is a
-    task for near-duplicate removal.  The order and the white space of the other lines stay.
+    A text that itself occurs on ``min_sites`` sites spreads all its lines by being copied.  It loses only
+    those that are as widespread without such texts; choosing among copies is a task for near-duplicate
+    removal.  Every other text loses all its boilerplate lines, and is empty when it has no others.  The
+    order and the white space of the lines that stay are kept.
 
     Null texts stay null with no lines; an empty text has one empty line.  Repeated rows are cleaned
     alike.  Existing columns ``n_lines`` and ``n_removed`` are replaced.
     """
-    spread = spread_lines(docs, min_sites, site_col, text_col)
+    work = WorkTables(docs.sparkSession, "line-dedup")
     text_key = F.xxhash64(text_col)
-    lines = docs.select(text_key.alias("text_key"), F.explode(F.split(text_col, "\n")).alias("line")).select("text_key", _line_key(F.col("line")).alias("line_key"))
-    found = lines.join(spread, "line_key").groupBy("text_key").agg(F.collect_set("line_key").alias("spread")).withColumnRenamed("text_key", "found_key")
+    lines = docs.select(text_key.alias("text_key"), F.col(site_col).cast("string").alias("site"), F.explode(F.split(text_col, "\n")).alias("line"))
+    lines = lines.select("text_key", "site", _line_key(F.col("line")).alias("line_key"))
+    carried = work.save(lines.join(spread_lines(docs, min_sites, site_col, text_col), "line_key").distinct(), "carried")
+    # All lines of a text on that many sites are among the carried ones, so its sites can be counted there.
+    copied = carried.groupBy("text_key").agg(F.count_distinct("site").alias("sites")).where(F.col("sites") >= min_sites).select("text_key")
+    apart = carried.join(copied, "text_key", "left_anti").groupBy("line_key").agg(F.count_distinct("site").alias("sites")).where(F.col("sites") >= min_sites).select("line_key")
+    pairs = carried.select("text_key", "line_key")
+    gone = pairs.join(copied, "text_key", "left_anti").unionByName(pairs.join(copied, "text_key", "left_semi").join(apart, "line_key", "left_semi"))
+    found = gone.groupBy("text_key").agg(F.collect_set("line_key").alias("spread")).withColumnRenamed("text_key", "found_key")
 
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(text_col).alias("text"), text_key.alias("text_key")).join(found, F.col("text_key") == F.col("found_key"), "left")
     split = F.split("text", "\n")
     rows = rows.withColumn("kept", F.when(F.col("spread").isNotNull(), F.filter(split, lambda line: ~F.array_contains("spread", _line_key(line)))))
-    rows = rows.withColumn("new_text", F.array_join("kept", "\n"))
-    cleans = F.coalesce(F.length("new_text") >= (1 - max_share) * F.length("text"), F.lit(False))
-    rows = rows.withColumn("cleans", cleans)
     return rows.select(
-        *[F.when(F.col("cleans"), F.col("new_text")).otherwise(F.col("text")).alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c not in ("n_lines", "n_removed")],
+        *[F.coalesce(F.array_join("kept", "\n"), "text").alias(c) if c == text_col else F.col("row")[c].alias(c) for c in docs.columns if c not in ("n_lines", "n_removed")],
         F.when(F.col("text").isNull(), 0).otherwise(F.size(split)).cast("long").alias("n_lines"),
-        F.when(F.col("cleans"), F.size(split) - F.size("kept")).otherwise(0).cast("long").alias("n_removed"),
+        F.when(F.col("kept").isNotNull(), F.size(split) - F.size("kept")).otherwise(0).cast("long").alias("n_removed"),
     )

@@ -202,6 +202,18 @@ def test_boilerplate_lines_go_and_copied_texts_stay(spark, empty):
     assert line_dedup.remove_spread_lines(empty).count() == 0
 
 
+def test_short_texts_and_copies_lose_their_boilerplate(spark):
+    notice = "All rights reserved, and this notice is longer than the text above it."
+    rows = [(i, f"own {i}\n{notice}", f"s{i}") for i in range(12)]
+    rows += [(100 + i, f"a text that many sites copied\n{notice}", f"s{i}") for i in range(12)]
+    rows += [(200, notice, "s1"), (201, f"quoted: \na text that many sites copied\n{notice}", None)]
+    found = {r.doc_id: (r.text, r.n_removed) for r in line_dedup.remove_spread_lines(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert found[3] == ("own 3", 1)
+    assert found[105] == ("a text that many sites copied", 1)
+    assert found[200] == ("", 1)
+    assert found[201] == ("quoted: ", 2)
+
+
 def test_clauses_weigh_target_negation_and_report():
     # The sentences are made up for the test.
     model = toxicity.ToxicityModel({b"idiot": 4.0})
