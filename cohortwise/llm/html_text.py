@@ -1,8 +1,8 @@
 """Main text of web pages, by agreement among the pages of a host.
 
-Every page is parsed once and its containers are scored by the running text they hold.  The best
-container votes for its path, written as tags and classes without numbers, so that pages of one template
-vote alike.  The votes of a host are counted in Spark, and each page is then read again along the
+Every page is parsed once and its containers are scored by the running text they hold.  From the best
+one the search goes up to the element that holds the whole article, which votes for its path, written as
+tags and classes without numbers, so that pages of one template vote alike.  The votes of a host are counted in Spark, and each page is then read again along the
 host's winning path.  A page that a scoring rule would misjudge on its own follows the others.
 """
 
@@ -30,6 +30,9 @@ OUTSIDE_WORDS = set("ad ads advert advertisement banner breadcrumb breadcrumbs c
 #: Elements whose text can be an article, and elements that start a block of text.
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "td"}
 BLOCKS = CONTAINERS | set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote table thead tbody tfoot tr th figure figcaption address details summary hr br".split())
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Characters of unlinked text from which a container without a heading counts as running text.
+RUNNING_CHARS = 40
 #: An opening tag of these ends an open element of the same kind, whose closing tag may be missing.
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 
@@ -38,13 +41,15 @@ _MARK = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]
 _LETTERS = re.compile(r"[a-z]+")
 
 
-@dataclass
+@dataclass(eq=False)
 class Container:
     """An element that may hold the article: its path, and its blocks as (number, text) pairs."""
 
     path: str
     parent: Container | None
+    tag: str = ""
     score: float = 0.0
+    headed: bool = False
     texts: list[tuple[int, str]] = field(default_factory=list)
 
 
@@ -71,8 +76,9 @@ def parse(page: str) -> list[Container]:
         if top.outside or not text:
             return
         top.container.texts.append((block, text))
-        if not top.linked:
-            top.container.score += len(text.strip())
+        if not top.linked and (length := len(text.strip())):
+            top.container.score += length
+            top.container.headed |= top.tag in HEADINGS
 
     while found := _TAG.search(page, position):
         add(page[position : found.start()])
@@ -107,26 +113,50 @@ def parse(page: str) -> list[Container]:
                     break
         top = stack[-1]
         marks = [_LETTERS.findall(next(filter(None, m), "").lower()) for m in _MARK.findall(attributes)] if attributes else []
-        outside = top.outside or tag in OUTSIDE or any(w in OUTSIDE_WORDS for words in marks for w in words)
         container = top.container
+        outside = top.outside or tag in OUTSIDE or any(w in OUTSIDE_WORDS for words in marks for w in words)
         if tag in CONTAINERS and not outside:
             names = "".join(f".{'-'.join(words)}" for words in marks if words)
-            container = Container(f"{container.path}/{tag}{names}", container)
+            container = Container(f"{container.path}/{tag}{names}", container, tag)
             containers.append(container)
         stack.append(_Open(tag, container, outside, top.linked or tag == "a"))
     add(page[position:])
     return containers
 
 
+def _upwards(container: Container) -> list[Container]:
+    line = [container]
+    while line[-1].parent is not None:
+        line.append(line[-1].parent)
+    return line
+
+
 def best_path(containers: list[Container]) -> str:
-    """Path of the container with most running text; what it holds counts half for each step further up."""
+    """Path of the element that holds the whole article.
+
+    The search starts at the container with most running text, where what a container holds counts half
+    for each step further up.  An ``article`` or ``main`` around it is taken whole.  From there it goes
+    up as long as that adds running text: within ``main`` if there is one, else to other articles if it
+    is in an article, else to anything on the page.
+    """
     scores: Counter[int] = Counter()
     for c in containers:
         share, at = c.score, c
         while at is not None and share:
             scores[id(at)] += share
             share, at = share / 2, at.parent
-    return max(containers, key=lambda c: scores[id(c)]).path
+    line = _upwards(max(containers, key=lambda c: scores[id(c)]))
+    # The outermost of each kind: an article can hold others.
+    article, main = (next((c for c in reversed(line) if c.tag == tag), None) for tag in ("article", "main"))
+    whole = _upwards(article or main or line[0])
+    for c in containers:
+        if c.headed or c.score >= RUNNING_CHARS:
+            around = _upwards(c)
+            if main is not None and main not in around or main is None and article is not None and all(x.tag != "article" for x in around):
+                continue
+            held = {id(x) for x in around}
+            whole = whole[next(i for i, x in enumerate(whole) if id(x) in held) :]
+    return whole[0].path
 
 
 def text_along(containers: list[Container], path: str) -> str:
@@ -148,7 +178,7 @@ def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str =
     """The article of each page: id, url, ``text`` and ``path``, where in the page it was found.
 
     Menus, headers, footers, sidebars, notices, adverts, forms, scripts, styles and comments are left
-    out.  Character references are decoded, white space within a block becomes one space, and blocks
+    out where their element or the name of its class, id or role says what they are.  Character references are decoded, white space within a block becomes one space, and blocks
     are joined by line feeds.  A page without a container on the host's winning path uses its own best
     one.  A null or empty page has an empty text.  Pages without a host vote together.  Rows stay as
     they are, repeated ones included.

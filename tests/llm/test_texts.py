@@ -241,3 +241,21 @@ def test_main_text_follows_the_host(spark):
     assert found[0] == "\n".join(["A & B", "First para", "Second bold"] * 3)
     assert found[9] == "Short"
     assert (found[10], found[11], found[12]) == ("", "no markup at all", "")
+
+
+LONG = "A sentence of the article. " * 24
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<article><h1>Head</h1><p>Intro</p><div class='body'><p>{0}</div></article>", "Head\nIntro\n{0}"),
+        ("<article><div class='a'>{0}</div><div class='b'>Part two</div></article><p>Outside", "{0}\nPart two"),
+        ("<main><h1>Head</h1><article><p>{0}</article></main><div>Outside</div>", "Head\n{0}"),
+        ("<div>Site</div><div class='content'><h1>Head</h1><div class='body'><p>{0}</div></div>", "Head\n{0}"),
+        ("<article class='a'>{0}</article><article class='b'>Another article, long enough to be running text</article>", "{0}\nAnother article, long enough to be running text"),
+    ],
+)
+def test_main_text_is_the_whole_article(page, text):
+    containers = html_text.parse(f"<html><body>{page.format(LONG)}</body></html>")
+    assert html_text.text_along(containers, html_text.best_path(containers)) == text.format(LONG.strip())
