@@ -27,6 +27,8 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 OUTSIDE = {"head", "nav", "header", "footer", "aside", "form", "button", "select", "dialog", "menu", "svg", "object"} | RAW
 #: Words in a class, id or role that mark such parts.
 OUTSIDE_WORDS = set("ad ads advert advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disclaimer footer header login menu modal nav navbar navigation newsletter notice popup promo related reply replies share sidebar signup social sponsored subscribe widget".split())
+#: Words before them that say where on the page such a part is.
+PLACES = {"site", "page", "main", "global", "top", "bottom"}
 #: Elements whose text can be an article, and elements that start a block of text.
 CONTAINERS = {"html", "body", "main", "article", "section", "div", "td"}
 BLOCKS = CONTAINERS | set("p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote table thead tbody tfoot tr th figure figcaption address details summary hr br".split())
@@ -61,6 +63,21 @@ class _Open:
     linked: bool
 
 
+def _names_outside(attributes: str) -> bool:
+    """Whether a class, id or role is, or starts with, a word for parts outside the article.
+
+    ``comments-list`` and ``site-footer`` do; ``no-comments`` and ``has-sidebar`` don't.
+    """
+    for mark in _MARK.findall(attributes):
+        for name in next(filter(None, mark), "").lower().split():
+            words = _LETTERS.findall(name)
+            if len(words) > 1 and words[0] in PLACES:
+                del words[0]
+            if words and words[0] in OUTSIDE_WORDS:
+                return True
+    return False
+
+
 def parse(page: str) -> list[Container]:
     """Containers of a page in order of appearance, the page itself first.
 
@@ -114,7 +131,9 @@ def parse(page: str) -> list[Container]:
         top = stack[-1]
         marks = [_LETTERS.findall(next(filter(None, m), "").lower()) for m in _MARK.findall(attributes)] if attributes else []
         container = top.container
-        outside = top.outside or tag in OUTSIDE or any(w in OUTSIDE_WORDS for words in marks for w in words)
+        # Classes of the page and its article describe the layout; an article within an article can be a comment.
+        named = tag not in ("html", "body", "main") and not (tag == "article" and all(x.tag != "article" for x in stack))
+        outside = tag != "main" and (top.outside or tag in OUTSIDE or named and bool(marks) and _names_outside(attributes))
         if tag in CONTAINERS and not outside:
             names = "".join(f".{'-'.join(words)}" for words in marks if words)
             container = Container(f"{container.path}/{tag}{names}", container, tag)

@@ -259,3 +259,18 @@ LONG = "A sentence of the article. " * 24
 def test_main_text_is_the_whole_article(page, text):
     containers = html_text.parse(f"<html><body>{page.format(LONG)}</body></html>")
     assert html_text.text_along(containers, html_text.best_path(containers)) == text.format(LONG.strip())
+
+
+@pytest.mark.parametrize(
+    "page, text",
+    [
+        ("<body class='has-sidebar'><article><p>{0}</article>", "{0}"),
+        ("<body class='sidebar'><main class='comments no-comments'><p>{0}</main>", "{0}"),
+        ("<body><div class='with-header'><article class='notice'><p>{0}</article></div>", "{0}"),
+        ("<body><article><p>{0}<div class='post no-ads'>More</div><div class='comments-list'>Reader</div><div id='page-footer'>End</div></article>", "{0}\nMore"),
+        ("<body><article><p>{0}<article class='comment'>Reader</article></article>", "{0}"),
+    ],
+)
+def test_layout_classes_keep_the_article(page, text):
+    containers = html_text.parse(page.format(LONG))
+    assert html_text.text_along(containers, html_text.best_path(containers)) == text.format(LONG.strip())
