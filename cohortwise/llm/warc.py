@@ -2,13 +2,14 @@
 
 After :func:`register`, ``spark.read.format("warc").load(folder)`` plans one partition per archive file.  Filters on the record
 type and on header columns are applied while headers are parsed; the payload of a record that fails
-them, or that isn't asked for, is skipped by its length and never decompressed.
+them, or that isn't needed, is skipped by its length and never decompressed.
 """
 
 from __future__ import annotations
 
 import base64
 import gzip
+import hashlib
 import io
 import uuid
 from collections.abc import Iterator
@@ -69,8 +70,15 @@ def _skip(file: BinaryIO, length: int) -> None:
         length -= len(part)
 
 
-def records(file: BinaryIO, wanted: dict[str, set], with_payload: bool) -> Iterator[tuple]:
-    """Records as tuples of :data:`SCHEMA` whose header columns have one of the ``wanted`` values."""
+def _digest(sha1: bytes) -> str:
+    return "sha1:" + base64.b32encode(sha1).decode()
+
+
+def records(file: BinaryIO, wanted: dict[str, set], with_payload: bool, measured: bool = False) -> Iterator[tuple]:
+    """Records as tuples of :data:`SCHEMA` whose header columns have one of the ``wanted`` values.
+
+    If ``measured``, length and digest of a response are those of its stored payload, whatever its headers say.
+    """
     names = {header.lower(): column for column, header in HEADERS.items()}
     while line := file.readline():
         if not line.strip():
@@ -88,24 +96,27 @@ def records(file: BinaryIO, wanted: dict[str, set], with_payload: bool) -> Itera
             _skip(file, length)
             continue
         payload = None
-        if with_payload and row["record_type"] != "revisit":
+        measure = measured and row["record_type"] == "response"
+        if measure or with_payload and row["record_type"] != "revisit":
             http, _, payload = file.read(length).partition(b"\r\n\r\n")
             if b"content-encoding: gzip" in http.lower():
                 payload = gzip.decompress(payload)
+            if measure:
+                row["payload_length"], row["payload_digest"] = len(payload), _digest(hashlib.sha1(payload).digest())
         else:
             _skip(file, length)
-        yield (*row.values(), payload)
+        yield (*row.values(), payload if with_payload else None)
 
 
 class WarcReader(DataSourceReader):
-    def __init__(self, path: str, with_payload: bool):
-        self.path, self.with_payload = path, with_payload
+    def __init__(self, path: str, with_payload: bool, measured: bool):
+        self.path, self.with_payload, self.measured = path, with_payload, measured
         self.wanted: dict[str, set] = {}
 
     def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
         for f in filters:
             column = f.attribute[0] if isinstance(f, (EqualTo, EqualNullSafe, In)) else None
-            if column not in HEADERS:
+            if column not in HEADERS or self.measured and column in ("payload_length", "payload_digest"):
                 yield f
                 continue
             values = set(f.value) if isinstance(f, In) else {f.value}
@@ -130,7 +141,7 @@ class WarcReader(DataSourceReader):
         with files.open_input_file(partition.path) as raw:
             file = gzip.GzipFile(fileobj=raw) if partition.path.endswith(".gz") else io.BufferedReader(raw, 2**16)
             rows: list[tuple] = []
-            for row in records(file, self.wanted, self.with_payload):
+            for row in records(file, self.wanted, self.with_payload, self.measured):
                 rows.append(row)
                 if len(rows) == ROWS_PER_BATCH:
                     yield pa.RecordBatch.from_arrays([pa.array(c, t.type) for c, t in zip(zip(*rows), schema)], schema=schema)
@@ -162,7 +173,7 @@ class WarcWriter(DataSourceArrowWriter):
                 for name, header in HEADERS.items():
                     value = columns[name][row].as_py() if name in columns else None
                     if name == "payload_digest" and value is not None:
-                        value = "sha1:" + base64.b32encode(bytes.fromhex(value)).decode()
+                        value = _digest(bytes.fromhex(value))
                     if value is not None:
                         head.append(f"{header}: {' '.join(str(value).split())}")
                 payload = columns["payload"][row].as_py()
@@ -186,7 +197,9 @@ class WarcWriter(DataSourceArrowWriter):
 
 
 class WarcDataSource(DataSource):
-    """Options: ``path``, a file or folder by URI; ``payload``, false to read headers alone."""
+    """Options: ``path``, a file or folder by URI; ``payload``, false to leave payloads out; ``measured``,
+    true to take length and digest of responses from their stored payloads and not from headers.
+    """
 
     @classmethod
     def name(cls) -> str:
@@ -196,7 +209,7 @@ class WarcDataSource(DataSource):
         return SCHEMA
 
     def reader(self, schema: StructType) -> DataSourceReader:
-        return WarcReader(_uri(self.options["path"]), self.options.get("payload", "true").lower() != "false")
+        return WarcReader(_uri(self.options["path"]), self.options.get("payload", "true").lower() != "false", self.options.get("measured", "false").lower() == "true")
 
     def writer(self, schema: StructType, overwrite: bool) -> DataSourceArrowWriter:
         return WarcWriter(_uri(self.options["path"]), schema.names)
@@ -241,13 +254,14 @@ def archive_pages(pages: DataFrame, path: str, min_payload_bytes: int = 0, id_co
 
 
 def archived_pages(pages: DataFrame, min_payload_bytes: int = 0, id_col: str = "page_id") -> DataFrame:
-    """Archive pages in the shared folder and list the records from the archives' headers.
+    """Archive pages in the shared folder and list the records as read back.
 
     Returns per page the id, ``payload_bytes``, ``payload_digest`` (SHA-1 in base 32), ``record_type``
-    and ``refers_to``, the id of the response that a revisit stands for.
+    and ``refers_to``, the id of the response that a revisit stands for.  Length and digest of a response
+    are computed from the payload in the archive; a revisit holds none and has them in its headers.
     """
     folder = WorkTables(pages.sparkSession, "warc").folder
     archive_pages(pages, folder, min_payload_bytes, id_col)
-    found = pages.sparkSession.read.format("warc").option("payload", "false").load(folder)
+    found = pages.sparkSession.read.format("warc").option("payload", "false").option("measured", "true").load(folder)
     number = lambda c: F.regexp_extract(c, "<urn:page:(.*)>", 1).cast(pages.schema[id_col].dataType)
     return found.select(number("record_id").alias(id_col), F.col("payload_length").alias("payload_bytes"), F.regexp_replace("payload_digest", "^sha1:", "").alias("payload_digest"), "record_type", number("refers_to").alias("refers_to"))

@@ -1,6 +1,8 @@
 """Vector operators against full comparison, and archives read back."""
 
+import pathlib
 import random
+import re
 import tempfile
 
 import numpy as np
@@ -89,3 +91,18 @@ def test_archive_keeps_each_payload_once(spark):
     read = spark.read.format("warc").load(folder).where("record_type = 'response'").collect()
     assert sorted(bytes(r.payload).decode() for r in read) == sorted(["<p>é</p>", "other", "", "", "x" * 300_000])
     assert warc.archived_pages(pages.limit(0)).count() == 0
+
+
+def test_archived_payloads_are_measured_and_not_their_headers(spark, monkeypatch):
+    write = warc.archive_pages
+
+    def write_wrong_headers(pages, path, *options):
+        write(pages, path, *options)
+        for file in pathlib.Path(path.removeprefix("file:")).glob("*.warc"):
+            # Deliberately wrong headers, made up for the test.
+            file.write_bytes(re.sub(rb"(WARC-Payload-Length: )\d+|(WARC-Payload-Digest: sha1:)\w+", lambda m: (m[1] or m[2]) + b"7", file.read_bytes()))
+
+    monkeypatch.setattr(warc, "archive_pages", write_wrong_headers)
+    found = warc.archived_pages(spark.createDataFrame([(4, "u4", ""), (5, "u5", "<p>\u00e9</p>")], "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r.payload_bytes for r in found] == [0, 9]
+    assert found[0].payload_digest == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
