@@ -1,9 +1,9 @@
 """Score documents for toxicity with a weighted finite-state grammar over clauses.
 
-Words are put into classes: abuse (insults and threats), targets, negation and reported speech.  A
-small transducer per class reads a clause and says how it changes the weight of abusive words: aimed at
-somebody it counts more, negated or quoted it counts less.  The transducers are composed into one
-machine.  Which words are abusive, and how much, is learned from labelled documents; so is the step
+Words are put into classes, such as abuse, targets, negation and reported speech.  Small transducers
+read a clause and say what its words weigh.  Two know insults and threats as sequences of words that may
+be harmless alone; the others make abuse count more if aimed at somebody, and less if negated or quoted.
+The transducers are composed into one machine.  Which words are abusive, and how much, is learned from labelled documents; so is the step
 from the sum of clause scores to a probability.
 """
 
@@ -24,11 +24,22 @@ from cohortwise.llm.tables import schema_of
 from cohortwise.llm.words import PUNCTUATION, read_words, text_blocks
 
 ABUSE, TARGET, NEGATION, REPORT = "abuse", "target", "negation", "report"
+LINK, SCORN, WILL, INTENT, HARM = "link", "scorn", "will", "intent", "harm"
+#: Stands for words without a class between two that have one.
+OTHER = "other"
+KINDS = (ABUSE, TARGET, NEGATION, REPORT, LINK, SCORN, WILL, INTENT, HARM, OTHER)
 
 #: Closed word classes in English, German, French and Spanish.
 TARGETS = "you your he she they them him her du dich dir ihr sie er tu toi vous il elle ils tú usted ustedes él ella"
 NEGATIONS = "not no never nobody neither nicht kein keine nie pas jamais aucun nunca ningún"
 REPORTS = "said says called quoted wrote claimed sagte sagt nannte schrieb dit disait appelé écrit dijo dice llamó escribió"
+#: What links a person to an insult, and words that insult only when said of a person.
+LINKS = "are re is a an such the bist ist seid ein eine es est un une eres"
+SCORNS = "vermin filth garbage trash pig rat abschaum dreck schwein ordure porc basura cerdo"
+#: What announces a deed whose victim is named after the verb (English) or before it, and verbs that threaten then.
+WILLS = "will ll gonna"
+INTENTS = "werde werden vais allons voy vamos"
+HARMS = "bury burn strangle crush smash choke begraben verbrennen erwürgen enterrer brûler étrangler enterrar quemar"
 #: Insults and threats known without labels, with the weight they start from.
 KNOWN_ABUSE = "idiot moron stupid loser scum kill hurt destroy"
 KNOWN_WEIGHT = 2.0
@@ -55,7 +66,7 @@ class Transducer:
     def compose(self, other: Transducer) -> Transducer:
         """One machine that reads a clause as both would and multiplies their factors."""
         width, arcs = len(other.final), {}
-        for a, b, kind in product(range(len(self.final)), range(width), (ABUSE, TARGET, NEGATION, REPORT)):
+        for a, b, kind in product(range(len(self.final)), range(width), KINDS):
             to_a, by_a = self.arcs.get((a, kind), (a, 1.0))
             to_b, by_b = other.arcs.get((b, kind), (b, 1.0))
             arcs[a * width + b, kind] = to_a * width + to_b, by_a * by_b
@@ -70,13 +81,33 @@ class Transducer:
         return total * self.final[state]
 
 
+def _phrases(states: int, silent: set[str], arcs: dict[tuple[int, str], tuple[int, float]]) -> Transducer:
+    """A machine for unbroken sequences of words; ``silent`` classes weigh nothing outside them."""
+    broken = {(state, kind): (0, float(kind not in silent)) for state in range(states) for kind in KINDS}
+    return Transducer(broken | arcs, (1.0,) * states)
+
+
+#: "You are a ...": said of a person, words of scorn weigh something and abuse weighs more.
+INSULT = _phrases(
+    3,
+    {SCORN},
+    {(s, TARGET): (1, 1.0) for s in range(3)} | {(1, LINK): (2, 1.0), (2, LINK): (2, 1.0), (2, SCORN): (0, 1.0), (2, ABUSE): (0, 1.25)},
+)
+#: "Will ... you" and "werde dich ...": the word that completes the threat weighs something.
+THREAT = _phrases(
+    5,
+    {TARGET, HARM},
+    {(s, WILL): (1, 1.0) for s in range(5)}
+    | {(s, INTENT): (3, 1.0) for s in range(5)}
+    | {(1, HARM): (2, 0.0), (1, ABUSE): (2, 1.0), (2, TARGET): (0, 1.0), (3, TARGET): (4, 0.0), (4, HARM): (0, 1.0)},
+)
 #: Abuse counts more in a clause that names a target ...
 AIMED = Transducer({(0, TARGET): (1, 1.0)}, (1.0, 1.25))
 #: ... less after a negation, which reaches to the next abusive word ...
 NEGATED = Transducer({(0, NEGATION): (1, 1.0), (1, ABUSE): (0, 0.5)}, (1.0, 1.0))
 #: ... and less where somebody else's words are reported.
 REPORTED = Transducer({(0, REPORT): (1, 1.0)}, (1.0, 0.7))
-GRAMMAR = AIMED.compose(NEGATED).compose(REPORTED)
+GRAMMAR = INSULT.compose(THREAT).compose(AIMED).compose(NEGATED).compose(REPORTED)
 
 
 @dataclass(frozen=True)
@@ -87,9 +118,12 @@ class ToxicityModel:
     coefficients: tuple[float, float] = (-2.0, 1.0)
 
     def lexicon(self) -> dict[bytes, tuple[str, float]]:
-        closed = {w.encode(): (kind, 0.0) for kind, words in ((TARGET, TARGETS), (NEGATION, NEGATIONS), (REPORT, REPORTS)) for w in words.split()}
+        def closed(*classes: tuple[str, str, float]) -> dict[bytes, tuple[str, float]]:
+            return {w.encode(): (kind, weight) for kind, words, weight in classes for w in words.split()}
+
+        phrases = closed((LINK, LINKS, 0.0), (WILL, WILLS, 0.0), (INTENT, INTENTS, 0.0), (SCORN, SCORNS, KNOWN_WEIGHT), (HARM, HARMS, KNOWN_WEIGHT))
         abusive = {w: (ABUSE, weight) for w, weight in self.weights.items()}
-        return abusive | closed
+        return phrases | abusive | closed((TARGET, TARGETS, KNOWN_WEIGHT), (NEGATION, NEGATIONS, 0.0), (REPORT, REPORTS, 0.0))
 
 
 def _clause_scores(lexicon: dict[bytes, tuple[str, float]]):
@@ -99,7 +133,7 @@ def _clause_scores(lexicon: dict[bytes, tuple[str, float]]):
     hashes = read_words([w.removesuffix(b"*") for w in lexicon]).hashes + np.array([w.endswith(b"*") for w in lexicon], np.uint64)
     order = np.argsort(hashes)
     known = hashes[order]
-    abusive = np.array([entries[i][0] == ABUSE for i in order])
+    abusive = np.array([entries[i][0] in (ABUSE, SCORN, HARM) for i in order])
     stems = sorted({len(w) - 1 for w in lexicon if w.endswith(b"*")}, reverse=True)
 
     def score(texts: list[bytes]) -> list[float]:
@@ -118,12 +152,14 @@ def _clause_scores(lexicon: dict[bytes, tuple[str, float]]):
         sums = [0.0] * len(texts)
         matched = np.isin(clause, clause[abusive[at]])
         run: list[tuple[str, float]] = []
-        last = None
-        for t, c, i in [*zip(text[matched].tolist(), clause[matched].tolist(), order[at[matched]].tolist()), (0, -1, 0)]:
+        last, before = None, -1
+        for t, c, i, word in [*zip(text[matched].tolist(), clause[matched].tolist(), order[at[matched]].tolist(), found[matched].tolist()), (0, -1, 0, 0)]:
             if last is not None and (t, c) != last:
                 sums[last[0]] += GRAMMAR.score(run)
                 run = []
-            last = t, c
+            elif word != before + 1:
+                run.append((OTHER, 0.0))
+            last, before = (t, c), word
             run.append(entries[i])
         return sums
 

@@ -222,6 +222,16 @@ def test_clauses_weigh_target_negation_and_report():
     assert none == 0 < negated < reported < plain < aimed
 
 
+def test_insults_and_threats_are_sequences_of_words():
+    # The sentences are made up for the test.
+    score = toxicity._clause_scores(toxicity.ToxicityModel({b"idiot": 4.0}).lexicon())
+    assert min(score([b"I will bury you", "Ich werde dich verbrennen".encode(), b"you are vermin", b"He is such a pig."])) > 0
+    harmless = [b"they bury a pig", b"you will not bury him", b"we will, bury you", b"you are not vermin", b"you are near the pig", b"will you burn a candle"]
+    assert score(harmless) == [0.0] * len(harmless)
+    said_of, beside = score([b"you are an idiot", b"you saw an idiot"])
+    assert said_of > beside > 0
+
+
 def test_toxicity_is_learned_for_held_out_documents(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
