@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortwise.llm import byte_bpe, html_text, line_dedup, ngram_join, packing, substring_dedup, toxicity, vector_dedup, vector_search, warc
+from cohortwise.llm import byte_bpe, exact_search, html_text, importance, line_dedup, ngram_join, packing, source_audit, substring_dedup, toxicity, vector_dedup, vector_search, warc
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -75,3 +75,21 @@ def token_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def highest_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five embeddings of largest whole-number inner product with every fiftieth one."""
+    vectors = _table(spark, tables_dir, "embeddings")
+    return exact_search.largest_inner_products(vectors, F.col("vec_id") % 50 == 0, k=5, scale=256)
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source's word use is from its language's other sources, and by which terms."""
+    return source_audit.audit_sources(_table(spark, tables_dir, "documents"), min_docs=3, top_terms=200)
+
+
+def benchmark_like_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weights of all documents by likeness to the benchmark's texts, and the five in a hundred drawn."""
+    docs, target = _table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark")
+    found = importance.resample_towards(docs, target, percent=5, longest=3, buckets=10_000, min_words=20)
+    return found.select("doc_id", "n_features", "weight", "score", "rank")

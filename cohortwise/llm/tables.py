@@ -3,7 +3,11 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterable, Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -23,6 +27,22 @@ def schema_of(kept: list[T.StructField], added: str) -> T.StructType:
     return T.StructType([*kept, *T.StructType.fromDDL(added).fields])
 
 
+def runs(batches: Iterable[pa.RecordBatch], keys: int) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Cut sorted batches where any of the first ``keys`` columns changes: (key values, rows).
+
+    A run that goes on in the next batch comes in several parts.  Keys must not hold nulls.
+    """
+    for batch in batches:
+        if not len(batch):
+            continue
+        changes = np.zeros(len(batch) - 1, bool)
+        for column in batch.columns[:keys]:
+            changes |= pc.not_equal(column[1:], column[:-1]).to_numpy(zero_copy_only=False)
+        edges = [0, *(np.flatnonzero(changes) + 1).tolist(), len(batch)]
+        for start, end in zip(edges, edges[1:]):
+            yield tuple(c[start].as_py() for c in batch.columns[:keys]), batch.slice(start, end - start)
+
+
 class WorkTables:
     """Parquet tables of one run in the cluster's shared folder.
 

@@ -100,12 +100,12 @@ def read_words(texts: list[bytes], lower: bool = False, separators: np.ndarray =
     return WordBatch(source, text_starts, starts, ends, hashes, np.searchsorted(starts, text_starts))
 
 
-def text_blocks(column: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
-    """(first row, texts as bytes, null as empty) in blocks of limited size."""
+def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[tuple[int, list[bytes]]]:
+    """(first row, texts as bytes, null as empty) in blocks of ``limit`` bytes, or of one longer text."""
     first, block, size = 0, [], 0
     for row, text in enumerate(column.cast(pa.binary())):
         text = text.as_py() or b""
-        if block and size + len(text) > BLOCK_BYTES:
+        if block and size + len(text) > limit:
             yield first, block
             first, block, size = row, [], 0
         block.append(text)
