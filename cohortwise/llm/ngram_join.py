@@ -9,7 +9,7 @@ Pairs to try come from an exact rule: with a similarity of ``percent`` or more,
 elements among the first few of each, in any fixed order.  Several are asked for, since unrelated texts
 often share one.  Rare shingles come first in that order, so a
 passage that half of all documents quote doesn't bring them together.  The order needs the frequency of
-shingles only roughly and uses a table of fixed size.
+shingles only roughly and uses a table of bounded size.
 
 Groups grow in steps, so that pairs within a group needn't all be compared.  First every set is tried
 against two others per common shingle.  Then sets that crowd around one shingle are put into leaves,
@@ -35,8 +35,8 @@ from cohortwise.llm.words import WORD_BASE, mix, read_words, run_hashes, text_bl
 
 #: Groups that shingles are hashed into: the dimensions of the tree.
 GROUPS = 64
-#: Cells of the table of rough shingle frequencies, and the rows it is summed in.
-CELLS, SLICES = 2**20, 64
+#: Fewest and most bits in the number of cells of the table of rough shingle frequencies, and the rows it is summed in.
+CELL_BITS, SLICES = (16, 23), 64
 #: Sets around one shingle that are joined at a time.
 LEAF = 500
 
@@ -64,24 +64,31 @@ def shingle_hashes(texts: list[bytes], size: int) -> tuple[np.ndarray, np.ndarra
 
 
 def _frequencies(docs: DataFrame, size: int) -> np.ndarray:
-    """log2 of the count of all shingles that fall into each cell, rounded up: 1 MB at any input size."""
-    width = CELLS // SLICES
+    """log2 of the count of all shingles that fall into each cell, rounded up.
+
+    The table grows with the texts, so that rare shingles stay apart from common ones, up to 8 MB.
+    """
+    held = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    cells = 1 << min(max((held // 16).bit_length(), CELL_BITS[0]), CELL_BITS[1])
+    width = cells // SLICES
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(CELLS, np.int64)
+        counts = np.zeros(cells, np.uint32)
         for batch in batches:
             for _, texts in text_blocks(batch.column(0)):
                 hashes, _ = shingle_hashes(texts, size)
-                counts += np.bincount((hashes % np.uint64(CELLS)).astype(np.int64), minlength=CELLS)
+                np.add.at(counts, hashes & np.uint64(cells - 1), 1)
         if counts.any():
-            parts = [c.tobytes() for c in counts.astype(np.uint32).reshape(SLICES, width)]
+            # Most counts of one task are small: each slice is sent in the narrowest type that holds it.
+            parts = [c.astype(np.min_scalar_type(c.max())).tobytes() for c in counts.reshape(SLICES, width)]
             yield pa.RecordBatch.from_arrays([pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary())], names=["slice", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for part, counts in zip(batch.column(0).to_pylist(), batch.column(1)):
-                sums[part] = sums.get(part, 0) + np.frombuffer(counts.as_buffer(), np.uint32).astype(np.int64)
+                held = counts.as_buffer()
+                sums[part] = sums.get(part, 0) + np.frombuffer(held, f"u{held.size // width}").astype(np.int64)
         levels = [np.ceil(np.log2(np.maximum(c, 1))).astype(np.uint8).tobytes() for c in sums.values()]
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(levels, pa.binary())], names=["slice", "counts"])
 
@@ -104,7 +111,7 @@ def _points(docs: DataFrame, size: int, percent: int) -> DataFrame:
             for first, texts in text_blocks(batch.column(2)):
                 hashes, starts = shingle_hashes(texts, size)
                 # The rarity goes into the top bits, so that plain order is order by frequency.
-                ordered = hashes >> np.uint64(6) | level[hashes % np.uint64(CELLS)].astype(np.uint64) << np.uint64(58)
+                ordered = hashes >> np.uint64(6) | level[hashes & np.uint64(len(level) - 1)].astype(np.uint64) << np.uint64(58)
                 sizes, keys, counts, leading = [], [], [], []
                 for a, b in zip(starts[:-1], starts[1:]):
                     own = np.unique(ordered[a:b])
@@ -320,6 +327,7 @@ def link_similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id
     more = _joined(near.join(open_pairs, ["x", "y"], "left_semi").join(bodies, "set_key"), ["x", "y"], size, percent)
 
     groups = connected_components(links.union(more), work, "components")
+    work.drop_all_but("sizes", "components")
     rows = points.join(groups, F.col("set_key") == F.col("node"), "left").select("id", "text_key", "n", F.when(F.col("n") > 0, F.coalesce("component", "set_key")).alias("group"))
     first = rows.where("n > 0").groupBy("group").agg(F.min("id").alias("first_id"), F.min(F.struct(F.col("id").isNull(), "id", "text_key")).alias("first"))
     rows = rows.join(first, "group", "left")

@@ -13,6 +13,9 @@ from pyspark.sql import types as T
 
 from cohortwise.session import shared_dir
 
+#: Whether Spark deletes the shuffle files of a query when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, lengthened until no column of ``df`` has it in any case."""
@@ -57,12 +60,24 @@ class WorkTables:
         self.written: set[str] = set()
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` and return it as read back."""
+        """Write ``df`` and return it as read back.
+
+        Nothing reads the shuffle files of the step again, so they go as soon as it is written.
+        """
         path = f"{self.folder}/{name}"
-        df.write.option("compression", "zstd").parquet(path)
+        before = self.spark.conf.get(SHUFFLE_CLEANUP, "false")
+        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
+        try:
+            df.write.option("compression", "zstd").parquet(path)
+        finally:
+            self.spark.conf.set(SHUFFLE_CLEANUP, before)
         self.written.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def drop_all_but(self, *prefixes: str) -> None:
+        """Remove every table whose name begins with none of ``prefixes``."""
+        self.drop(*[name for name in self.written if not name.startswith(prefixes)])
+
     def drop(self, *names: str) -> None:
         for name in names:
             if name in self.written:
