@@ -9,7 +9,7 @@ until the caller acts on it.  The evaluation date is 2024-06-30 throughout.
 Jobs that write (the loads, the scoring run, the dashboard refresh and the
 streams) run when called, each in a fresh folder below the session's
 ``spark.checkpoint.dir``, and return a DataFrame over what they wrote.  The
-churn results of one session share one model fit.
+churn results share one model fit, kept there until the input files change.
 """
 
 from __future__ import annotations
@@ -28,9 +28,10 @@ from cohortwise.operators import (
     revenue,
 )
 from cohortwise.plans import churn_scoring, dashboard, loading
-from cohortwise.plans.storage import fingerprint, run_id
+from cohortwise.plans.storage import read_if_exists, run_id
 from cohortwise.session import shared_dir
 from cohortwise.sources import Tables, read_table, read_tables
+from cohortwise.sources.schemas import SCHEMAS
 from cohortwise.sources.tables import table_path
 from cohortwise.streaming import jobs as streams
 
@@ -330,42 +331,15 @@ def split_customers(spark: SparkSession, base: str) -> DataFrame:
     return churn_model.split_customers(_customers(spark, base))
 
 
-_FITS: dict[tuple, tuple] = {}
-
-
-def _inputs_stamp(spark: SparkSession, base: str) -> tuple:
-    tables = ("customers", "subscriptions", "revenue_events")
-    return (spark.sparkContext.applicationId, base, *[fingerprint(spark, table_path(base, t)) for t in tables])
-
-
-def _scaled(spark: SparkSession, base: str):
-    # The feature table feeds the statistics, the fit and the scores; it is
-    # written once to the shared checkpoint folder instead of being derived
-    # from the fact tables for each of them.
-    features = churn_features(spark, base).checkpoint()
-    split = split_customers(spark, base)
-    scaler = churn_model.fit_scaler(features, split)
-    return churn_model.standardize(features, split, scaler), scaler
-
-
 def standardize_features(spark: SparkSession, base: str) -> DataFrame:
     """Features z-scored with training-account statistics."""
-    return _scaled(spark, base)[0]
+    features = churn_features(spark, base).checkpoint()
+    return churn_model.standardize(features, churn_model.fit_scaler(features))
 
 
 def _fitted(spark: SparkSession, base: str):
-    """Standardised features and the fitted model, fitted once per session and input files.
-
-    The fit is a deterministic function of the three input tables, so results
-    that need it within one session share it; any change to the files (or a
-    new session) fits again.
-    """
-    stamp = _inputs_stamp(spark, base)
-    if stamp not in _FITS:
-        standardized, scaler = _scaled(spark, base)
-        _FITS.clear()
-        _FITS[stamp] = (standardized, churn_model.fit_churn_model(standardized, scaler))
-    return _FITS[stamp]
+    """Standardised features and the fitted model, fitted once per state of the input files."""
+    return churn_scoring.stored_fit(spark, base, f"{shared_dir(spark)}/cohortwise/churn_fits")
 
 
 def churn_model_coefficients(spark: SparkSession, base: str) -> DataFrame:
@@ -465,6 +439,11 @@ def refresh_dashboard_views(spark: SparkSession, base: str, work_dir: str | None
     )
 
 
+def dashboard_release(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    """Publishes the four dashboard data sets as one release."""
+    return dashboard.publish_dashboard(spark, _tables(spark, base), _work_dir(spark, "dashboard_release", work_dir))
+
+
 def incremental_revenue_load(spark: SparkSession, base: str, runs: int = 4, work_dir: str | None = None) -> DataFrame:
     """Payments loaded in arrival-time runs, each event once."""
     target = _work_dir(spark, "incremental_revenue_load", work_dir)
@@ -472,7 +451,7 @@ def incremental_revenue_load(spark: SparkSession, base: str, runs: int = 4, work
     _, loaded = loading.last_load(spark, target)
     for cutoff in loading.arrival_cutoffs(source, runs, loaded):
         loading.incremental_revenue_load(spark, source, target, cutoff)
-    return spark.read.parquet(f"{target}/revenue_events")
+    return read_if_exists(spark, f"{target}/revenue_events", SCHEMAS["revenue_events"])
 
 
 def upsert_customer_ltv(spark: SparkSession, base: str, batches: int = 4, work_dir: str | None = None) -> DataFrame:
@@ -534,6 +513,21 @@ def stream_account_mrr(spark: SparkSession, base: str, work_dir: str | None = No
     )
 
 
+def cohort_payback_months(spark: SparkSession, base: str) -> DataFrame:
+    """Months until each signup month and first-touch channel has earned back its acquisition spend."""
+    return economics.cohort_payback_months(_touches(spark, base), _customers(spark, base), _revenue(spark, base))
+
+
+def expansion_by_channel(spark: SparkSession, base: str) -> DataFrame:
+    """Expansion and contraction MRR per month and first-touch channel."""
+    return revenue.expansion_by_channel(_subscriptions(spark, base), _touches(spark, base), _customers(spark, base))
+
+
+def refund_rate_by_tier(spark: SparkSession, base: str) -> DataFrame:
+    """Refunds against collected payments per month and tier."""
+    return revenue.refund_rate_by_tier(_revenue(spark, base), _customers(spark, base))
+
+
 def ltv_quantiles_by_tier(spark: SparkSession, base: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile lifetime revenue per tier."""
     return economics.ltv_quantiles_by_tier(_customers(spark, base), _revenue(spark, base))

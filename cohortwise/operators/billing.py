@@ -7,7 +7,11 @@ The join with the price list is a plain one; Spark broadcasts the list when it i
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -114,42 +118,35 @@ def billing_reconciliation(
     )
 
 
-LEDGER_STEP = "customer_id long, step int, event_type string, event_date date, mrr_amount decimal(18,2), plan_tier string"
-
-
 def _fold_levels(up: float, down: float):
     """Running MRR levels over changes sorted by (customer_id, event_date, subscription_id).
 
-    Rows arrive in that order within a partition, so one account's state is a
-    single running level carried from row to row (and across Arrow batches);
-    no account's history is held in memory.
+    The k-th changes of all accounts in a batch are worked out at once.  An
+    account that goes on in the next batch takes its level and step along; no
+    account's history is held in memory.
     """
 
-    def run(batches):
-        import decimal
-
-        import pandas as pd
-
-        account, level, step = None, 0.0, 0
-        for pdf in batches:
-            steps, levels = [], []
-            for cid, price, kind in zip(pdf["customer_id"], pdf["monthly_price"], pdf["event_type"]):
-                if cid != account:
-                    account, level, step = cid, float(price), 0
-                level = float(int(level * (up if kind == "upgrade" else down) // 1))
-                step += 1
-                steps.append(step)
-                levels.append(decimal.Decimal(int(level)))
-            yield pd.DataFrame(
-                {
-                    "customer_id": pdf["customer_id"],
-                    "step": steps,
-                    "event_type": pdf["event_type"],
-                    "event_date": pdf["event_date"],
-                    "mrr_amount": levels,
-                    "plan_tier": pdf["plan_tier"],
-                }
-            )
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        account, level, done = None, 0.0, 0
+        for batch in batches:
+            if not len(batch):
+                continue
+            ids = batch["customer_id"].to_numpy()
+            factors = np.where(pc.equal(batch["event_type"], "upgrade").to_numpy(zero_copy_only=False), up, down)
+            levels = batch["monthly_price"].cast(pa.float64()).to_numpy(zero_copy_only=False).copy()
+            firsts = np.flatnonzero(np.diff(ids, prepend=ids[0] - 1))
+            place = np.arange(len(ids)) - np.repeat(firsts, np.diff(firsts, append=len(ids)))
+            steps = place + 1
+            if ids[0] == account:
+                levels[0] = level
+                steps[ids == account] += done
+            by_place = np.argsort(place, kind="stable")
+            for rows in np.split(by_place, np.cumsum(np.bincount(place))[:-1]):
+                before = levels[rows] if place[rows[0]] == 0 else levels[rows - 1]
+                levels[rows] = np.floor(before * factors[rows])
+            account, level, done = ids[-1], levels[-1], steps[-1]
+            columns = [batch["customer_id"], pa.array(steps, pa.int32()), batch["event_type"], batch["event_date"], pa.array(levels), batch["plan_tier"]]
+            yield pa.RecordBatch.from_arrays(columns, names=["customer_id", "step", "event_type", "event_date", "level", "plan_tier"])
 
     return run
 
@@ -190,7 +187,10 @@ def subscription_ledger(
     )
     folded = ordered.select(
         "customer_id", "monthly_price", "event_type", "event_date", "plan_tier"
-    ).mapInPandas(_fold_levels(up, down), LEDGER_STEP)
+    ).mapInArrow(
+        _fold_levels(up, down),
+        "customer_id long, step int, event_type string, event_date date, level double, plan_tier string",
+    )
     counts = changes.groupBy("customer_id").agg(F.count(F.lit(1)).alias("changes"))
     money = "decimal(18,2)"
     start = accounts.select(
@@ -213,6 +213,7 @@ def subscription_ledger(
             "plan_tier",
         )
     )
+    folded = folded.withColumn("mrr_amount", F.col("level").cast(money)).drop("level")
     return start.unionByName(folded).unionByName(cancel)
 
 

@@ -91,8 +91,8 @@ def churn_features(
     )
 
 
-def split_customers(customers: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
-    """Seeded 80/20 holdout: ``is_test`` depends only on the seed and ``customer_id``.
+def holdout(test_fraction: float = 0.2, seed: int = 42) -> Column:
+    """1 for the accounts held out from training, else 0; depends only on the seed and ``customer_id``.
 
     A 64-bit hash of (seed, id) is mapped to one of a million buckets, so the
     split is the same whatever the row order or partitioning, and adding
@@ -100,9 +100,12 @@ def split_customers(customers: DataFrame, test_fraction: float = 0.2, seed: int
     """
     buckets = 1_000_000
     bucket = F.pmod(F.xxhash64(F.lit(seed), F.col("customer_id")), F.lit(buckets))
-    return customers.select(
-        "customer_id", (bucket < int(round(test_fraction * buckets))).cast("int").alias("is_test")
-    )
+    return (bucket < int(round(test_fraction * buckets))).cast("int")
+
+
+def split_customers(customers: DataFrame, test_fraction: float = 0.2, seed: int = 42) -> DataFrame:
+    """Seeded 80/20 holdout split of accounts, as ``is_test``."""
+    return customers.select("customer_id", holdout(test_fraction, seed).alias("is_test"))
 
 
 @dataclass(frozen=True)
@@ -117,9 +120,9 @@ class Scaler:
         return (F.col(feature) - F.lit(self.means[feature])) / F.lit(self.scales[feature])
 
 
-def fit_scaler(features: DataFrame, split: DataFrame) -> Scaler:
+def fit_scaler(features: DataFrame, is_test: Column | None = None) -> Scaler:
     """Means and population standard deviations over training accounts (``is_test = 0``)."""
-    train = features.join(split.where(F.col("is_test") == 0), "customer_id", "left_semi")
+    train = features.where((holdout() if is_test is None else is_test) == 0)
     aggs = [F.count(F.lit(1)).alias("n")]
     for f in FEATURES:
         aggs += [F.avg(f).alias(f"m_{f}"), F.stddev_pop(f).alias(f"s_{f}")]
@@ -129,12 +132,12 @@ def fit_scaler(features: DataFrame, split: DataFrame) -> Scaler:
     return Scaler(means, scales, int(row["n"]))
 
 
-def standardize(features: DataFrame, split: DataFrame, scaler: Scaler) -> DataFrame:
+def standardize(features: DataFrame, scaler: Scaler, is_test: Column | None = None) -> DataFrame:
     """Z-scores of every account's features with the training statistics."""
-    return features.join(split, "customer_id").select(
+    return features.select(
         "customer_id",
         "is_churned",
-        "is_test",
+        (holdout() if is_test is None else is_test).alias("is_test"),
         *[scaler.z(f).alias(f"z_{f}") for f in FEATURES],
     )
 
@@ -255,6 +258,19 @@ def model_coefficients(spark, model: ChurnModel) -> DataFrame:
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
+def model_table(spark, model: ChurnModel) -> DataFrame:
+    """Everything that makes up the model, one row per term; :func:`read_model` takes it back."""
+    rows = [("intercept", model.intercept, None, None, model.scaler.n_train)]
+    rows += [(f, model.coefficients[f], model.scaler.means[f], model.scaler.scales[f], None) for f in FEATURES]
+    return spark.createDataFrame(rows, "term string, coefficient double, mean double, scale double, n_train long")
+
+
+def read_model(table: DataFrame) -> ChurnModel:
+    rows = {r["term"]: r for r in table.collect()}
+    means, scales, coefficients = ({f: rows[f][c] for f in FEATURES} for c in ("mean", "scale", "coefficient"))
+    return ChurnModel(Scaler(means, scales, rows["intercept"]["n_train"]), rows["intercept"]["coefficient"], coefficients)
+
+
 def churn_accuracy(model: ChurnModel, standardized: DataFrame) -> DataFrame:
     """Holdout accounts and the share classified correctly at probability 0.5."""
     test = standardized.where(F.col("is_test") == 1)

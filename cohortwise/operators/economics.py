@@ -22,12 +22,12 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwise import DEFAULT_AS_OF
-from cohortwise.functions import month_start, months_active, ratio
-from cohortwise.operators.accounts import account_channel_touches, account_revenue
+from cohortwise.functions import calendar_months, month_start, months_active, ratio
+from cohortwise.operators.accounts import account_channel_touches, account_journeys, account_months, account_revenue
 from cohortwise.sources import unique_touches
 
 
@@ -270,6 +270,46 @@ def payback_by_channel(
     )
 
 
+def cohort_payback_months(touchpoints: DataFrame, customers: DataFrame, revenue: DataFrame) -> DataFrame:
+    """Months until the revenue of each signup month and first-touch channel covers what its accounts cost.
+
+    ``payback_months`` counts calendar months after the signup month; revenue
+    booked earlier counts from month 0.  It is the first month that covers the
+    spend, even if later refunds undo that, and null when none does or no cost
+    is known.
+
+    Payments become one row per account and month, and those one row per
+    group and age, before the running total is taken.
+    """
+    accounts = (
+        account_journeys(touchpoints)
+        .join(customers.select("customer_id", month_start("signup_date").alias("cohort_month")), "customer_id")
+        .select("customer_id", "cohort_month", F.col("first_touch.channel").alias("first_channel"), "touch_cost")
+    )
+    age = F.greatest(calendar_months("cohort_month", "month"), F.lit(0))
+    group = ["cohort_month", "first_channel"]
+    joined = accounts.select(*group, F.lit(0).alias("age"), F.lit(1).alias("accounts"), "touch_cost", F.lit(None).cast("decimal(28,2)").alias("revenue"))
+    paid = (
+        account_months(revenue)
+        .join(accounts.drop("touch_cost"), "customer_id")
+        .select(*group, age.alias("age"), F.lit(0).alias("accounts"), F.lit(None).cast("decimal(28,2)").alias("touch_cost"), "revenue")
+    )
+    by_age = joined.unionByName(paid).groupBy(*group, "age").agg(F.sum("accounts").alias("accounts"), _money_sum("touch_cost").alias("spend"), _money_sum("revenue").alias("revenue"))
+    whole = Window.partitionBy(*group)
+    so_far = whole.orderBy(F.asc_nulls_last("age")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    covered = F.coalesce(F.sum("revenue").over(so_far), F.lit(0)) >= F.sum("spend").over(whole)
+    return (
+        by_age.withColumn("covered", covered)
+        .groupBy(*group)
+        .agg(
+            F.sum("accounts").cast("long").alias("accounts"),
+            _money_sum("spend").alias("total_spend"),
+            F.coalesce(_money_sum("revenue"), F.lit(0).cast("decimal(28,2)")).alias("total_revenue"),
+            F.min(F.when(F.col("covered"), F.col("age"))).alias("payback_months"),
+        )
+    )
+
+
 def ltv_quantiles_by_tier(
     customers: DataFrame,
     revenue: DataFrame,

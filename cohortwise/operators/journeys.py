@@ -15,22 +15,18 @@ def flag_conversion_touch(touchpoints: DataFrame) -> DataFrame:
     """Recompute ``is_conversion``: 1 on each account's latest touch (ties: highest id), else 0.
 
     The latest touch per account comes from map-side combined aggregates over
-    (account, channel, day) cells; touches then
-    meet it in a join on ``customer_id``, where adaptive execution splits a hot
-    account's partition.  A window over accounts would put a hot account's
-    whole journey in one task instead.
+    (account, channel, day) cells.  Touches meet it by their own id, so the
+    shuffle is even however many touches one account has.
     """
     touches = unique_touches(touchpoints, "customer_id", "touchpoint_date")
     latest = journey_ends(touch_cells(touchpoints, counted=False)).select(
-        "customer_id", F.col("last_touch.touchpoint_id").alias("conversion_id")
+        F.col("last_touch.touchpoint_id").alias("touchpoint_id"), F.col("customer_id").alias("converted_id")
     )
-    return touches.join(latest, "customer_id", "left").select(
+    return touches.join(latest, "touchpoint_id", "left").select(
         "touchpoint_id",
         "customer_id",
         "touchpoint_date",
-        F.coalesce((F.col("touchpoint_id") == F.col("conversion_id")).cast("int"), F.lit(0)).alias(
-            "is_conversion"
-        ),
+        F.coalesce((F.col("customer_id") == F.col("converted_id")).cast("int"), F.lit(0)).alias("is_conversion"),
     )
 
 

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortwise import DEFAULT_AS_OF
-from cohortwise.functions import calendar_months, month_start, months_active
+from cohortwise.functions import calendar_months, month_start, months_active, ratio
 from cohortwise.operators.accounts import (
     account_current_mrr,
     account_journeys,
@@ -32,6 +32,7 @@ from cohortwise.operators.accounts import (
     account_revenue,
 )
 from cohortwise.operators.retention import first_touches
+from cohortwise.sources import unique_payments
 
 FIRST_MONTH = dt.date(2023, 1, 1)
 LAST_MONTH = dt.date(2024, 6, 1)
@@ -331,3 +332,86 @@ def mrr_by_first_channel(
         F.sum("mrr").cast("decimal(28,2)").alias("mrr"),
         F.count_if(F.col("mrr") > 0).alias("active_accounts"),
     )
+
+
+def expansion_by_channel(
+    subscriptions: DataFrame,
+    touchpoints: DataFrame,
+    customers: DataFrame,
+    first_month: dt.date = FIRST_MONTH,
+    last_month: dt.date = LAST_MONTH,
+) -> DataFrame:
+    """MRR gained and lost on accounts that stay, per month and first-touch channel.
+
+    ``opening_mrr`` is the MRR at the end of the month before.  New accounts and
+    MRR lost entirely are neither expansion nor contraction.  Every month is
+    listed for every channel that known accounts were first touched by.
+
+    Changes come straight from the month-end states; only the opening level
+    needs states expanded over the months they last.
+    """
+    first = first_touches(touchpoints).join(customers.select("customer_id"), "customer_id", "left_semi").select("customer_id", "first_channel")
+    states = month_end_states(subscriptions).join(first, "customer_id")
+    zero = F.lit(0).cast("decimal(28,2)")
+    prev, cur = F.coalesce("prev_mrr", F.lit(0)), F.col("mrr")
+    grown, shrunk = (prev > 0) & (cur > prev), (cur > 0) & (cur < prev)
+    counts = ["opening_mrr", "expansion_mrr", "contraction_mrr", "expanding_accounts", "contracting_accounts"]
+
+    def parts(opening=zero, expansion=zero, contraction=zero, expanding=F.lit(0), contracting=F.lit(0)) -> list[F.Column]:
+        return [c.alias(name) for c, name in zip((opening, expansion, contraction, expanding, contracting), counts)]
+
+    months = F.explode(F.sequence(F.lit(first_month), F.lit(last_month), _one_month())).alias("month")
+    listed = first.select("first_channel").distinct().select("first_channel", months).select("month", "first_channel", *parts())
+    before = [F.add_months(F.lit(m), -1) for m in (first_month, last_month)]
+    opening = _covered_months(states, *before, ["first_channel"]).select(F.add_months("month", 1).alias("month"), "first_channel", *parts(F.col("mrr")))
+    moved = states.where(F.col("month").between(F.lit(first_month), F.lit(last_month)) & (grown | shrunk)).select(
+        "month",
+        "first_channel",
+        *parts(zero, F.when(grown, cur - prev).otherwise(zero), F.when(shrunk, prev - cur).otherwise(zero), grown.cast("int"), shrunk.cast("int")),
+    )
+    sums = [F.sum(c).cast("decimal(28,2)" if c.endswith("mrr") else "long").alias(c) for c in counts]
+    return listed.unionByName(opening).unionByName(moved).groupBy("month", "first_channel").agg(*sums)
+
+
+def refund_rate_by_tier(revenue: DataFrame, customers: DataFrame) -> DataFrame:
+    """Refunds against collected payments per month and tier, with accounts refunded again and again.
+
+    A refund belongs to the month of its own date.  ``repeat_refund_accounts``
+    had a refund in the month and at least two by its end.  The running count
+    is taken over an account's months, not over its events.
+    """
+    money = "decimal(28,2)"
+    kind = F.col("event_type")
+    months = (
+        unique_payments(revenue, "customer_id", "event_date", "amount", "event_type")
+        .where(kind.isin("payment", "refund"))
+        .groupBy("customer_id", month_start("event_date").alias("month"))
+        .agg(
+            F.sum(F.when(kind == "payment", F.col("amount"))).cast(money).alias("collected"),
+            F.sum(F.when(kind == "refund", -F.col("amount"))).cast(money).alias("refunded"),
+            F.count_if(kind == "refund").alias("refunds"),
+        )
+    )
+    so_far = F.sum("refunds").over(Window.partitionBy("customer_id").orderBy("month"))
+    again = (F.col("refunds") > 0) & (F.col("refunds_so_far") >= 2)
+    none = F.lit(0).cast(money)
+    return (
+        months.withColumn("refunds_so_far", so_far)
+        .join(customers.select("customer_id", "plan_tier"), "customer_id")
+        .groupBy("month", "plan_tier")
+        .agg(
+            F.coalesce(F.sum("collected").cast(money), none).alias("collected_revenue"),
+            F.coalesce(F.sum("refunded").cast(money), none).alias("refunded_amount"),
+            F.sum("refunds").cast("long").alias("refunds"),
+            F.count_if(again).alias("repeat_refund_accounts"),
+        )
+        .select(
+            "month",
+            "plan_tier",
+            "collected_revenue",
+            "refunded_amount",
+            "refunds",
+            F.when(F.col("collected_revenue") > 0, ratio(F.col("refunded_amount"), F.col("collected_revenue"))).alias("refund_rate"),
+            "repeat_refund_accounts",
+        )
+    )

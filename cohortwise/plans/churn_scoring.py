@@ -12,8 +12,11 @@ from cohortwise import DEFAULT_AS_OF
 from cohortwise.functions import as_date
 from cohortwise.operators import churn_model as cm
 from cohortwise.operators.quality import check_scores
-from cohortwise.plans.storage import remove_own, run_id
+from cohortwise.plans.releases import read_release, write_release
+from cohortwise.plans.storage import files_stamp
+from cohortwise.sources import read_table
 from cohortwise.sources.schemas import SCORE_SCHEMA
+from cohortwise.sources.tables import table_path
 
 
 class ScoreCheckFailed(RuntimeError):
@@ -37,27 +40,63 @@ def write_risk_scores(
 ) -> dict[str, int]:
     """Replace the score table at ``target`` with ``bands`` stamped with ``as_of``; return band counts.
 
-    The rows are staged beside the target and checked there (unique,
-    non-null, known ``customer_id``).  Only when every check passes is the
-    target overwritten from the staged copy, so a failed check leaves the
-    previous table untouched.  The table keeps no history.
+    The rows are written as a new release and checked there (unique, non-null,
+    known ``customer_id``).  Readers are switched to it only when every check
+    passes, so neither a failed check nor a run that stops midway touches the
+    scores in use.  Read them with ``read_release(spark, target)["scores"]``.
     """
-    staged_path = f"{target.rstrip('/')}__staging_{run_id()}"
-    bands.select(
-        "customer_id", "churn_risk_score", "risk_band", as_date(as_of).alias("scored_date")
-    ).write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    violations = {r["check"]: r["violations"] for r in check_scores(staged, customers).collect()}
+    stamped = bands.withColumn("scored_date", as_date(as_of))
+    typed = stamped.select([F.col(f.name).cast(f.dataType) for f in SCORE_SCHEMA.fields])
+    draft = write_release(spark, target, {"scores": typed})
+    scores = draft.tables["scores"]
+    violations = {r["check"]: r["violations"] for r in check_scores(scores, customers).collect()}
     if any(violations.values()):
+        draft.discard()
         raise ScoreCheckFailed(f"score table constraints violated: {violations}")
-    counts = {r["risk_band"]: r["customers"] for r in cm.risk_band_counts(staged).collect()}
-    staged.select([F.col(f.name).cast(f.dataType) for f in SCORE_SCHEMA.fields]).write.mode(
-        "overwrite"
-    ).parquet(target)
-    remove_own(spark, staged_path)
+    counts = {r["risk_band"]: r["customers"] for r in cm.risk_band_counts(scores).collect()}
+    draft.publish()
     return counts
 
 
+def fit(
+    customers: DataFrame,
+    subscriptions: DataFrame,
+    revenue: DataFrame,
+    as_of: dt.date | str = DEFAULT_AS_OF,
+) -> tuple[DataFrame, cm.ChurnModel]:
+    """Standardised features of every account and the model fitted on the training accounts.
+
+    The feature table is checkpointed to the session's shared checkpoint
+    folder, so the statistics, the fit and the scores read it instead of
+    deriving it again.
+    """
+    features = cm.churn_features(customers, subscriptions, revenue, as_of).checkpoint()
+    scaler = cm.fit_scaler(features)
+    standardized = cm.standardize(features, scaler)
+    return standardized, cm.fit_churn_model(standardized, scaler)
+
+
+#: Part of a stored fit's name; raise it when features or objective change.
+FIT_VERSION = 1
+
+
+def stored_fit(spark: SparkSession, tables_dir: str, store: str, as_of: dt.date | str = DEFAULT_AS_OF) -> tuple[DataFrame, cm.ChurnModel]:
+    """What :func:`fit` gives for the tables in ``tables_dir``, fitted once for as long as their files stay the same.
+
+    The fit is kept below ``store`` under a stamp of the input files, so other
+    sessions find it too.  Any change to the files gives another stamp.
+    """
+    names = ("customers", "subscriptions", "revenue_events")
+    stamp = files_stamp(spark, [table_path(tables_dir, name) for name in names])
+    target = f"{store.rstrip('/')}/v{FIT_VERSION}-{as_of}-{stamp}"
+    kept = read_release(spark, target)
+    if not kept:
+        standardized, model = fit(*[read_table(spark, tables_dir, name) for name in names], as_of)
+        write_release(spark, target, {"features": standardized, "model": cm.model_table(spark, model)}).publish()
+        kept = read_release(spark, target)
+    return kept["features"], cm.read_model(kept["model"])
+
+
 def churn_risk_scoring(
     spark: SparkSession,
     customers: DataFrame,
@@ -66,22 +105,10 @@ def churn_risk_scoring(
     target: str,
     as_of: dt.date | str = DEFAULT_AS_OF,
 ) -> tuple[DataFrame, ScoringReport]:
-    """Score every account and replace the score table at ``target`` as a whole.
-
-    The new scores are first written to a staging folder beside the target and
-    checked there (unique, non-null, known ``customer_id``); only then is the
-    target overwritten from the staged copy, so a failed check leaves the
-    previous table untouched.  The feature table is checkpointed to the
-    session's shared checkpoint folder, so the statistics, the fit and the
-    scores read it instead of deriving it again.
-    """
-    features = cm.churn_features(customers, subscriptions, revenue, as_of).checkpoint()
-    split = cm.split_customers(customers)
-    scaler = cm.fit_scaler(features, split)
-    standardized = cm.standardize(features, split, scaler)
-    model = cm.fit_churn_model(standardized, scaler)
-    acc = cm.churn_accuracy(model, standardized).first()
+    """Score every account and replace the score table at ``target`` as a whole, once the new scores pass their checks."""
+    standardized, model = fit(customers, subscriptions, revenue, as_of)
     bands = cm.risk_bands(cm.churn_scores(model, standardized))
+    acc = cm.churn_accuracy(model, standardized).first()
     counts = write_risk_scores(spark, bands, customers, target, as_of)
     report = ScoringReport(
         accuracy=float(acc["accuracy"] or 0.0),
@@ -89,4 +116,4 @@ def churn_risk_scoring(
         band_counts=counts,
         coefficients={"intercept": model.intercept, **model.coefficients},
     )
-    return spark.read.parquet(target), report
+    return read_release(spark, target)["scores"], report

@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def run_id() -> str:
@@ -31,17 +32,12 @@ def path_is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p) and fs.getFileStatus(p).isFile())
 
 
-def fingerprint(spark: SparkSession, path: str) -> tuple:
-    """(path, length, modification time) of every file below ``path``: changes when the data does."""
-    fs, p = _fs(spark, path)
-    if not fs.exists(p):
-        return (path,)
-    files = fs.listFiles(p, True)
-    out = []
-    while files.hasNext():
-        status = files.next()
-        out.append((status.getPath().toString(), status.getLen(), status.getModificationTime()))
-    return tuple(sorted(out))
+def files_stamp(spark: SparkSession, paths: list[str]) -> str:
+    """A text that changes when a file below ``paths`` is added, removed or rewritten; no content is read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+    mark = F.xxhash64("path", "length", "modificationTime").cast("decimal(20,0)")
+    count, total = files.agg(F.count(F.lit(1)), F.sum(mark)).first()
+    return f"{count}-{total or 0}"
 
 
 def remove_own(spark: SparkSession, path: str) -> None:

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from cohortwise import jobs
 from cohortwise.operators import churn_model as cm
+from cohortwise.plans import churn_scoring
+from cohortwise.sources import read_tables
 from tests.conftest import data_dir
 
 
@@ -56,9 +58,8 @@ def test_constant_feature_scores_zero(spark):
         "customer_id long, is_churned int, tenure_months int, plan_numeric int, "
         "plan_change_count long, avg_mrr double, total_revenue double, days_since_last_payment int",
     )
-    split = features.select("customer_id", F.lit(0).alias("is_test"))
-    scaler = cm.fit_scaler(features, split)
-    z = cm.standardize(features, split, scaler).toPandas()
+    scaler = cm.fit_scaler(features, F.lit(0))
+    z = cm.standardize(features, scaler, F.lit(0)).toPandas()
     assert np.allclose(z["z_tenure_months"], 0.0)
     assert scaler.scales["tenure_months"] == 1.0
 
@@ -80,14 +81,12 @@ def _newton(z: np.ndarray, y: np.ndarray, c: float = 1.0) -> np.ndarray:
 
 
 def test_fit_matches_newton_solution(spark, base):
-    standardized, scaler = jobs._scaled(spark, base)
-    standardized = standardized.cache()
-    model = cm.fit_churn_model(standardized, scaler)
+    t = read_tables(spark, base)
+    standardized, model = churn_scoring.fit(t.customers, t.subscriptions, t.revenue)
     train = standardized.where("is_test = 0").toPandas()
     expected = _newton(train[[f"z_{f}" for f in cm.FEATURES]].to_numpy(), train["is_churned"].to_numpy(float))
     got = np.array([model.intercept] + [model.coefficients[f] for f in cm.FEATURES])
     assert np.allclose(got, expected, atol=1e-8, rtol=0)
-    standardized.unpersist()
 
 
 def test_scores_bands_and_counts(spark):

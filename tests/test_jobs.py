@@ -2,6 +2,7 @@
 
 import datetime as dt
 import math
+import re
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from cohortwise import jobs
 from cohortwise.operators import attribution, economics, retention
 from cohortwise.operators import churn_model as cm
 from cohortwise.plans import churn_scoring, dashboard
+from cohortwise.plans.releases import read_release
 from cohortwise.sources import read_tables
 from tests.conftest import data_dir
 
@@ -67,12 +69,12 @@ def test_scoring_job_writes_checked_table_and_keeps_it_on_failure(spark, scratch
     assert {r["scored_date"] for r in rows} == {dt.date(2024, 6, 30)}
     assert sum(report.band_counts.values()) == len(rows)
     assert all(r["risk_band"] == cm_band(r["churn_risk_score"]) for r in rows)
-    before = sorted(map(tuple, spark.read.parquet(target).collect()))
+    before = sorted(map(tuple, read_release(spark, target)["scores"].collect()))
     # A customers table repeating an account makes the new scores break the unique-id rule.
     doubled = t.customers.unionByName(t.customers.limit(1))
     with pytest.raises(churn_scoring.ScoreCheckFailed):
         churn_scoring.churn_risk_scoring(spark, doubled, t.subscriptions, t.revenue, target)
-    assert sorted(map(tuple, spark.read.parquet(target).collect())) == before
+    assert sorted(map(tuple, read_release(spark, target)["scores"].collect())) == before
 
 
 def cm_band(score: int) -> str:
@@ -89,7 +91,7 @@ def test_dashboard_refresh_publishes_the_three_results(spark, scratch):
     }
     for view, df in expected.items():
         published = spark.table(view)
-        assert f"{scratch}/{view}" in published._jdf.queryExecution().executedPlan().toString()
+        assert all(re.search(f"{scratch}/release-\\w+/{view}/", file) for file in published.inputFiles())
         assert summary[view] == df.count() == published.count()
         assert published.exceptAll(df.select(published.columns)).count() == 0
 

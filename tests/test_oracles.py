@@ -29,6 +29,9 @@ KEY_COLUMNS = {
     "unit_economics_by_channel": 1,
     "channel_profitability": 1,
     "payback_by_channel": 1,
+    "cohort_payback_months": 2,
+    "expansion_by_channel": 2,
+    "refund_rate_by_tier": 2,
     "single_touch_attribution": 2,
     "linear_attribution": 1,
     "time_decay_attribution": 1,

@@ -45,8 +45,8 @@ def test_no_python_and_no_global_window(no_aqe, name):
     df = getattr(jobs, name)(no_aqe, data_dir("sf0.001"))
     plan = physical_plan(df)
     assert "PythonUDF" not in plan and "EvalPython" not in plan
-    # The ledger's truncating fold must run in order; it streams sorted partitions through pandas.
-    assert ("MapInPandas" in plan) == (name == "subscription_ledger")
+    # The ledger's truncating fold must run in order; it streams sorted partitions through Arrow batches.
+    assert ("MapInArrow" in plan) == (name == "subscription_ledger")
     global_windows = [n for n in window_partition_sizes(df) if n == 0]
     # The only window over all rows ranks the twenty rows left after a top-k limit.
     if name == "top_touch_accounts":
@@ -79,6 +79,13 @@ def test_tier_slice_filter_reaches_the_scan(no_aqe):
     assert re.search(r"PushedFilters: \[[^\]]*EqualTo\(plan_tier,Enterprise\)", plan), plan
 
 
+def test_conversion_flags_are_not_dealt_by_account(no_aqe):
+    """One account may have a tenth of all touches, so touches are only ever joined by their own id."""
+    plan = physical_plan(jobs.flag_conversion_touch(no_aqe, data_dir("sf0.001")))
+    joins = re.findall(r"Join \[([^\]]*)\]", plan)
+    assert joins and all("customer_id" not in keys and "touchpoint_id" in keys for keys in joins), joins
+
+
 def test_dashboard_views_are_published(spark):
     base = data_dir("sf0.001")
     jobs.cohort_retention(spark, base)

@@ -152,6 +152,13 @@ def test_published_job_goes_on_in_its_work_dir(spark, scratch, name):
     assert_matches_sql(result, SQL[name], base, key_len=0 if name.startswith("stream") else 1)
 
 
+def test_incremental_load_of_an_empty_table(spark, scratch):
+    source = read_table(spark, data_dir("odd"), "revenue_events")
+    source.limit(0).write.parquet(f"{scratch}/tables/revenue_events.parquet")
+    found = jobs.incremental_revenue_load(spark, f"{scratch}/tables", work_dir=f"{scratch}/work")
+    assert found.schema == source.schema and found.count() == 0
+
+
 def test_cutoffs_hold_in_the_hour_that_summer_time_repeats(spark, scratch, monkeypatch):
     monkeypatch.setenv("TZ", "America/New_York")
     time.tzset()
