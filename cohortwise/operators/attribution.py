@@ -71,24 +71,31 @@ def _weighted_cells(
     last touch (its lowest / highest id is that touch's id), ``w_linear`` is
     n / touch count, and ``w_decay`` the normalised decay weight, null for
     accounts without a signup date (``known`` false) or whose rounded weights
-    are all 0.  The per-account decay sum is a window over the account's cells,
-    which follow the ``customer_id`` partitioning of the join.
+    are all 0.  Touch count, both ends of the journey and the sum of decay
+    weights come from windows over the account's cells, which follow the
+    ``customer_id`` partitioning of the join.
     """
-    rows = cells.select("customer_id", "channel", "touchpoint_date", "n", "lo_id", "hi_id").join(
-        accounts, "customer_id"
+    account = Window.partitionBy("customer_id")
+    rows = cells.select("customer_id", "channel", "touchpoint_date", "n", "lo_id", "hi_id").join(accounts, "customer_id")
+    rows = rows.withColumns(
+        {
+            "touch_count": F.sum("n").over(account),
+            "first_id": F.min(F.struct("touchpoint_date", "lo_id")).over(account)["lo_id"],
+            "last_id": F.max(F.struct("touchpoint_date", "hi_id")).over(account)["hi_id"],
+            "last_touch_date": F.max("touchpoint_date").over(account),
+        }
     )
     raw = F.when(F.col("known"), _decay_raw(half_life_days, weight_scale) * F.col("n"))
-    per_account = Window.partitionBy("customer_id")
     return rows.select(
         "customer_id",
         "channel",
         *by,
         "known",
         F.col("total_revenue").cast("double").alias("revenue"),
-        (F.col("lo_id") == F.col("first_touch.touchpoint_id")).cast("double").alias("w_first"),
-        (F.col("hi_id") == F.col("last_touch.touchpoint_id")).cast("double").alias("w_last"),
+        (F.col("lo_id") == F.col("first_id")).cast("double").alias("w_first"),
+        (F.col("hi_id") == F.col("last_id")).cast("double").alias("w_last"),
         (F.col("n") / F.col("touch_count")).alias("w_linear"),
-        F.try_divide(raw, F.sum(raw).over(per_account)).alias("w_decay"),
+        F.try_divide(raw, F.sum(raw).over(account)).alias("w_decay"),
     )
 
 
@@ -111,10 +118,8 @@ def _with_known(
     )
 
 
-def _paying_accounts(cells: DataFrame, revenue: DataFrame) -> DataFrame:
-    """Paying accounts with a touch: revenue, touch count and first / last touch."""
-    rev = account_revenue(revenue).select("customer_id", "total_revenue")
-    return journey_ends(cells).drop("touch_cost").join(rev, "customer_id")
+def _paying_accounts(revenue: DataFrame) -> DataFrame:
+    return account_revenue(revenue).select("customer_id", "total_revenue")
 
 
 def single_touch_attribution(
@@ -124,9 +129,8 @@ def single_touch_attribution(
 
     Each account contributes two (model, channel) pairs to one aggregation.
     """
-    accounts = _paying_accounts(touch_cells(touchpoints, counted=False), revenue).join(
-        customers.select("customer_id"), "customer_id", "left_semi"
-    )
+    journeys = journey_ends(touch_cells(touchpoints, counted=False)).join(_paying_accounts(revenue), "customer_id")
+    accounts = journeys.join(customers.select("customer_id"), "customer_id", "left_semi")
     pairs = F.array(
         F.struct(F.lit(FIRST).alias("model"), F.col("first_touch.channel").alias("channel")),
         F.struct(F.lit(LAST).alias("model"), F.col("last_touch.channel").alias("channel")),
@@ -145,7 +149,7 @@ def single_touch_attribution(
 def linear_attribution(touchpoints: DataFrame, revenue: DataFrame) -> DataFrame:
     """Equal credit to each of a paying account's touches; customers is not read."""
     cells = touch_cells(touchpoints)
-    accounts = _with_known(_paying_accounts(cells, revenue), None)
+    accounts = _with_known(_paying_accounts(revenue), None)
     rows = _weighted_cells(cells, accounts, (), 7.0, None)
     return (
         rows.groupBy("channel")
@@ -173,7 +177,7 @@ def _model_totals(
     accounts present in customers.
     """
     cells = touch_cells(touchpoints)
-    accounts = _with_known(_paying_accounts(cells, revenue), customers, by, keep_unknown)
+    accounts = _with_known(_paying_accounts(revenue), customers, by, keep_unknown)
     rows = _weighted_cells(cells, accounts, by, half_life_days, weight_scale)
     source = {FIRST: "w_first", LAST: "w_last", LINEAR: "w_linear", DECAY: "w_decay"}
     aggs = []

@@ -1,9 +1,8 @@
 """Restartable loads: typed load with quarantine, incremental payments by arrival, per-account merge.
 
 All three are idempotent: the typed load and the incremental load find rows
-already present in the target by an anti join on the key, and the merge
-writes each batch's version under its own number, so a run that stopped
-midway is simply run again.  Commit marks are small Parquet tables written
+already present in the target by a join on the key, and the merge counts only
+batches that were committed, so a run that stopped midway is simply run again.  Commit marks are small Parquet tables written
 after the data they describe.  Arrival times are handed around as whole
 microseconds since 1970, which no time zone of the Python process can shift.
 """
@@ -12,12 +11,15 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, DecimalType, LongType, StructField, StructType, TimestampType
 
-from cohortwise.plans.storage import exists, read_if_exists, remove_own, run_id
+from cohortwise.operators.accounts import account_revenue
+from cohortwise.plans.storage import exists, read_if_exists, run_id
 from cohortwise.sources import unique_payments
 from cohortwise.sources.schemas import KEYS, SCHEMAS
 from cohortwise.sources.tables import check_schema, table_path
@@ -35,51 +37,46 @@ class LoadCounts:
     rows_loaded: int
 
 
+def _needed(table: str) -> list[str]:
+    """Columns that a row must have to be loaded."""
+    return [KEYS[table], *(["customer_id"] if table in NEEDS_ACCOUNT else [])]
+
+
 def _failed_rule(table: str) -> F.Column:
-    key = KEYS[table]
-    rule = F.when(F.col(key).isNull(), F.lit(f"null_{key}"))
-    if table in NEEDS_ACCOUNT:
-        rule = rule.when(F.col("customer_id").isNull(), F.lit("null_customer_id"))
-    return rule
+    return F.coalesce(*[F.when(F.col(c).isNull(), F.lit(f"null_{c}")) for c in _needed(table)])
 
 
 def load_table(spark: SparkSession, source: DataFrame, table: str, target: str) -> LoadCounts:
     """Load one table: drop repeated keys, quarantine unusable rows, append the rest once.
 
-    Rows are classified in one pass and staged in the target folder; counts,
-    quarantine and the append all read the staged copy, so the source is read
-    once.  The append skips keys the target already holds.
+    Rows are counted while the accepted ones are written, keys the target
+    already holds left out.  The count is the last step before the write, where
+    a repeated task counts only once.  Unusable rows are known by their nulls,
+    so a filtered read of the source finds them again.
     """
     key = KEYS[table]
     cols = [f.name for f in SCHEMAS[table].fields]
-    with_key = source.where(F.col(key).isNotNull())
-    # Rows repeating a key are copies, so grouping by the whole row keeps one per key.
-    deduped = with_key.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    no_key = source.where(F.col(key).isNull()).select(F.lit(1).cast("long").alias("_copies"), *cols)
-    classified = (
-        deduped.select("_copies", *cols).unionByName(no_key).withColumn("_rule", _failed_rule(table))
-    )
+
+    def classified(rows: DataFrame) -> DataFrame:
+        # Rows repeating a key are copies, so grouping by the whole row keeps one per key.
+        once = rows.where(F.col(key).isNotNull()).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+        no_key = rows.where(F.col(key).isNull()).select(*cols, F.lit(1).cast("long").alias("_copies"))
+        return once.unionByName(no_key).withColumn("_rule", _failed_rule(table))
+
     root = target.rstrip("/")
-    staging = f"{root}/_staging/{table}_{run_id()}"
-    classified.write.mode("overwrite").parquet(staging)
-    staged = spark.read.parquet(staging)
-    stats = staged.agg(
+    dest = f"{root}/{table}"
+    held = read_if_exists(spark, dest, SCHEMAS[table]).select(key, F.lit(True).alias("_held"))
+    counted = Observation()
+    rows = classified(source).join(held, key, "left").observe(
+        counted,
         F.sum("_copies").alias("read"),
         F.count(F.lit(1)).alias("kept"),
         F.count_if(F.col("_rule").isNotNull()).alias("quarantined"),
-    ).first()
-    staged.where(F.col("_rule").isNotNull()).select(*cols, F.col("_rule").alias("failed_rule")).write.mode(
-        "overwrite"
-    ).parquet(f"{root}/_quarantine/{table}")
-    accepted = staged.where(F.col("_rule").isNull()).select(*cols)
-    dest = f"{root}/{table}"
-    if exists(spark, dest):
-        accepted = accepted.join(spark.read.parquet(dest).select(key), key, "left_anti")
-    accepted.write.mode("append").parquet(dest)
-    remove_own(spark, staging)
-    read = int(stats["read"] or 0)
-    kept = int(stats["kept"])
-    quarantined = int(stats["quarantined"])
+    )
+    rows.where(F.col("_rule").isNull() & F.col("_held").isNull()).select(*cols).write.mode("append").parquet(dest)
+    unusable = classified(source.where(reduce(or_, [F.col(c).isNull() for c in _needed(table)])))
+    unusable.select(*cols, F.col("_rule").alias("failed_rule")).write.mode("overwrite").parquet(f"{root}/_quarantine/{table}")
+    read, kept, quarantined = (int(counted.get[name] or 0) for name in ("read", "kept", "quarantined"))
     return LoadCounts(table, read, read - kept, quarantined, kept - quarantined)
 
 
@@ -166,38 +163,46 @@ LTV_STATE = StructType(
         StructField("last_event_date", DateType()),
     ]
 )
-BATCHES = StructType([StructField("batch", LongType()), StructField("high_mark", TimestampType())])
+#: One row per written part: a batch's own totals, or (``merged``) those of all batches up to this one.
+PARTS = "batch long, high_mark timestamp, folder string, merged boolean"
+
+
+def _parts(spark: SparkSession, target: str) -> DataFrame:
+    return read_if_exists(spark, f"{target.rstrip('/')}/_batches", PARTS)
 
 
 def current_customer_ltv(spark: SparkSession, target: str) -> DataFrame:
-    """The per-account revenue table as of the last committed batch."""
-    root = target.rstrip("/")
-    last, _ = last_batch(spark, root)
-    if last == 0:
+    """The per-account revenue table as of the last committed batch: the latest merged part and the batches since."""
+    parts = _parts(spark, target)
+    merged = parts.where("merged").agg(F.coalesce(F.max("batch"), F.lit(0))).first()[0]
+    open_parts = parts.where((F.col("batch") > merged) | (F.col("merged") & (F.col("batch") == merged)))
+    folders = [f"{target.rstrip('/')}/{r['folder']}" for r in open_parts.select("folder").collect()]
+    if not folders:
         return spark.createDataFrame([], LTV_STATE)
-    return spark.read.parquet(f"{root}/customer_ltv/v={last}")
+    totals = [F.sum("total_revenue"), F.sum("payment_count"), F.max("last_event_date")]
+    added = spark.read.schema(LTV_STATE).parquet(*folders).groupBy("customer_id")
+    return added.agg(*[c.cast(f.dataType).alias(f.name) for c, f in zip(totals, LTV_STATE.fields[1:])])
 
 
 def last_batch(spark: SparkSession, target: str) -> tuple[int, int | None]:
     """Number and high mark of the last committed merge batch; 0 and None before the first."""
-    batches = read_if_exists(spark, f"{target.rstrip('/')}/_batches", BATCHES)
-    row = batches.agg(F.max("batch"), F.unix_micros(F.max("high_mark"))).first()
+    row = _parts(spark, target).agg(F.max("batch"), F.unix_micros(F.max("high_mark"))).first()
     return (row[0] or 0), row[1]
 
 
 def upsert_customer_ltv(
-    spark: SparkSession, revenue: DataFrame, target: str, batch: int, until: int
+    spark: SparkSession, revenue: DataFrame, target: str, batch: int, until: int, merge_every: int = 24
 ) -> None:
-    """Merge the payments that arrived up to ``until`` into the per-account table as batch ``batch``.
+    """Add the payments that arrived up to ``until`` to the per-account table as batch ``batch``.
 
     Batches are numbered from 1 and applied in order.  A batch that is already
-    committed is skipped, so rerunning it changes nothing.  The merge is a full
-    outer join of the committed table with the batch's per-account totals,
-    written as a new version under the batch number, and the batch mark is
-    committed afterwards; a batch stopped midway is recomputed from the last
-    committed version and overwrites its own partial output.  Copies of an
-    event share ``ingested_at``, so they always fall in the same batch and are
-    counted once by the batch's own de-duplication.
+    committed is skipped, so rerunning it changes nothing.  A batch writes the
+    totals of its own accounts only, and readers add the batches up; every
+    ``merge_every`` batches the sums so far are written as one part, which keeps
+    reads short.  A part counts once its mark is there, so a batch that stopped
+    midway is simply run again.  Copies of an event share ``ingested_at``, so
+    they always fall in the same batch and are counted once by the batch's own
+    de-duplication.
     """
     root = target.rstrip("/")
     last, high = last_batch(spark, root)
@@ -205,24 +210,14 @@ def upsert_customer_ltv(
         return
     if batch != last + 1:
         raise ValueError(f"batch {batch} follows uncommitted batch {last + 1}")
-    window = _arrived(revenue, high, until)
-    delta = (
-        unique_payments(window, "customer_id", "event_date", "amount")
-        .groupBy("customer_id")
-        .agg(
-            F.sum("amount").alias("d_revenue"),
-            F.count(F.lit(1)).alias("d_count"),
-            F.max("event_date").alias("d_last"),
-        )
-    )
-    merged = current_customer_ltv(spark, root).join(delta, "customer_id", "full_outer").select(
-        "customer_id",
-        F.when(F.col("total_revenue").isNull() & F.col("d_revenue").isNull(), F.lit(None))
-        .otherwise(F.coalesce("total_revenue", F.lit(0)) + F.coalesce("d_revenue", F.lit(0)))
-        .cast("decimal(28,2)")
-        .alias("total_revenue"),
-        (F.coalesce("payment_count", F.lit(0)) + F.coalesce("d_count", F.lit(0))).cast("long").alias("payment_count"),
-        F.greatest("last_event_date", "d_last").alias("last_event_date"),
-    )
-    merged.write.mode("overwrite").parquet(f"{root}/customer_ltv/v={batch}")
-    _commit(spark, f"{root}/_batches", BATCHES, batch, until)
+
+    def write(totals: DataFrame, merged: bool) -> None:
+        folder = f"customer_ltv/{'merged' if merged else 'batch'}-{batch}-{run_id()}"
+        totals.write.parquet(f"{root}/{folder}")
+        mark = [F.lit(batch).cast("long"), F.timestamp_micros(F.lit(until)), F.lit(folder), F.lit(merged)]
+        names = ["batch", "high_mark", "folder", "merged"]
+        spark.range(0, 1, 1, 1).select(*[c.alias(n) for c, n in zip(mark, names)]).write.mode("append").parquet(f"{root}/_batches")
+
+    write(account_revenue(_arrived(revenue, high, until)), merged=False)
+    if batch % merge_every == 0:
+        write(current_customer_ltv(spark, root), merged=True)

@@ -61,11 +61,22 @@ def _scans(plan: str) -> list[str]:
 
 @pytest.mark.parametrize(
     "name",
-    ["attribution_comparison", "attribution_comparison_by_channel", "attribution_comparison_rounded", "attribution_matrix"],
+    [
+        "attribution_comparison",
+        "attribution_comparison_by_channel",
+        "attribution_comparison_rounded",
+        "attribution_matrix",
+        "attribution_by_signup_month",
+        "linear_attribution",
+        "single_touch_attribution",
+        "time_decay_attribution",
+        "time_decay_attribution_rounded",
+    ],
 )
-def test_four_models_read_each_table_once(no_aqe, name):
+def test_attribution_reads_each_table_once(no_aqe, name):
     plan = physical_plan(getattr(jobs, name)(no_aqe, data_dir("sf0.001")))
-    assert _scans(plan) == ["customers", "marketing_touchpoints", "revenue_events"]
+    assert set(_scans(plan)) - {"customers"} == {"marketing_touchpoints", "revenue_events"}
+    assert len(_scans(plan)) == (2 if name == "linear_attribution" else 3)
 
 
 def test_scans_read_only_needed_columns(no_aqe):

@@ -121,6 +121,26 @@ def test_upsert_merges_batches_once(spark, scratch):
     assert_matches_sql(loading.current_customer_ltv(spark, scratch), SQL["upsert_customer_ltv"], base, key_len=1)
 
 
+def test_a_batch_writes_only_its_own_accounts(spark, scratch):
+    source = read_table(spark, data_dir("sf0.001"), "revenue_events").where("customer_id is not null")
+    cutoffs = loading.arrival_cutoffs(source, 60)
+    for number, cutoff in enumerate([cutoffs[-4], *cutoffs[-3:]], start=1):
+        loading.upsert_customer_ltv(spark, source, scratch, number, cutoff, merge_every=3)
+    written = {f.split("-")[0] + f.split("-")[1]: spark.read.parquet(f"{scratch}/customer_ltv/{f}").count() for f in os.listdir(f"{scratch}/customer_ltv")}
+    late = source.where(F.unix_micros("ingested_at") > cutoffs[-2]).select("customer_id").distinct().count()
+    assert set(written) == {"batch1", "batch2", "batch3", "merged3", "batch4"}
+    assert written["batch4"] == late < written["merged3"] / 2
+    expected = source.distinct().groupBy("customer_id").agg(F.sum("amount").cast("decimal(28,2)"), F.count("*"), F.max("event_date"))
+    assert sorted(map(tuple, loading.current_customer_ltv(spark, scratch).collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_load_of_an_empty_table(spark, scratch):
+    source = read_table(spark, data_dir("odd"), "revenue_events").limit(0)
+    for _ in range(2):
+        assert loading.load_table(spark, source, "revenue_events", scratch) == loading.LoadCounts("revenue_events", 0, 0, 0, 0)
+    assert spark.read.parquet(f"{scratch}/revenue_events").count() == 0
+
+
 def test_incremental_load_after_a_stop_before_commit(spark, scratch):
     base = data_dir("odd")
     source = read_table(spark, base, "revenue_events")
