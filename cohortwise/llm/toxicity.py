@@ -171,12 +171,11 @@ def held_out(id_col: str, folds: int = 5) -> Column:
     return F.coalesce(F.crc32(F.col(id_col).cast("string")) % folds == 0, F.lit(True))
 
 
-def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_labelled: int = 50_000, max_words: int = 20_000) -> ToxicityModel:
+def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "toxic", max_labelled: int = 50_000, max_steps: int = 50) -> ToxicityModel:
     """Learn from labelled documents outside the held-out fold.
 
     At most ``max_labelled`` labels are used, the ones with the smallest hash of their id, so the sample
-    doesn't depend on row order; at most ``max_words`` words get a weight.  Both bound what is
-    broadcast.  Word weights come from three quarters of the sample and the logistic step from the
+    doesn't depend on row order.  This bounds the words that can get a weight.  Word weights come from three quarters of the sample and the logistic step from the
     rest.  Without labels of both kinds the known words and the default step remain.
     """
     fold = F.crc32(F.col(id_col).cast("string")) % 20
@@ -216,8 +215,8 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     gain = 2 * (F.col("toxic") * F.log(F.col("toxic") / n / share) + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / n / (1 - share))).otherwise(0))
     # Words in a few toxic documents alone are chance finds, all the more so in a large vocabulary.
     common = F.col("toxic") >= max(3.0, 0.005 * total.toxic)
-    found = counts.where((F.length("word") > 0) & common).select("word", odds.alias("odds"), gain.alias("gain")).where("odds > 3 AND gain > 12")
-    learned = {bytes(r.word): r.odds for r in found.orderBy(F.desc("gain"), "word").limit(max_words).collect()}
+    found = counts.where((F.length("word") > 0) & common).select("word", odds.alias("odds"), gain.alias("gain")).where("odds > 3 AND gain > 12").orderBy("word")
+    learned = {bytes(r.word): r.odds for r in found.collect()}
     model = ToxicityModel(weights | learned)
 
     scored = clause_sums(sample.where("_later"), model, "_text", "_sum").select("_sum", "_label").collect()
@@ -226,12 +225,14 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     if not 0 < y.sum() < len(y):
         return model
     w = np.zeros(2)
-    for _ in range(50):  # Newton steps; the small ridge keeps a perfect split finite
+    for _ in range(max_steps):  # Newton steps; the small ridge keeps a perfect split finite
         p = 1 / (1 + np.exp(-x @ w))
         step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + 0.1 * np.eye(2), x.T @ (y - p) - 0.1 * w)
         w += step
         if np.abs(step).max() < 1e-8:
             break
+    else:
+        raise RuntimeError(f"the toxicity model has not converged after {max_steps} Newton steps")
     return ToxicityModel(model.weights, (float(w[0]), float(w[1])))
 
 
