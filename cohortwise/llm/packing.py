@@ -8,8 +8,10 @@ length go where; every piece then finds its place by its rank among the pieces o
 from __future__ import annotations
 
 import bisect
+import json
+import re
 import zlib
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
@@ -69,10 +71,26 @@ def best_fit_plan(counts: Mapping[int, int], capacity: int) -> list[tuple[int, i
     return plan
 
 
+def added_tokens(vocabulary: str) -> dict[str, int]:
+    """Tokens that a tokenizer.json adds beside its vocabulary, such as an end-of-text mark, with their ids."""
+    with open(vocabulary, encoding="utf-8") as file:
+        return {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+
+
+def encode_with_added(encode: Callable[[list[str]], list[bytes]], texts: list[str], added: dict[str, int]) -> list[bytes]:
+    """Little-endian 32-bit ids of each text, where an added token stands for itself and splits the text."""
+    if not any(token in text for token in added for text in texts):
+        return encode(texts)
+    marks = re.compile(f"({'|'.join(map(re.escape, sorted(added, key=len, reverse=True)))})")
+    parts = [marks.split(text) for text in texts]
+    plain = iter(encode([part for own in parts for part in own[::2]]))
+    return [b"".join(added[part].to_bytes(4, "little") if at % 2 else next(plain) for at, part in enumerate(own)) for own in parts]
+
+
 def cut_documents(docs: DataFrame, vocabulary: str, capacity: int, end_id: int, id_col: str = "doc_id", text_col: str = "text", with_ids: bool = False) -> DataFrame:
     """One row per piece: the document's ids and ``end_id``, cut into ``capacity`` tokens if longer.
 
-    The first piece of a cut document is the short one.  A null text counts as empty and yields one
+    ``vocabulary`` is a tokenizer.json.  The first piece of a cut document is the short one.  A null text counts as empty and yields one
     piece with the end token alone.  ``ids_crc32`` is the checksum of the piece's ids as little-endian
     32-bit integers, which ``with_ids`` adds as a binary column.  ``task`` and ``task_rank`` number the
     pieces of each length within the task that made them.
@@ -80,13 +98,13 @@ def cut_documents(docs: DataFrame, vocabulary: str, capacity: int, end_id: int,
     schema = schema_of([docs.schema[id_col]], "piece int, start long, length int, ids_crc32 long, task int, task_rank long" + ", ids binary" * with_ids)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, task = load(vocabulary), TaskContext.get().partitionId()
+        bpe, added, task = load(vocabulary), added_tokens(vocabulary), TaskContext.get().partitionId()
         seen = np.zeros(capacity + 1, np.int64)
         for batch in batches:
             done = 0
             for block in blocks(batch.column(1)):
                 rows, numbers, starts, lengths, sums, pieces = [], [], [], [], [], []
-                for row, ids in enumerate(bpe.encode_batch(block), done):
+                for row, ids in enumerate(encode_with_added(bpe.encode_batch, block, added), done):
                     ids += end_id.to_bytes(4, "little")
                     total = len(ids) // 4
                     first = total % capacity or capacity
