@@ -14,6 +14,7 @@ import io
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from datetime import datetime, timezone
 from typing import BinaryIO
 
 import pyarrow as pa
@@ -45,6 +46,8 @@ HEADERS = {
     "refers_to": "WARC-Refers-To",
 }
 SCHEMA = "record_type string, record_id string, target_uri string, payload_digest string, payload_length long, refers_to string, payload binary"
+#: What a revisit record says about its payload: that it is the same as that of the record it refers to.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 #: Lists the files of all tasks that ended well; others are leftovers of failed attempts.
 COMMITTED = "_committed"
 #: An archive file is ended once it is this long, which bounds the partitions of later reads.
@@ -162,14 +165,16 @@ class WarcWriter(DataSourceArrowWriter):
     def write(self, iterator: Iterator[pa.RecordBatch]) -> WriterCommitMessage:
         files, root = fs.FileSystem.from_uri(self.path)
         files.create_dir(root, recursive=True)
-        written, out = Written(), None
+        written, out, now = Written(), None, datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
         for batch in iterator:
             columns = dict(zip(self.columns, batch.columns))
             for row in range(len(batch)):
                 if out is None:
                     written.files.append(f"{uuid.uuid4().hex}.warc")
                     out = files.open_output_stream(f"{root}/{written.files[-1]}")
-                head = ["WARC/1.1"]
+                head = ["WARC/1.1", f"WARC-Date: {now}"]
+                if columns["record_type"][row].as_py() == "revisit":
+                    head.append(f"WARC-Profile: {SAME_PAYLOAD}")
                 for name, header in HEADERS.items():
                     value = columns[name][row].as_py() if name in columns else None
                     if name == "payload_digest" and value is not None:
@@ -224,7 +229,8 @@ def register(spark: SparkSession) -> None:
 def _uri(path: str) -> str:
     if path.startswith("file:") and not path.startswith("file://"):
         return "file://" + path.removeprefix("file:")
-    return path
+    # Hadoop's name for S3; the file systems here know it as s3.
+    return f"s3{path[3:]}" if path.startswith("s3a:") else path
 
 
 def archive_pages(pages: DataFrame, path: str, min_payload_bytes: int = 0, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> None:

@@ -106,3 +106,20 @@ def test_archived_payloads_are_measured_and_not_their_headers(spark, monkeypatch
     found = warc.archived_pages(spark.createDataFrame([(4, "u4", ""), (5, "u5", "<p>\u00e9</p>")], "page_id long, url string, html string")).orderBy("page_id").collect()
     assert [r.payload_bytes for r in found] == [0, 9]
     assert found[0].payload_digest == "3I42H3S6NNFQ2MSVX7XZKYAYSCX5QBYJ"
+
+
+def test_records_carry_the_headers_their_type_must_have(spark, tmp_path):
+    # Made-up pages, two with the same content.
+    pages = spark.createDataFrame([(1, "u1", "<p>a</p>"), (2, "u2", "<p>a</p>"), (3, None, None)], "page_id long, url string, html string")
+    warc.archive_pages(pages, f"file://{tmp_path}/archive")
+    heads = [head for file in tmp_path.glob("archive/*.warc") for head in file.read_bytes().split(b"WARC/1.1\r\n")[1:]]
+    assert len(heads) == 3
+    for head in heads:
+        names = {line.split(b":")[0] for line in head.split(b"\r\n\r\n")[0].split(b"\r\n")}
+        assert {b"WARC-Type", b"WARC-Record-ID", b"WARC-Date", b"Content-Length"} <= names
+        assert (b"WARC-Type: revisit" in head) == (b"WARC-Profile" in names)
+
+
+def test_hadoop_paths_of_s3_are_understood():
+    assert warc._uri("s3a://bucket/folder") == "s3://bucket/folder"
+    assert warc._uri("file:/shared") == "file:///shared"
