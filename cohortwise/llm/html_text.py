@@ -38,7 +38,8 @@ RUNNING_CHARS = 40
 #: An opening tag of these ends an open element of the same kind, whose closing tag may be missing.
 SELF_CLOSING = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
 
-_TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>", re.S)
+#: A quote only opens a value directly after an equals sign; elsewhere it is a character like any other.
+_TAG = re.compile(r"<!--.*?(?:-->|$)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')?+)*+)>", re.S)
 _MARK = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 _LETTERS = re.compile(r"[a-z]+")
 
@@ -179,10 +180,19 @@ def best_path(containers: list[Container]) -> str:
 
 
 def text_along(containers: list[Container], path: str) -> str:
-    """Text of all containers on or below ``path``, one line per block, in page order."""
+    """Text of the container on ``path`` with most running text, one line per block, in page order.
+
+    Elements without a class share their path, a menu with an article for instance.
+    """
+    held = {id(c): c.score for c in containers}
+    for c in reversed(containers):
+        if c.parent is not None:
+            held[id(c.parent)] += held[id(c)]
+    inside = {id(max((c for c in containers if c.path == path), key=lambda c: held[id(c)]))}
     blocks: dict[int, list[str]] = {}
     for c in containers:
-        if c.path == path or c.path.startswith(f"{path}/"):
+        if id(c) in inside or id(c.parent) in inside:
+            inside.add(id(c))
             for number, text in c.texts:
                 blocks.setdefault(number, []).append(text)
     lines = (" ".join(html_lib.unescape("".join(blocks[n])).split()) for n in sorted(blocks))
