@@ -11,6 +11,10 @@ often share one.  Rare shingles come first in that order, so a
 passage that half of all documents quote doesn't bring them together.  The order needs the frequency of
 shingles only roughly and uses a table of bounded size.
 
+Most tokens that only two sets share are chance.  The sizes of two sets say how many leading tokens they
+must share to link; if those that only these two have and the others of either are too few together,
+the former can go, and so can sets that are left with too few tokens.
+
 Groups grow in steps, so that pairs within a group needn't all be compared.  First every set is tried
 against two others per common shingle.  Then sets that crowd around one shingle are put into leaves,
 and those of a leaf are joined in one task, where a pair already connected is skipped.  What still
@@ -264,6 +268,36 @@ def _leaf_pairs(tokens: DataFrame, leaves: DataFrame, member: DataFrame, sets: D
     return near.select(F.least("leaf", "b").alias("x"), F.greatest("leaf", "b").alias("y"), "set_key", "node", F.col("leaf").alias("side"))
 
 
+def common_needed(a: F.Column, b: F.Column, percent: int) -> F.Column:
+    """Leading shingles that two different sets of ``a`` and ``b`` elements share at least if they link.
+
+    The set whose leading part ends first in the common order finds all its matches there within the
+    leading part of the other.
+    """
+    overlap = F.ceil(percent * (a + b) / (100 + percent))
+    return overlap + F.least(F.lit(0), least_common(percent) - F.ceil(percent * F.greatest(a, b) / 100))
+
+
+def _promising(shared: DataFrame, sizes: DataFrame, percent: int, work: WorkTables, name: str) -> DataFrame:
+    """``shared`` (token, set_key) without rows that can't bring about a link, and with two sets per token.
+
+    ``sizes`` holds (set_key, n).  Sets that link keep all tokens they have in common.
+    """
+    tokens = shared.groupBy("token").agg(F.count("*").alias("sets"), F.min("set_key").alias("low_key"), F.max("set_key").alias("high_key"))
+    tokens = work.save(tokens.where("sets > 1"), f"{name}-tokens")
+    held = shared.select("token", "set_key").join(tokens, "token")
+    totals = held.groupBy("set_key").agg(F.count("*").alias("tokens"), F.count_if(F.col("sets") > 2).alias("wide"))
+    totals = work.save(totals.where(F.col("tokens") >= least_common(percent)).join(sizes, "set_key"), f"{name}-totals")
+    pairs = tokens.where("sets = 2").groupBy("low_key", "high_key").agg(F.count("*").alias("own"))
+    for side in ("low", "high"):
+        pairs = pairs.join(totals.select(F.col("set_key").alias(f"{side}_key"), F.col("wide").alias(f"{side}_wide"), F.col("n").alias(f"{side}_n")), f"{side}_key")
+    a, b = F.col("low_n"), F.col("high_n")
+    fits = (100 * F.least(a, b) >= percent * F.greatest(a, b)) & (F.col("own") + F.least("low_wide", "high_wide") >= common_needed(a, b, percent))
+    kept = tokens.where("sets = 2").join(pairs.where(fits).select("low_key", "high_key"), ["low_key", "high_key"], "left_semi")
+    kept = work.save(kept.unionByName(tokens.where("sets > 2")), f"{name}-kept").select("token", "low_key", "high_key")
+    return work.save(shared.select("token", "set_key").join(kept, "token").join(totals.select("set_key"), "set_key", "left_semi"), name)
+
+
 def _ordered(a: str, b: str) -> F.Column:
     return F.struct(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
 
@@ -293,29 +327,35 @@ def link_similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id
     texts = docs.select(F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text_key"), F.col(text_col).cast("string").alias("text"))
     points = work.save(_points(texts, size, percent), "points")
     leading = points.where("n > 0").select(F.explode("leading").alias("token"), "set_key")
-    hubs = leading.groupBy("token").agg(F.min("set_key").alias("low_key"), F.max("set_key").alias("high_key")).where("low_key <> high_key")
+    # Stored, so that Spark can split the many rows of a common token in the join.
+    hubs = work.save(leading.groupBy("token").agg(F.min("set_key").alias("low_key"), F.max("set_key").alias("high_key")).where("low_key <> high_key").select("token"), "hubs")
     shared = work.save(leading.join(hubs, "token").distinct(), "shared")
     # The leading shingles are most of the table and have done their work.
     points = work.save(points.drop("leading"), "sizes")
-    work.drop("points")
+    work.drop("points", "hubs")
     filled = points.where("n > 0")
-    sets = filled.select(F.col("set_key").alias("node"), "counts", F.col("n").alias("low")).dropDuplicates(["node"])
-
-    # One text for each set that shares a leading shingle with another one.
-    wanted = filled.join(shared.select("set_key").distinct(), "set_key").groupBy("set_key").agg(F.min(F.struct("text_key", "id")).alias("t"))
-    wanted = wanted.select("set_key", F.col("t.text_key").alias("text_key"), F.col("t.id").alias("wanted_id"))
-    bodies = texts.join(wanted, "text_key").where("id <=> wanted_id").select("set_key", "text")
+    sizes = filled.select("set_key", "n").distinct()
+    # What the first pass drops leaves more tokens to only two sets, which the second can judge.
+    shared = _promising(_promising(shared, sizes, percent, work, "first-pass"), sizes, percent, work, "second-pass")
+    work.drop_all_but("sizes", "second-pass")
+
+    # The sets still in play, with one text for each.  Stored first, so that Spark knows how few they are.
+    in_play = filled.join(shared.select("set_key").distinct(), "set_key").groupBy("set_key", "counts", "n").agg(F.min(F.struct("text_key", "id")).alias("t"))
+    in_play = work.save(in_play.select("set_key", "counts", "n", "t.*"), "in-play")
+    sets = in_play.select(F.col("set_key").alias("node"), "counts", F.col("n").alias("low"))
+    bodies = texts.join(in_play.select("set_key", "text_key", F.col("id").alias("wanted_id")), "text_key").where("id <=> wanted_id").select("set_key", "text")
     bodies = work.save(bodies, "texts")
 
     tried = shared.select(F.explode(F.array(_ordered("set_key", "low_key"), _ordered("set_key", "high_key"))).alias("p")).select("p.*").where("a <> b")
     tried = tried.groupBy("a", "b").agg(F.count("*").alias("common")).where(F.col("common") >= least_common(percent)).select("a", "b")
-    links = work.save(_verified(_bounded(_with_counts(tried, sets), percent), bodies, size, percent), "links")
+    tried = work.save(_bounded(_with_counts(tried, sets), percent), "tried")
+    links = work.save(_verified(tried, bodies, size, percent), "links")
 
     groups = connected_components(links, work, "groups")
     tokens = shared.select("token", "set_key")
     member, seen = _apart(tokens, groups)
-    crowds = _leaves(tokens, seen, 3).join(member, "set_key").join(bodies, "set_key").withColumn("side", F.lit(0))
-    links = work.save(links.union(_joined(crowds, ["leaf"], size, percent)), "crowd-links")
+    crowds = work.save(_leaves(tokens, seen, 3).join(member, "set_key").withColumn("side", F.lit(0)), "crowds")
+    links = work.save(links.union(_joined(crowds.join(bodies, "set_key"), ["leaf"], size, percent)), "crowd-links")
 
     member, seen = _apart(tokens, connected_components(links, work, "crowd-groups"))
     member, seen = work.save(member, "members"), work.save(seen, "seen")

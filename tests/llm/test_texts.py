@@ -284,3 +284,56 @@ def test_main_text_is_the_whole_article(page, text):
 def test_layout_classes_keep_the_article(page, text):
     containers = html_text.parse(page.format(LONG))
     assert html_text.text_along(containers, html_text.best_path(containers)) == text.format(LONG.strip())
+
+
+def test_needed_common_shingles_hold_for_all_small_sets(spark):
+    """Every pair of differing sets that links shares as many leading elements as its sizes promise."""
+    rng, percent = np.random.default_rng(5), 80
+    rows = []
+    for a in range(4, 60):
+        for _ in range(20):
+            own = rng.permutation(200)[:a]
+            gone = rng.integers(0, a // 5 + 1)
+            other = np.union1d(own[gone:], 200 + rng.integers(0, 60, rng.integers(0, a // 5 + 1)))
+            order = rng.permutation(260)
+            x, y = (np.sort(order[s]) for s in (own, other))
+            common = len(np.intersect1d(x, y))
+            if len(np.union1d(x, y)) > common and 100 * common >= percent * len(np.union1d(x, y)):
+                lead = [s[: len(s) - (percent * len(s) + 99) // 100 + ngram_join.least_common(percent)] for s in (x, y)]
+                rows.append((len(x), len(y), len(np.intersect1d(*lead))))
+    assert len(rows) > 100
+    needed = ngram_join.common_needed(F.col("a"), F.col("b"), percent)
+    short = spark.createDataFrame(rows, "a long, b long, found long").where(F.col("found") < needed)
+    assert short.count() == 0
+
+
+@pytest.mark.parametrize(
+    "page,text",
+    [
+        ("<article><p class=it's>First part isn't lost.</p><p>Nor \"is\" this.</p></article>", "First part isn't lost.\nNor \"is\" this."),
+        ("<article><p title=\"a > b\" class='x'>Only the text.</p></article>", "Only the text."),
+        ("<article><p title = 'never closed>Still read.</p></article>", "Still read."),
+        (f"<body><div>Home About Contact</div><div><h1>Head</h1><p>{LONG.strip()}</p></div><div>Imprint</div></body>", f"Head\n{LONG.strip()}"),
+        ("<" + "a" * 200_000, "<" + "a" * 200_000),
+    ],
+)
+def test_stray_quotes_and_menus_without_a_class(page, text):
+    containers = html_text.parse(page)
+    assert html_text.text_along(containers, html_text.best_path(containers)) == text
+
+
+def test_added_tokens_are_encoded_as_the_tokenizers_library_does():
+    path = byte_bpe.vocabulary_path(None, "byte_bpe_50k.json")
+    texts = ["", "<|endoftext|>", "one <|endoftext|> two<|endoftext|><|endoftext|>\n three", "plain text", "<|endoftext", " <|endoftext|>"]
+    found = packing.encode_with_added(byte_bpe.load(path).encode_batch, texts, packing.added_tokens(path))
+    library = Tokenizer.from_file(path)
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in found] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+
+
+def test_toxicity_reports_an_unfinished_fit(spark):
+    # Made-up rows: every fourth text insults someone.
+    rows = [(i, f"you are a stupid idiot number {i % 7}" if i % 4 == 0 else f"a quiet day by the sea, page {i % 7}", int(i % 4 == 0)) for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    toxicity.learn(docs.drop("toxic"), docs.drop("text"))
+    with pytest.raises(RuntimeError, match="not converged after 1"):
+        toxicity.learn(docs.drop("toxic"), docs.drop("text"), max_steps=1)
