@@ -8,6 +8,7 @@ from cohortwise.functions.columns import (
     months_active,
     ratio,
     recorded_churn_date,
+    utc_date,
     whole_count,
 )
 
@@ -19,5 +20,6 @@ __all__ = [
     "months_active",
     "ratio",
     "recorded_churn_date",
+    "utc_date",
     "whole_count",
 ]

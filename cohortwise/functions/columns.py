@@ -26,6 +26,11 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(F.col(day) if isinstance(day, str) else day, "month")
 
 
+def utc_date(instant: Column | str) -> Column:
+    """The day an instant falls on in UTC, whatever the session's time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(instant) / 86_400).cast("int"))
+
+
 def calendar_months(start: Column | str, end: Column | str) -> Column:
     """Calendar month boundaries crossed from ``start`` to ``end``.
 

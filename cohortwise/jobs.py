@@ -20,14 +20,18 @@ from cohortwise.functions import month_start
 from cohortwise.operators import (
     attribution,
     billing,
+    books,
     churn_model,
+    churn_outlook,
     economics,
     journeys,
     quality,
     retention,
     revenue,
 )
+from cohortwise.plans import churn_forecast as forecasting
 from cohortwise.plans import churn_scoring, dashboard, loading
+from cohortwise.plans.releases import read_release, write_release
 from cohortwise.plans.storage import read_if_exists, run_id
 from cohortwise.session import shared_dir
 from cohortwise.sources import Tables, read_table, read_tables
@@ -381,6 +385,52 @@ def churn_risk_by_segment(spark: SparkSession, base: str) -> DataFrame:
     return churn_model.churn_risk_by_segment(_customers(spark, base), risk_bands(spark, base))
 
 
+# ---------------------------------------------------------------- churn ahead
+
+
+def churn_snapshots(spark: SparkSession, base: str) -> DataFrame:
+    """Accounts active at each month end, with features as known then and churn in the next 90 days."""
+    return churn_outlook.churn_snapshots(_customers(spark, base), _subscriptions(spark, base), _revenue(spark, base))
+
+
+def churn_signals(spark: SparkSession, base: str) -> DataFrame:
+    """Churn within 90 days of a downgrade, upgrade, refund or missed payment against churn without it."""
+    return churn_outlook.churn_signals(_customers(spark, base), _subscriptions(spark, base), _revenue(spark, base))
+
+
+def churn_survival_curve(spark: SparkSession, base: str) -> DataFrame:
+    """Kaplan-Meier survival per tier and month since signup."""
+    return churn_outlook.churn_survival_curve(_customers(spark, base))
+
+
+def ltv_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """Paid revenue of active accounts and what they may pay in the next 12 months."""
+    return churn_outlook.ltv_forecast(_customers(spark, base), _subscriptions(spark, base), _revenue(spark, base))
+
+
+# ---------------------------------------------------------------- the books
+
+
+def recognized_revenue(spark: SparkSession, base: str) -> DataFrame:
+    """Billed, earned and deferred revenue per month and tier."""
+    return books.recognized_revenue(_revenue(spark, base), _customers(spark, base))
+
+
+def revenue_restatements(spark: SparkSession, base: str) -> DataFrame:
+    """Revenue of each month as it was known at later month ends."""
+    return books.revenue_restatements(_revenue(spark, base))
+
+
+def mrr_billing_gap(spark: SparkSession, base: str) -> DataFrame:
+    """Charges against the MRR agreed at that time, per account."""
+    return books.mrr_billing_gap(_subscriptions(spark, base), _revenue(spark, base))
+
+
+def channel_transitions(spark: SparkSession, base: str) -> DataFrame:
+    """Moves from one channel to the next until signup."""
+    return journeys.channel_transitions(_touches(spark, base), _customers(spark, base))
+
+
 # ---------------------------------------------------------------- load checks
 
 
@@ -432,6 +482,20 @@ def churn_risk_scoring(spark: SparkSession, base: str, work_dir: str | None = No
     return scores
 
 
+def churn_forecast(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    """Publishes churn forecasts; returns those of the test month end and of accounts active now."""
+    release = forecasting.forecast_churn(spark, churn_snapshots(spark, base), _work_dir(spark, "churn_forecast", work_dir))
+    return release["test"].unionByName(release["forecast"])
+
+
+def account_months(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    """Writes the account-month table that reports are sliced from."""
+    target = _work_dir(spark, "account_months", work_dir)
+    table = books.account_month_table(_customers(spark, base), _subscriptions(spark, base), _revenue(spark, base))
+    write_release(spark, target, {"account_months": table}).publish()
+    return read_release(spark, target)["account_months"]
+
+
 def refresh_dashboard_views(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """Writes and publishes the three dashboard tables."""
     return dashboard.refresh_dashboard_views(

@@ -62,6 +62,12 @@ BAND_EDGES = (30, 60)
 BANDS = ("Low", "Medium", "High")
 
 
+def plan_rank() -> Column:
+    """Rank of the account's plan tier, 0 for anything not in :data:`PLAN_RANK`."""
+    ranks = F.create_map(*[x for tier, r in PLAN_RANK.items() for x in (F.lit(tier), F.lit(r))])
+    return F.coalesce(F.try_element_at(ranks, F.col("plan_tier")), F.lit(0)).cast("int")
+
+
 def churn_features(
     customers: DataFrame,
     subscriptions: DataFrame,
@@ -72,7 +78,6 @@ def churn_features(
     as_of_col = as_date(as_of)
     subs = account_subscription_summary(subscriptions)
     rev = account_revenue(revenue).select("customer_id", "total_revenue", "last_event_date")
-    rank = F.create_map(*[x for tier, r in PLAN_RANK.items() for x in (F.lit(tier), F.lit(r))])
     return (
         customers.join(subs, "customer_id", "left")
         .join(rev, "customer_id", "left")
@@ -80,7 +85,7 @@ def churn_features(
             "customer_id",
             "is_churned",
             F.floor(F.datediff(as_of_col, F.col("signup_date")) / 30).cast("int").alias("tenure_months"),
-            F.coalesce(F.try_element_at(rank, F.col("plan_tier")), F.lit(0)).cast("int").alias("plan_numeric"),
+            plan_rank().alias("plan_numeric"),
             F.coalesce("plan_change_count", F.lit(0).cast("long")).alias("plan_change_count"),
             F.coalesce("avg_mrr", F.lit(0.0)).alias("avg_mrr"),
             F.coalesce(F.col("total_revenue").cast("double"), F.lit(0.0)).alias("total_revenue"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortwise.functions import month_start
+from cohortwise.functions import month_start, ratio
 from cohortwise.operators.accounts import journey_ends, touch_cells
 from cohortwise.operators.retention import first_touches
 from cohortwise.sources import unique_touches
@@ -99,3 +99,52 @@ def top_touch_accounts(touchpoints: DataFrame, top: int = 20) -> DataFrame:
         "touches",
         (F.col("touches") / total).alias("share"),
     )
+
+
+def channel_transitions(touchpoints: DataFrame, customers: DataFrame) -> DataFrame:
+    """Moves between channels on the way to signup, from '(start)' to '(signup)', of known accounts.
+
+    Moves within a day are found per account and day, and moves between days from each day's first and last
+    touch.  An account with very many touches is thus split by day, and its days are few.
+    """
+    signups = customers.select("customer_id", "signup_date")
+    touches = (
+        unique_touches(touchpoints, "customer_id", "channel", "touchpoint_date")
+        .join(signups, "customer_id")
+        .where(F.col("touchpoint_date") <= F.col("signup_date"))
+    )
+    in_day = Window.partitionBy("customer_id", "touchpoint_date").orderBy("touchpoint_id")
+    touch = F.struct("touchpoint_id", "channel")
+    touches = touches.withColumns({"touch": touch, "next": F.lead(touch).over(in_day)})
+    # Counted per pair of channels, so that what is left of a day doesn't grow with its touches.
+    ends = touches.groupBy("customer_id", "signup_date", "touchpoint_date").agg(F.min("touch").alias("first"), F.max("touch").alias("last"))
+    within = (
+        touches.where(F.col("next").isNotNull())
+        .groupBy("customer_id", F.col("channel").alias("from_channel"), F.col("next.channel").alias("to_channel"))
+        .agg(F.count(F.lit(1)).alias("moves"), F.lit(0).cast("long").alias("days"))
+    )
+    by_day = Window.partitionBy("customer_id").orderBy("touchpoint_date")
+    before = F.lag(F.struct("last", "touchpoint_date")).over(by_day)
+    ends = ends.withColumns({"before": before, "closes": F.lead("touchpoint_date").over(by_day).isNull()})
+    arrival = F.struct(
+        F.when(F.col("before").isNull(), F.lit("(start)")).otherwise(F.col("before.last.channel")).alias("from_channel"),
+        F.col("first.channel").alias("to_channel"),
+        F.datediff("touchpoint_date", "before.touchpoint_date").alias("days"),
+    )
+    signup = F.struct(
+        F.col("last.channel").alias("from_channel"),
+        F.lit("(signup)").alias("to_channel"),
+        F.datediff("signup_date", "touchpoint_date").alias("days"),
+    )
+    between = ends.select("customer_id", F.inline(F.when(F.col("closes"), F.array(arrival, signup)).otherwise(F.array(arrival))))
+    between = between.select("customer_id", "from_channel", "to_channel", F.lit(1).cast("long").alias("moves"), F.col("days").cast("long").alias("days"))
+    per_account = within.unionByName(between).groupBy("from_channel", "to_channel", "customer_id").agg(F.sum("moves").alias("moves"), F.sum("days").alias("days"))
+    pairs = per_account.groupBy("from_channel", "to_channel").agg(F.sum("moves").alias("moves"), F.count(F.lit(1)).alias("accounts"), F.sum("days").alias("days"))
+    return pairs.select(
+        "from_channel",
+        "to_channel",
+        "moves",
+        "accounts",
+        (F.col("moves") / F.sum("moves").over(Window.partitionBy("from_channel"))).alias("move_share"),
+        ratio(F.col("days"), F.col("moves")).alias("avg_days"),
+    )

@@ -69,6 +69,15 @@ KEY_COLUMNS = {
     "attribution_by_signup_month": 3,
     "dunning_candidates": 1,
     "refresh_dashboard_views": 1,
+    "account_months": 2,
+    "channel_transitions": 2,
+    "churn_signals": 2,
+    "churn_snapshots": 2,
+    "churn_survival_curve": 2,
+    "ltv_forecast": 1,
+    "mrr_billing_gap": 1,
+    "recognized_revenue": 2,
+    "revenue_restatements": 2,
 }
 
 
