@@ -23,6 +23,7 @@ from cohortwise.operators import (
     books,
     churn_model,
     churn_outlook,
+    companies,
     economics,
     journeys,
     quality,
@@ -426,6 +427,11 @@ def mrr_billing_gap(spark: SparkSession, base: str) -> DataFrame:
     return books.mrr_billing_gap(_subscriptions(spark, base), _revenue(spark, base))
 
 
+def company_accounts(spark: SparkSession, base: str) -> DataFrame:
+    """Companies that hold several accounts, with replaced ones and joint revenue."""
+    return companies.company_accounts(_customers(spark, base), _revenue(spark, base))
+
+
 def channel_transitions(spark: SparkSession, base: str) -> DataFrame:
     """Moves from one channel to the next until signup."""
     return journeys.channel_transitions(_touches(spark, base), _customers(spark, base))

@@ -74,6 +74,7 @@ KEY_COLUMNS = {
     "churn_signals": 2,
     "churn_snapshots": 2,
     "churn_survival_curve": 2,
+    "company_accounts": 1,
     "ltv_forecast": 1,
     "mrr_billing_gap": 1,
     "recognized_revenue": 2,
