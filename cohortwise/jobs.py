@@ -21,6 +21,7 @@ from cohortwise.operators import (
     attribution,
     billing,
     books,
+    channel_effect,
     churn_model,
     churn_outlook,
     companies,
@@ -31,7 +32,7 @@ from cohortwise.operators import (
     revenue,
 )
 from cohortwise.plans import churn_forecast as forecasting
-from cohortwise.plans import churn_scoring, dashboard, loading
+from cohortwise.plans import churn_scoring, conforming, dashboard, loading
 from cohortwise.plans.releases import read_release, write_release
 from cohortwise.plans.storage import read_if_exists, run_id
 from cohortwise.session import shared_dir
@@ -170,6 +171,11 @@ def channel_profitability(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def channel_revenue_effect(spark: SparkSession, base: str) -> DataFrame:
+    """Early revenue that goes with each channel, all other channels being equal."""
+    return channel_effect.channel_revenue_effect(_customers(spark, base), _touches(spark, base), _revenue(spark, base))
+
+
 def payback_by_channel(spark: SparkSession, base: str) -> DataFrame:
     """Months of average monthly revenue needed to repay each channel's CAC."""
     return economics.payback_by_channel(
@@ -502,6 +508,11 @@ def account_months(spark: SparkSession, base: str, work_dir: str | None = None)
     return read_release(spark, target)["account_months"]
 
 
+def conform_input_tables(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
+    """Writes accounts, subscriptions and touches with one spelling per label; returns all stored labels."""
+    return conforming.conform_input_tables(spark, _tables(spark, base), _work_dir(spark, "conform_input_tables", work_dir))
+
+
 def refresh_dashboard_views(spark: SparkSession, base: str, work_dir: str | None = None) -> DataFrame:
     """Writes and publishes the three dashboard tables."""
     return dashboard.refresh_dashboard_views(

@@ -75,6 +75,7 @@ KEY_COLUMNS = {
     "churn_snapshots": 2,
     "churn_survival_curve": 2,
     "company_accounts": 1,
+    "conform_input_tables": 3,
     "ltv_forecast": 1,
     "mrr_billing_gap": 1,
     "recognized_revenue": 2,
