@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.llm.components import connected_components
-from cohortwise.llm.tables import WorkTables, schema_of
+from cohortwise.llm.tables import WorkTables, schema_of, shuffle_files_removed
 from cohortwise.llm.vectors import in_blocks
 from cohortwise.llm.words import WORD_BASE, mix, read_words, run_hashes, text_blocks
 
@@ -41,6 +41,8 @@ from cohortwise.llm.words import WORD_BASE, mix, read_words, run_hashes, text_bl
 GROUPS = 64
 #: Fewest and most bits in the number of cells of the table of rough shingle frequencies, and the rows it is summed in.
 CELL_BITS, SLICES = (16, 23), 64
+#: Fewest and most bits of the table that says which texts are wanted, and how many it has for each.
+WANTED_BITS, BITS_PER_TEXT = (1 << 15, 1 << 26), 32
 #: Sets around one shingle that are joined at a time.
 LEAF = 500
 
@@ -97,7 +99,8 @@ def _frequencies(docs: DataFrame, size: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(levels, pa.binary())], names=["slice", "counts"])
 
     schema = schema_of([], "slice int, counts binary")
-    rows = docs.select("text").mapInArrow(tally, schema).repartition(SLICES, "slice").mapInArrow(add, schema).collect()
+    with shuffle_files_removed(docs.sparkSession):
+        rows = docs.select("text").mapInArrow(tally, schema).repartition(SLICES, "slice").mapInArrow(add, schema).collect()
     table = np.zeros((SLICES, width), np.uint8)
     for row in rows:
         table[row["slice"]] = np.frombuffer(row["counts"], np.uint8)
@@ -179,6 +182,30 @@ def _verified(pairs: DataFrame, texts: DataFrame, size: int, percent: int) -> Da
     return pairs.select("a", "b", "text_a", "text_b").mapInArrow(check, schema_of([], "a long, b long"))
 
 
+def _likely_wanted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``texts`` (id, text_key, text) without most of those whose text_key ``wanted`` lacks.
+
+    Few texts are wanted, and a join would shuffle them all.  The table of bits is at most 8 MB; where more
+    texts are wanted than it can tell apart, more of the others stay, and none that is wanted goes.
+    """
+    bits = 1 << min(max(BITS_PER_TEXT * wanted.count(), WANTED_BITS[0]) - 1, WANTED_BITS[1] - 1).bit_length()
+    place = F.col("text_key").bitwiseAND(F.lit(bits - 1)) + 1  # bitmap functions count from one
+    rows = wanted.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("held"))
+    table = np.zeros((bits // WANTED_BITS[0], WANTED_BITS[0] // 8), np.uint8)
+    with shuffle_files_removed(texts.sparkSession):
+        for row in rows.collect():
+            table[row["part"] - 1] = np.frombuffer(row["held"], np.uint8)
+    shared = texts.sparkSession.sparkContext.broadcast(table.ravel())
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = shared.value
+        for batch in batches:
+            at = np.asarray(batch.column(1)) & (bits - 1)
+            yield batch.filter(pa.array((held[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)))
+
+    return texts.select("id", "text_key", "text").mapInArrow(keep, schema_of([texts.schema["id"]], "text_key long, text string"))
+
+
 def _corners(members: DataFrame) -> DataFrame:
     """(node, counts, low) of each node from its members' (node, counts, low): largest counts, smallest size."""
 
@@ -343,7 +370,7 @@ def link_similar_documents(docs: DataFrame, size: int = 5, percent: int = 80, id
     in_play = filled.join(shared.select("set_key").distinct(), "set_key").groupBy("set_key", "counts", "n").agg(F.min(F.struct("text_key", "id")).alias("t"))
     in_play = work.save(in_play.select("set_key", "counts", "n", "t.*"), "in-play")
     sets = in_play.select(F.col("set_key").alias("node"), "counts", F.col("n").alias("low"))
-    bodies = texts.join(in_play.select("set_key", "text_key", F.col("id").alias("wanted_id")), "text_key").where("id <=> wanted_id").select("set_key", "text")
+    bodies = _likely_wanted(texts, in_play).join(in_play.select("set_key", "text_key", F.col("id").alias("wanted_id")), "text_key").where("id <=> wanted_id").select("set_key", "text")
     bodies = work.save(bodies, "texts")
 
     tried = shared.select(F.explode(F.array(_ordered("set_key", "low_key"), _ordered("set_key", "high_key"))).alias("p")).select("p.*").where("a <> b")

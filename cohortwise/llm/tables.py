@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -46,6 +47,17 @@ def runs(batches: Iterable[pa.RecordBatch], keys: int) -> Iterator[tuple[tuple,
             yield tuple(c[start].as_py() for c in batch.columns[:keys]), batch.slice(start, end - start)
 
 
+@contextmanager
+def shuffle_files_removed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark delete the shuffle files of each query run inside as soon as it ends."""
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+
+
 class WorkTables:
     """Parquet tables of one run in the cluster's shared folder.
 
@@ -65,12 +77,8 @@ class WorkTables:
         Nothing reads the shuffle files of the step again, so they go as soon as it is written.
         """
         path = f"{self.folder}/{name}"
-        before = self.spark.conf.get(SHUFFLE_CLEANUP, "false")
-        self.spark.conf.set(SHUFFLE_CLEANUP, "true")
-        try:
+        with shuffle_files_removed(self.spark):
             df.write.option("compression", "zstd").parquet(path)
-        finally:
-            self.spark.conf.set(SHUFFLE_CLEANUP, before)
         self.written.add(name)
         return self.spark.read.schema(df.schema).parquet(path)
 

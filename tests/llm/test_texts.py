@@ -337,3 +337,11 @@ def test_toxicity_reports_an_unfinished_fit(spark):
     toxicity.learn(docs.drop("toxic"), docs.drop("text"))
     with pytest.raises(RuntimeError, match="not converged after 1"):
         toxicity.learn(docs.drop("toxic"), docs.drop("text"), max_steps=1)
+
+
+def test_texts_looked_up_without_a_shuffle_of_all(spark):
+    texts = spark.range(20_000).select("id", F.xxhash64("id").alias("text_key"), F.col("id").cast("string").alias("text"))
+    wanted = texts.where("id % 100 = 7")
+    kept = {r["id"] for r in ngram_join._likely_wanted(texts, wanted).collect()}
+    assert {r["id"] for r in wanted.collect()} <= kept and len(kept) < 1_500
+    assert ngram_join._likely_wanted(texts, wanted.limit(0)).isEmpty()
