@@ -25,11 +25,11 @@ from cohortwise.llm.tables import free_name, schema_of
 #: Slices up to this many bytes are kept as two exact 64-bit keys and merged many at a time.
 SHORT = 16
 #: Slots for remembered slices; a later slice takes the slot of an earlier one. Bounds memory, not results.
-SLOTS = 2**20
+SLOTS = 2**19
 #: Ids remembered before the worker starts anew.
-REMEMBERED_IDS = 8_000_000
+REMEMBERED_IDS = 4_000_000
 #: Characters encoded at a time, unless one text alone is longer.
-BLOCK_CHARS = 1_000_000
+BLOCK_CHARS = 250_000
 #: Above every rank.
 NO_PAIR = 2**40
 #: Masks that keep the first n of 8 little-endian bytes.
@@ -166,8 +166,9 @@ class ByteBpe:
 
     def _forget(self) -> None:
         self.held = [np.zeros(0, np.uint32)]
-        self.slot_keys = np.zeros((3, SLOTS), np.uint64)
-        self.slot_place, self.slot_count = np.zeros(SLOTS, np.int64), np.zeros(SLOTS, np.int64)
+        # Workers keep these between tasks, so they are as narrow as slices of SHORT bytes allow.
+        self.slot_words, self.slot_size = np.zeros((2, SLOTS), np.uint64), np.zeros(SLOTS, np.uint8)
+        self.slot_place, self.slot_count = np.zeros(SLOTS, np.uint32), np.zeros(SLOTS, np.uint8)
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """Little-endian 32-bit ids of each text."""
@@ -192,8 +193,8 @@ class ByteBpe:
         slots = (mixed >> np.uint64(44)).astype(np.int64) % SLOTS
         if len(self.held[0]) > REMEMBERED_IDS:
             self._forget()
-        place, count = self.slot_place[slots], self.slot_count[slots]
-        missing = np.flatnonzero((self.slot_keys[:, slots] != keys).any(0) | (sizes > SHORT))
+        place, count = self.slot_place[slots].astype(np.int64), self.slot_count[slots].astype(np.int64)
+        missing = np.flatnonzero((self.slot_words[:, slots] != keys[:2]).any(0) | (self.slot_size[slots] != sizes) | (sizes > SHORT))
         if len(missing):
             missing = missing[np.argsort(mixed[missing], kind="stable")]
             own = keys[:, missing]
@@ -205,7 +206,7 @@ class ByteBpe:
             short = sizes[chosen] <= SHORT
             at = slots[chosen[short]]
             self.slot_place[at], self.slot_count[at] = new_place[short], new_count[short]
-            self.slot_keys[:, at] = keys[:, chosen[short]]
+            self.slot_words[:, at], self.slot_size[at] = keys[:2, chosen[short]], sizes[chosen[short]]
 
         ends = np.cumsum(count)
         ids = self.held[0][np.repeat(place - ends + count, count) + np.arange(ends[-1])].astype("<u4").tobytes()

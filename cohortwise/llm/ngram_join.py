@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortwise.llm.components import connected_components
-from cohortwise.llm.tables import WorkTables, schema_of, shuffle_files_removed
+from cohortwise.llm.tables import WorkTables, schema_of, step_settings
 from cohortwise.llm.vectors import in_blocks
 from cohortwise.llm.words import WORD_BASE, mix, read_words, run_hashes, text_blocks
 
@@ -99,7 +99,7 @@ def _frequencies(docs: DataFrame, size: int) -> np.ndarray:
         yield pa.RecordBatch.from_arrays([pa.array(list(sums), pa.int32()), pa.array(levels, pa.binary())], names=["slice", "counts"])
 
     schema = schema_of([], "slice int, counts binary")
-    with shuffle_files_removed(docs.sparkSession):
+    with step_settings(docs.sparkSession):
         rows = docs.select("text").mapInArrow(tally, schema).repartition(SLICES, "slice").mapInArrow(add, schema).collect()
     table = np.zeros((SLICES, width), np.uint8)
     for row in rows:
@@ -192,7 +192,7 @@ def _likely_wanted(texts: DataFrame, wanted: DataFrame) -> DataFrame:
     place = F.col("text_key").bitwiseAND(F.lit(bits - 1)) + 1  # bitmap functions count from one
     rows = wanted.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("held"))
     table = np.zeros((bits // WANTED_BITS[0], WANTED_BITS[0] // 8), np.uint8)
-    with shuffle_files_removed(texts.sparkSession):
+    with step_settings(texts.sparkSession):
         for row in rows.collect():
             table[row["part"] - 1] = np.frombuffer(row["held"], np.uint8)
     shared = texts.sparkSession.sparkContext.broadcast(table.ravel())

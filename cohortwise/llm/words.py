@@ -17,7 +17,7 @@ import pyarrow as pa
 #: Odd bases for bytes within words and for words within runs, with their inverses modulo 2**64.
 BYTE_BASE, WORD_BASE = 0x9E3779B97F4A7C15, 0xD1B54A32D192ED03
 #: Bytes handled at a time, unless one text alone is longer.
-BLOCK_BYTES = 500_000
+BLOCK_BYTES = 250_000
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[32, *range(9, 14)]] = True

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortwise.llm import byte_bpe, line_dedup, ngram_join, packing, substring_dedup, toxicity
-from cohortwise.llm.tables import WorkTables
+from cohortwise.llm.tables import WorkTables, step_settings
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -25,7 +25,8 @@ def _documents(docs: DataFrame) -> DataFrame:
 
 def reject_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that score as toxic."""
-    model = toxicity.learn(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
+    with step_settings(spark):
+        model = toxicity.learn(docs, spark.read.parquet(f"{tables_dir}/labels.parquet"))
     return toxicity.score_toxicity(docs, model).where("score < 0.5").select(*COLUMNS)
 
 

@@ -7,12 +7,14 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cohortwise.llm import byte_bpe, html_text, line_dedup, ngram_join, packing, substring_dedup, toxicity
+from cohortwise.llm.tables import WorkTables
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -70,6 +72,25 @@ def test_token_ids_equal_the_tokenizer_library(ranks):
         assert bpe.decode(ids) == text.encode()
 
 
+def test_encoder_keeps_little_memory_between_tasks(ranks):
+    bpe = byte_bpe.ByteBpe(byte_bpe.vocabulary_from_ranks(ranks))
+    bpe.encode_batch([f"w{i} x{i * i}" for i in range(50_000)])
+    assert sum(held.nbytes for held in [*vars(bpe).values(), *bpe.held] if isinstance(held, np.ndarray)) < 20e6
+
+
+def test_steps_hand_long_texts_to_python_in_small_batches(spark):
+    def size(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_pydict({"n": [len(batch)], "bytes": [batch.nbytes]})
+
+    before = spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None)
+    texts = spark.range(0, 9000, 1, 1).select(F.repeat(F.lit("x"), 4000).alias("text"))
+    batches = WorkTables(spark, "batches").save(texts.mapInArrow(size, "n long, bytes long"), "sizes").collect()
+    assert sum(r.n for r in batches) == 9000
+    assert max(r.bytes for r in batches) < 10e6
+    assert spark.conf.get("spark.sql.execution.arrow.maxBytesPerBatch", None) == before
+
+
 def test_encoded_table_decodes_to_its_texts(docs, empty, ranks):
     encoded = byte_bpe.encode_texts(docs.withColumn("original", F.col("text")), ranks)
     for row in byte_bpe.decode_ids(encoded, ranks).collect():
